@@ -245,3 +245,27 @@ def append_people_table(spark: SparkSession, tables_dir: str, name: str | None =
     for part in _two_appends(spark, tables_dir):
         sinks.append_table(part, name, "parquet", path=f"{run}/{name}")
     return spark.table(name).select(*STORED_PERSON_FIELDS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+MESSAGES_PER_PARTITION_REFERENCE_SQL = """
+SELECT "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM person_topic WHERE topic = 'test-events')
+GROUP BY "partition"
+"""
+LATE_MESSAGES_REFERENCE_SQL = """
+SELECT "partition", "offset", "timestamp", max_seen,
+       epoch_ms(max_seen) - epoch_ms("timestamp") AS lag_ms
+FROM (
+  SELECT "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+  FROM (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp"
+        FROM person_topic WHERE topic = 'test-events'))
+WHERE epoch_ms(max_seen) - epoch_ms("timestamp") > 600000
+"""
+TOPIC_ENVELOPES_REFERENCE_SQL = """
+SELECT DISTINCT ON ("partition", "offset") * FROM person_topic WHERE topic = 'test-events'
+"""

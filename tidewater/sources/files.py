@@ -79,24 +79,29 @@ class JsonDocuments:
     unreadable: DataFrame
 
 
+def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema Spark infers from every document under ``path`` (fields
+    sorted by name), without the corrupt-record column."""
+    inferred = (spark.read.options(**LOSSLESS_JSON).option("multiLine", "true")
+                .option("recursiveFileLookup", "true").json(path).schema)
+    return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
+
+
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> JsonDocuments:
     """Read every file under ``path`` as one JSON document.
 
     A top-level array gives one record per element, an object one record, and
     an unreadable (for example truncated) document none; those documents are
-    listed in ``unreadable`` with their file name. The schema is inferred
-    (fields sorted by name) unless given.
+    listed in ``unreadable`` by file name. The schema is inferred from all
+    documents (fields sorted by name) unless given. Each document is parsed
+    in one task, so a single document must fit a task's memory.
     """
-    reader = spark.read.options(**LOSSLESS_JSON).option("multiLine", "true").option(
-        "mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-    if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]))
-    raw = reader.json(path).withColumn("_file", F.input_file_name())
-    if CORRUPT not in raw.columns:
-        empty = raw.where(F.lit(False)).select("_file")
-        return JsonDocuments(raw.drop("_file"), empty)
-    records = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_file")
-    unreadable = raw.where(F.col(CORRUPT).isNotNull()).select("_file", CORRUPT)
+    schema = schema if schema is not None else infer_json_schema(spark, path)
+    docs = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+            .select(F.input_file_name().alias("_file"),
+                    F.from_json("value", T.ArrayType(schema), LOSSLESS_JSON).alias("_recs")))
+    records = docs.where(F.col("_recs").isNotNull()).select(F.explode("_recs").alias("_r")).select("_r.*")
+    unreadable = docs.where(F.col("_recs").isNull()).select("_file")
     return JsonDocuments(records, unreadable)
 
 
