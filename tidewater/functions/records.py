@@ -31,12 +31,14 @@ def as_text(col: Column | str) -> Column:
 
 def encode_json(df: DataFrame, cols: Sequence[str] | None = None, keep: Iterable[str] = (),
                 name: str = "value") -> DataFrame:
-    """Pack each row into one compact JSON object text in column ``name``.
+    """Pack each row into one compact JSON object text in column ``name``,
+    next to the ``keep`` columns.
 
-    Fields keep the given (or table) order; null fields are left out, so an
-    all-null row encodes as ``{}``; non-ASCII text is written as itself.
+    The object holds ``cols`` (default: every column) in that order; null
+    fields are left out, so an all-null row encodes as ``{}``; non-ASCII text
+    is written as itself.
     """
-    cols = list(cols) if cols is not None else [c for c in df.columns if c not in set(keep)]
+    cols = list(cols) if cols is not None else list(df.columns)
     payload = F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_TEXT_OPTIONS)
     return df.select(*[F.col(k) for k in keep], payload.alias(name))
 
