@@ -27,9 +27,12 @@ def message_records(messages: DataFrame, schema: T.StructType, carry: Sequence[s
     """
     carry = list(carry)
     decoded = messages.select(*carry, decode_json_column(col, schema).alias("_recs"))
+    # The outer form keeps the optimizer from copying the parse into an
+    # inferred "array not empty" filter, so each payload is parsed once.
+    exploded = (decoded.select(*carry, F.posexplode_outer("_recs").alias("_pos", "_r"))
+                .where(F.col("_pos").isNotNull()))
     if element is None:
-        return decoded.select(*carry, F.explode("_recs").alias("_r")).select("_r.*", *carry)
-    exploded = decoded.select(*carry, F.posexplode("_recs").alias("_pos", "_r"))
+        return exploded.select("_r.*", *carry)
     return exploded.select("_r.*", *carry, (F.col("_pos") + 1).cast("int").alias(element))
 
 

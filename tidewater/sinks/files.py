@@ -49,10 +49,12 @@ def append_json(df: DataFrame, path: str, batch_id: int | None = None, files: in
 
 
 def append_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-               batch_id: int | None = None, files: int | None = None) -> None:
+               batch_id: int | None = None, files: int | None = None, **options: str) -> None:
     """Append delimited text that reads back unchanged with ``LOSSLESS_CSV``:
-    null apart from empty text, spaces, quotes and line breaks kept."""
-    _writer(df, batch_id, files).options(**_CSV_WRITE).options(sep=sep, header=str(header).lower()).csv(path)
+    null apart from empty text, spaces, quotes and line breaks kept.
+    ``options`` add writer options, such as ``quoteAll``."""
+    writer = _writer(df, batch_id, files).options(**_CSV_WRITE)
+    writer.options(sep=sep, header=str(header).lower(), **options).csv(path)
 
 
 def lake_format(spark: SparkSession, requested: str | None = None) -> str:

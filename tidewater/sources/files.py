@@ -42,7 +42,7 @@ def from_records(spark: SparkSession, rows: Iterable[tuple], schema: T.StructTyp
 
 def read_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """One row per line in column ``value``, exactly as stored, without the separator."""
-    return spark.read.option("lineSep", line_sep).text(path)
+    return spark.read.text(path, lineSep=line_sep)
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False, schema: T.StructType | str | None = None,
@@ -97,7 +97,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | N
     in one task, so a single document must fit a task's memory.
     """
     schema = schema if schema is not None else infer_json_schema(spark, path)
-    docs = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    docs = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
             .select(F.input_file_name().alias("_file"),
                     F.from_json("value", T.ArrayType(schema), LOSSLESS_JSON).alias("_recs")))
     records = docs.where(F.col("_recs").isNotNull()).select(F.explode("_recs").alias("_r")).select("_r.*")

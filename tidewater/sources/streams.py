@@ -22,7 +22,7 @@ def _file_stream(spark: SparkSession, max_files_per_trigger: int | None, glob: s
 def stream_text(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None,
                 glob: str | None = None, line_sep: str = "\n") -> DataFrame:
     """Lines of arriving text files, in column ``value``."""
-    return _file_stream(spark, max_files_per_trigger, glob).option("lineSep", line_sep).text(directory)
+    return _file_stream(spark, max_files_per_trigger, glob).text(directory, lineSep=line_sep)
 
 
 def stream_json(spark: SparkSession, directory: str, schema: T.StructType, multiline: bool = False,
@@ -49,7 +49,10 @@ def json_line_records(lines: DataFrame, schema: T.StructType, col: str = "value"
         .when(parsed.isNull(), all_null)
         .otherwise(parsed)
     )
-    return lines.select(F.explode(records).alias("_r")).select("_r.*")
+    # The outer form keeps the optimizer from copying the parse into an
+    # inferred "array not empty" filter, so each line is parsed once.
+    exploded = lines.select(F.posexplode_outer(records).alias("_pos", "_r"))
+    return exploded.where(F.col("_pos").isNotNull()).select("_r.*")
 
 
 def stream_json_lines(spark: SparkSession, directory: str, schema: T.StructType,
