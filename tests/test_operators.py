@@ -131,3 +131,17 @@ def test_max_before_matches_brute_force(spark, block):
     for p, o, _ in rows:
         earlier = [t for pp, oo, t in rows if pp == p and oo < o]
         assert got[(p, o)] == (max(earlier) if earlier else None)
+
+
+def test_spread_numbering_equals_window_numbering_with_a_hot_group(spark):
+    rnd = random.Random(11)
+    # One group holds half the rows; a null group key is included.
+    rows = [(rnd.choice([7, 7, 7, 1, 2, None]), rnd.choice([None, 3, 5]), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, k int, pos int")
+    order = [("k", "asc_nulls_last"), "pos"]
+    plain = {(r.g, r.pos): r.rank for r in number_rows(df, ["g"], order).collect()}
+    spread_df = number_rows(df, ["g"], order, spread=True, slices=6)
+    spread = {(r.g, r.pos): r.rank for r in spread_df.collect()}
+    assert spread == plain
+    ranged = df.repartitionByRange(6, "g", "k", "pos").withColumn("s", F.spark_partition_id())
+    assert ranged.where("g = 7").select("s").distinct().count() > 1

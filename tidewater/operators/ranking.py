@@ -37,16 +37,77 @@ def sort_columns(order: Sequence[OrderKey | str]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[OrderKey | str],
-                name: str = "rank") -> DataFrame:
+                name: str = "rank", spread: bool = False, slices: int | None = None) -> DataFrame:
     """Number the rows of each group 1..n in ``order``, with no ties.
 
     Give a total order (ending in a unique key) for a repeatable numbering.
-    A group is numbered inside one task, so one group must fit a task's sort.
+    By default a group is numbered inside one task (a window), so one group
+    must fit a task's sort. With ``spread`` a group may be of any size: see
+    ``number_rows_spread``.
     """
+    if spread:
+        return number_rows_spread(df, by, order, name, slices)
     w = Window.partitionBy(*by).orderBy(*sort_columns(order))
     return df.withColumn(name, F.row_number().over(w))
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def number_rows_spread(df: DataFrame, by: Sequence[str], order: Sequence[OrderKey | str],
+                       name: str = "rank", slices: int | None = None) -> DataFrame:
+    """``number_rows`` for groups of any size, including one group holding a
+    large share of all rows.
+
+    1. Range-partition the rows on (group, order) into ``slices``: Spark samples
+       the full sort key, so a hot group is cut into contiguous slices held by
+       different tasks. The sliced rows are checkpointed (written once to the
+       session's checkpoint folder): the range bounds come from a sample, and
+       every later step must see the same slices even if a part is recomputed.
+    2. Number rows inside each (slice, group) with a window; a slice is
+       bounded by the range partition size.
+    3. Add, for the groups that span slices, the count of their rows in
+       earlier slices. Only a slice's first and last groups can span slices,
+       so this carry table has at most two rows per slice and is broadcast.
+    """
+    spark = df.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by = list(by)
+    keys = sort_columns([(c, "asc") for c in by]) + sort_columns(order)
+    sliced = (df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+    inside = Window.partitionBy("_slice", *by).orderBy(*sort_columns(order))
+    local = sliced.withColumn("_local", F.row_number().over(inside))
+
+    group = F.struct(*[F.col(c) for c in by])
+    edges = sliced.groupBy("_slice").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    edge_groups = (edges.select("_slice", F.explode(F.array("_first", "_last")).alias("_g"))
+                   .select("_slice", *[F.col(f"_g.{c}").alias(c) for c in by]).dropDuplicates())
+    # At most two rows per slice: bounded by the slice count.
+    edge_groups = F.broadcast(edge_groups)
+    edge_rows = sliced.select("_slice", *by).join(
+        edge_groups.withColumnRenamed("_slice", "_s"),
+        (F.col("_slice") == F.col("_s")) & _null_safe_on(sliced, edge_groups, by), "left_semi")
+    edge_counts = edge_rows.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = edge_counts.select("_slice", *by, F.sum("_n").over(earlier).alias("_carry"))
+    carry = F.broadcast(carry.select(F.col("_slice").alias("_cs"), *[F.col(c).alias(f"_c_{c}") for c in by],
+                                     "_carry"))
+
+    cond = F.col("_slice") == F.col("_cs")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+    numbered = local.join(carry, cond, "left")
+    rank = (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("int")
+    return numbered.select(*[F.col(c) for c in df.columns], rank.alias(name))
+
+
 def _ordering_struct(order: list[OrderKey], descending: bool) -> list[Column]:
     parts: list[Column] = []
     for c, d in order:

@@ -69,8 +69,10 @@ def first_person_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFram
 
 def number_people_per_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record numbered 1..n within its publish time, by id (nulls last),
-    partition, offset and element."""
-    ranked = number_rows(person_records(spark, tables_dir), ["timestamp"], FIRST_RECORD_ORDER, "rank")
+    partition, offset and element. Numbered in range slices, so a publish
+    time holding a large share of all records is spread over many tasks."""
+    ranked = number_rows(person_records(spark, tables_dir), ["timestamp"], FIRST_RECORD_ORDER, "rank",
+                         spread=True)
     return ranked.select(*PERSON_FIELDS, "timestamp", "partition", "offset", "element", "rank")
 
 
