@@ -170,10 +170,10 @@ def topic_text_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_text(envelopes)
 
 
-def quarantine_reason(value, schema=PERSON):
-    """Why a payload yields no usable record, or null when it yields one."""
+def quarantine_reason(value, records, schema=PERSON):
+    """Why a payload yields no usable record, or null when it yields one;
+    ``records`` is the payload's decoded array."""
     text = as_text(value)
-    records = decode_json_column(value, schema)
     return (
         F.when(value.isNull(), "null")
         .when(text.rlike(r"^\s*$"), "blank")
@@ -188,8 +188,13 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, out_dir: str |
     reason, in a folder of their own; returns the folder's rows."""
     out_dir = out_dir or f"{new_run_dir(spark, 'quarantine')}/messages"
     messages = topic_messages(spark, tables_dir)
-    flagged = messages.select("partition", "offset", "timestamp", as_text("value").alias("value"),
-                              quarantine_reason(F.col("value")).alias("reason"))
+    decoded = messages.select("partition", "offset", "timestamp", "value",
+                              decode_json_column("value", PERSON).alias("_recs"))
+    # The reason comes out of a generator, so the filter on it stays above
+    # the parse instead of being pushed down with a second copy of it.
+    reason = F.explode_outer(F.array(quarantine_reason(F.col("value"), F.col("_recs"))))
+    flagged = decoded.select("partition", "offset", "timestamp", as_text("value").alias("value"),
+                             reason.alias("reason"))
     sinks.append_parquet(flagged.where(F.col("reason").isNotNull()), out_dir)
     return spark.read.parquet(out_dir)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.messages import message_records
 from tidewater.functions.records import as_text
+from tidewater.operators.relational import cached
 from tidewater.plans.people import TOPIC, topic_transport
 from tidewater.schemas import PERSON, PERSON_FIELDS, STORED_PERSON, STORED_PERSON_FIELDS
 from tidewater.sinks.fanout import Sink, standard_sinks
@@ -118,8 +119,9 @@ def latest_records(spark: SparkSession, transport, run_dir: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         committed = offsets.before(batch.sparkSession, batch_id)
         records = message_records(fresh_messages(batch, committed), PERSON).where(F.col("id").isNotNull())
-        merge_batch(records, table, ["id"], LATEST_ORDER, batch_id)
-        offsets.record(records, committed, batch_id)
+        with cached(records) as kept:
+            merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
+            offsets.record(kept, committed, batch_id)
 
     run_to_end(for_each_batch(read_topic(spark, TOPIC, transport), merge, f"{run_dir}/checkpoint"))
     current = read_snapshot(spark, table)
