@@ -183,22 +183,58 @@ def quarantine_reason(value, records, schema=PERSON):
     )
 
 
+def flag_payloads(messages: DataFrame) -> DataFrame:
+    """Every message with its quarantine ``reason`` (null when it yields a
+    usable record) and its value as text. Each payload is parsed once: the
+    reason comes out of a generator, so a filter on it stays above the parse
+    instead of being pushed down with a second copy of it."""
+    decoded = messages.select("partition", "offset", "timestamp", "value",
+                              decode_json_column("value", PERSON).alias("_recs"))
+    reason = F.explode_outer(F.array(quarantine_reason(F.col("value"), F.col("_recs"))))
+    return decoded.select("partition", "offset", "timestamp", as_text("value").alias("value"),
+                          reason.alias("reason"))
+
+
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the messages that yield no usable person record, with the
     reason, in a folder of their own; returns the folder's rows."""
     out_dir = out_dir or f"{new_run_dir(spark, 'quarantine')}/messages"
-    messages = topic_messages(spark, tables_dir)
-    decoded = messages.select("partition", "offset", "timestamp", "value",
-                              decode_json_column("value", PERSON).alias("_recs"))
-    # The reason comes out of a generator, so the filter on it stays above
-    # the parse instead of being pushed down with a second copy of it.
-    reason = F.explode_outer(F.array(quarantine_reason(F.col("value"), F.col("_recs"))))
-    flagged = decoded.select("partition", "offset", "timestamp", as_text("value").alias("value"),
-                             reason.alias("reason"))
+    flagged = flag_payloads(topic_messages(spark, tables_dir))
     sinks.append_parquet(flagged.where(F.col("reason").isNotNull()), out_dir)
     return spark.read.parquet(out_dir)
 
 
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages set aside per UTC hour of publish time and reason, to alert on
+    producer faults."""
+    flagged = flag_payloads(topic_messages(spark, tables_dir)).where(F.col("reason").isNotNull())
+    hourly = flagged.withColumn("hour", F.window("timestamp", "1 hour").start)
+    return count_by(hourly, "hour", "reason", name="messages")
+
+
+def delivery_quality_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: envelope rows read, distinct messages (positions),
+    exact redeliveries (rows beyond one per position), and producer retries:
+    messages whose key and value repeat those of another message of the same
+    partition, among messages that yield a usable record."""
+    raw = read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False).select(
+        "partition", "offset", "timestamp", "key", "value")
+    envelopes = count_by(raw.select("partition"), "partition", name="envelopes")
+    messages = distinct_messages(raw)
+    flagged = flag_payloads(messages.select("partition", "offset", "timestamp", "value"))
+    distinct = count_by(flagged.select("partition"), "partition", name="messages")
+    usable = (messages.join(flagged.where(F.col("reason").isNull()).select("partition", "offset"),
+                            ["partition", "offset"], "left_semi"))
+    repeats = (usable.groupBy("partition", "key", "value").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("partition").agg(F.sum(F.col("_n") - 1).alias("retried")))
+    out = envelopes.join(distinct, "partition", "left").join(repeats, "partition", "left")
+    return out.select(
+        "partition", "envelopes", F.coalesce("messages", F.lit(0)).alias("messages"),
+        (F.col("envelopes") - F.coalesce("messages", F.lit(0))).alias("redelivered"),
+        F.coalesce("retried", F.lit(0)).cast("bigint").alias("retried"),
+    )
+
+
 def conform_people_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored person rows viewed as the person record type (by name, checked)."""
     return conform(person_records(spark, tables_dir), PERSON)
