@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from tidewater.sinks import files as sinks
@@ -71,7 +72,7 @@ def test_export_refuses_an_existing_folder_and_writes_one_file(spark, scratch):
     sinks.export(df, target, "csv", files=1, header="true")
     files = [f for f in os.listdir(local_path(target)) if f.startswith("part-")]
     assert len(files) == 1
-    with pytest.raises(FileExistsError):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         sinks.export(df, target, "csv", files=1, header="true")
     assert [f for f in os.listdir(local_path(target)) if f.startswith("part-")] == files
     back = read_csv(spark, target, schema=SCHEMA)

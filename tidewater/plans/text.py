@@ -39,8 +39,9 @@ def tokenize_lines_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the text files in a folder, exactly as stored."""
-    return read_text(spark, folder)
+    """Every line of the text files in a folder, exactly as stored. Folder
+    names of the form ``key=value`` add no columns."""
+    return read_text(spark, folder).select("value")
 
 
 def stream_word_count(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1,

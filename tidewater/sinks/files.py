@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.sources.files import LOSSLESS_CSV, LOSSLESS_JSON
-from tidewater.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -99,12 +98,11 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | Non
 def export(df: DataFrame, path: str, fmt: str, files: int | None = None, **options: str) -> None:
     """Write ``df`` to a new folder in a chosen format.
 
-    Fails, writing nothing, when ``path`` exists. ``files`` fixes the number of
-    data files; one file means one writing task. CSV and JSON use the lossless
+    Fails, writing nothing, when ``path`` exists (Spark's ``errorifexists``
+    mode checks before any task runs). ``files`` fixes the number of data
+    files; one file means one writing task. CSV and JSON use the lossless
     option sets unless overridden.
     """
-    if exists(df.sparkSession, path):
-        raise FileExistsError(f"export target exists: {path}")
     base = {"csv": _CSV_WRITE, "json": LOSSLESS_JSON}.get(fmt, {})
     _spread(df, files).write.format(fmt).mode("errorifexists").options(**base).options(**options).save(path)
 
