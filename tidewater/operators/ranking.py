@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,15 +61,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 
 
 def number_rows_spread(df: DataFrame, by: Sequence[str], order: Sequence[OrderKey | str],
-                       name: str = "rank", slices: int | None = None) -> DataFrame:
+                       name: str = "rank", slices: int | None = None, keep: str = "persist") -> DataFrame:
     """``number_rows`` for groups of any size, including one group holding a
     large share of all rows.
 
     1. Range-partition the rows on (group, order) into ``slices``: Spark samples
        the full sort key, so a hot group is cut into contiguous slices held by
-       different tasks. The sliced rows are checkpointed (written once to the
-       session's checkpoint folder): the range bounds come from a sample, and
-       every later step must see the same slices even if a part is recomputed.
+       different tasks. The range bounds come from a sample, so every later
+       step must read one and the same slicing: the sliced rows are persisted
+       (``keep="persist"``, the default), so all steps read one exchange whose
+       bounds are fixed, and blocks lost with an executor are recomputed
+       through that same exchange; ``keep="checkpoint"`` writes them to the
+       session's checkpoint folder instead, cutting the lineage.
     2. Number rows inside each (slice, group) with a window; a slice is
        bounded by the range partition size.
     3. Add, for the groups that span slices, the count of their rows in
@@ -79,8 +83,8 @@ def number_rows_spread(df: DataFrame, by: Sequence[str], order: Sequence[OrderKe
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by = list(by)
     keys = sort_columns([(c, "asc") for c in by]) + sort_columns(order)
-    sliced = (df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id())
+    sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK) if keep == "persist" else sliced.checkpoint(eager=True)
 
     inside = Window.partitionBy("_slice", *by).orderBy(*sort_columns(order))
     local = sliced.withColumn("_local", F.row_number().over(inside))
