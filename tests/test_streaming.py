@@ -2,11 +2,16 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from tidewater.plans import people_streams
 from tidewater.plans.text import stream_word_count
-from tidewater.schemas import ENVELOPE, PERSON_FIELDS
-from tidewater.sources.topics import TopicFolder
+from tidewater.schemas import ENVELOPE, PERSON, PERSON_FIELDS
+from tidewater.sinks.fanout import Sink, standard_sinks
+from tidewater.sources.topics import TopicFolder, read_topic
 from tidewater.storage import local_path
+from tidewater.streaming.ingest import ingest
+from tidewater.streaming.runner import run_to_end
 
 from decoding import decode
 
@@ -131,3 +136,31 @@ def test_streamed_word_count_continues_after_restart(spark, scratch):
         f.write("y z\n")
     second = {r.word: r["count"] for r in stream_word_count(spark, landing, run_dir=run).collect()}
     assert second == {"x": 2, "y": 2, "z": 1}
+
+
+class FailingOnce(Sink):
+    """A sink whose first write fails, as if its executor were lost mid-batch."""
+
+    failed: list = []
+
+    def write(self, df, batch_id):
+        if not FailingOnce.failed:
+            FailingOnce.failed.append(batch_id)
+            raise OSError("sink unavailable")
+        super().write(df, batch_id)
+
+
+def test_failure_between_sinks_converges_after_restart(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    topic = f"{scratch}/topic"
+    feed(spark, topic, 0, [envelope(0, i, t0, person(i)) for i in range(5)], 1_000)
+    sinks = standard_sinks(f"{scratch}/sinks", "parquet")
+    flaky = [sinks[0], sinks[1], FailingOnce("csv", sinks[2].path), sinks[3]]
+    checkpoint, offsets = f"{scratch}/checkpoint", f"{scratch}/offsets"
+    with pytest.raises(Exception):
+        run_to_end(ingest(read_topic(spark, "test-events", TopicFolder(topic)), PERSON, flaky, checkpoint, offsets))
+    # The lake and JSON sinks already hold batch 0; the restart replays it.
+    feed(spark, topic, 1, [envelope(0, 5, t0, person(5))], 1_001)
+    run_to_end(ingest(read_topic(spark, "test-events", TopicFolder(topic)), PERSON, sinks, checkpoint, offsets))
+    for sink in sinks:
+        assert sorted(r.id for r in people_streams.stored_rows(spark, sink).collect()) == [0, 1, 2, 3, 4, 5]
