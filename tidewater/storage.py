@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -45,11 +46,27 @@ def local_path(path: str) -> str | None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through the file system Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether Parquet data exists at ``path``."""
+    try:
+        spark.read.parquet(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a ``column=value`` folder level directly under ``path``,
+    from the files Spark lists for the dataset."""
+    if not exists(spark, path):
+        return []
+    prefix = f"/{column}="
+    values = set()
+    for f in spark.read.parquet(path).inputFiles():
+        if prefix in f:
+            values.add(f.split(prefix, 1)[1].split("/", 1)[0])
+    return sorted(values)
 
 
 def ensure_local_dir(path: str) -> None:

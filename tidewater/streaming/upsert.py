@@ -14,21 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.ranking import OrderKey, first_per_group
 from tidewater.sinks.files import BATCH_COLUMN, append_parquet
-from tidewater.storage import exists
+from tidewater.storage import exists, partition_values
 
 
 def latest_snapshot_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """The highest batch id (below ``before``, when given) with a snapshot under ``path``."""
-    if not exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            ids.append(int(name.split("=", 1)[1]))
+    ids = [int(v) for v in partition_values(spark, path, BATCH_COLUMN)]
     ids = [i for i in ids if before is None or i < before]
     return max(ids) if ids else None
 
