@@ -45,15 +45,20 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def _listing(spark: SparkSession, path: str) -> list[str]:
+    """The data files Spark lists under ``path``. The text source has a fixed
+    schema, so listing reads no file."""
+    return list(spark.read.format("text").load(path).inputFiles())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet data exists at ``path``."""
+    """Whether any data file exists at ``path``."""
     try:
-        spark.read.parquet(path).inputFiles()
+        return bool(_listing(spark, path))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return False
         raise
-    return True
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -63,7 +68,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
         return []
     prefix = f"/{column}="
     values = set()
-    for f in spark.read.parquet(path).inputFiles():
+    for f in _listing(spark, path):
         if prefix in f:
             values.add(f.split(prefix, 1)[1].split("/", 1)[0])
     return sorted(values)
