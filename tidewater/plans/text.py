@@ -44,7 +44,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_text(spark, folder).select("value")
 
 
-def stream_word_count(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1,
+def stream_word_count(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                       run_dir: str | None = None) -> DataFrame:
     """A running word count over text files arriving in ``landing_dir``.
 
