@@ -18,7 +18,7 @@ from tidewater.operators.relational import cached
 from tidewater.plans.people import TOPIC, topic_transport
 from tidewater.schemas import PERSON, PERSON_FIELDS, STORED_PERSON, STORED_PERSON_FIELDS
 from tidewater.sinks.fanout import Sink, standard_sinks
-from tidewater.sinks.files import lake_format
+from tidewater.sinks.files import delta_configured, lake_format
 from tidewater.sources.streams import stream_json_lines
 from tidewater.sources.topics import TopicFolder, read_topic
 from tidewater.storage import new_run_dir
@@ -28,7 +28,7 @@ from tidewater.streaming.ingest import (CommittedOffsets, fresh_messages, folder
 from tidewater.streaming.publish import publish
 from tidewater.streaming.runner import for_each_batch, run_to_end, start
 from tidewater.streaming.time import sliding_count, with_lateness
-from tidewater.streaming.upsert import merge_batch, read_snapshot
+from tidewater.streaming.upsert import merge_batch, merge_batch_into_delta, read_snapshot
 
 # Newest record first: greatest publish time, then greatest position.
 LATEST_ORDER = [("timestamp", "desc"), ("partition", "desc"), ("offset", "desc"), ("element", "desc")]
@@ -109,21 +109,31 @@ def sliding_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sliding_counts(spark, topic_transport(tables_dir), new_run_dir(spark, "sliding"))
 
 
-def latest_records(spark: SparkSession, transport, run_dir: str) -> DataFrame:
+def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None = None) -> DataFrame:
     """Keep the current record of each person id, merged per micro-batch: the
     newest publish time wins (then the later position), so a late message
-    never replaces a newer record. Returns the table."""
+    never replaces a newer record. Returns the table.
+
+    With Delta (``fmt="delta"``, or configured in the session) each batch is a
+    ``MERGE INTO`` that touches only changed keys; otherwise each batch writes
+    a merged snapshot of the table under its batch id."""
     table = f"{run_dir}/people"
     offsets = CommittedOffsets(f"{run_dir}/state/offsets")
+    use_delta = fmt == "delta" or (fmt is None and delta_configured(spark))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         committed = offsets.before(batch.sparkSession, batch_id)
         records = message_records(fresh_messages(batch, committed), PERSON).where(F.col("id").isNotNull())
         with cached(records) as kept:
-            merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
+            if use_delta:
+                merge_batch_into_delta(kept, table, ["id"], LATEST_ORDER)
+            else:
+                merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
             offsets.record(kept, committed, batch_id)
 
     run_to_end(for_each_batch(read_topic(spark, TOPIC, transport), merge, f"{run_dir}/checkpoint"))
+    if use_delta:
+        return spark.read.format("delta").load(table).select(*STORED_PERSON_FIELDS)
     current = read_snapshot(spark, table)
     if current is None:
         return spark.createDataFrame([], STORED_PERSON)

@@ -56,13 +56,18 @@ def append_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False,
     writer.options(sep=sep, header=str(header).lower(), **options).csv(path)
 
 
+def delta_configured(spark: SparkSession) -> bool:
+    """Whether the session has the Delta Lake extension configured."""
+    extensions = spark.conf.get("spark.sql.extensions", "") or ""
+    return "delta" in extensions.lower()
+
+
 def lake_format(spark: SparkSession, requested: str | None = None) -> str:
     """The format of the lake table: ``requested``, else Delta when the session
     has the Delta extension configured, else Parquet (logged as a warning)."""
     if requested:
         return requested
-    extensions = spark.conf.get("spark.sql.extensions", "") or ""
-    if "delta" in extensions.lower():
+    if delta_configured(spark):
         return "delta"
     log.warning("Delta Lake is not configured in this session; the lake table is written as Parquet")
     return "parquet"

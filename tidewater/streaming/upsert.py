@@ -51,3 +51,33 @@ def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], order: Sequenc
     keep = [c for c in batch.columns if c not in keys]
     merged = first_per_group(rows, keys, order, keep=keep)
     append_parquet(merged, path, batch_id=batch_id)
+
+
+def merge_batch_into_delta(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[OrderKey]) -> None:
+    """Merge a batch's rows into a keyed Delta table with ``MERGE INTO``,
+    touching only the files that hold changed keys.
+
+    ``order`` must run in one direction (all descending: the newest row
+    wins). The batch is first reduced to one row per key; a stored row is
+    replaced only by a strictly newer one, so a replayed batch changes
+    nothing.
+    """
+    directions = {d for _, d in order}
+    if not directions <= {"desc"}:
+        raise ValueError("the Delta merge keeps the greatest row: give descending keys")
+    winners = first_per_group(batch, keys, order, keep=[c for c in batch.columns if c not in keys])
+    spark = batch.sparkSession
+    if not exists(spark, path):
+        winners.write.format("delta").mode("append").save(path)
+        return
+    newer = " OR ".join(
+        " AND ".join([f"s.`{c}` = t.`{c}`" for c, _ in order[:i]] + [f"s.`{order[i][0]}` > t.`{order[i][0]}`"])
+        for i in range(len(order))
+    )
+    on = " AND ".join(f"t.`{k}` <=> s.`{k}`" for k in keys)
+    spark.sql(
+        f"MERGE INTO delta.`{path}` AS t USING {{src}} AS s ON {on} "
+        f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * "
+        f"WHEN NOT MATCHED THEN INSERT *",
+        src=winners,
+    )
