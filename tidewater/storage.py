@@ -9,7 +9,6 @@ local disk *is* shared by all tasks.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,8 +72,3 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
             values.add(f.split(prefix, 1)[1].split("/", 1)[0])
     return sorted(values)
 
-
-def ensure_local_dir(path: str) -> None:
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
