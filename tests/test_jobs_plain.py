@@ -106,3 +106,18 @@ def test_people_appends_read_back_unchanged(spark, odd, job):
                                                          "salary", "timestamp")
     expected = sorted((tuple(r) for r in stored.collect()), key=repr)
     assert sorted((tuple(r) for r in job(spark, odd).collect()), key=repr) == expected
+
+
+@pytest.mark.parametrize("job", [people.topic_text_view, people.hourly_record_counts, orders.encode_orders_json,
+                                 users.convert_users_parquet_to_csv])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, job):
+    def snapshot():
+        return sorted(repr(tuple(v.timestamp() if isinstance(v, dt.datetime) else v for v in r))
+                      for r in job(spark, odd).collect())
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
