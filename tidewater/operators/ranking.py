@@ -61,18 +61,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 
 
 def number_rows_spread(df: DataFrame, by: Sequence[str], order: Sequence[OrderKey | str],
-                       name: str = "rank", slices: int | None = None, keep: str = "persist") -> DataFrame:
+                       name: str = "rank", slices: int | None = None, keep: str = "checkpoint") -> DataFrame:
     """``number_rows`` for groups of any size, including one group holding a
     large share of all rows.
 
     1. Range-partition the rows on (group, order) into ``slices``: Spark samples
        the full sort key, so a hot group is cut into contiguous slices held by
        different tasks. The range bounds come from a sample, so every later
-       step must read one and the same slicing: the sliced rows are persisted
-       (``keep="persist"``, the default), so all steps read one exchange whose
-       bounds are fixed, and blocks lost with an executor are recomputed
-       through that same exchange; ``keep="checkpoint"`` writes them to the
-       session's checkpoint folder instead, cutting the lineage.
+       step must read one and the same slicing: the sliced rows are
+       checkpointed (``keep="checkpoint"``, the default) to the session's
+       checkpoint folder, which cuts the lineage and holds no memory;
+       ``keep="persist"`` caches them instead (all steps then read one
+       exchange with fixed bounds, and lost blocks are recomputed through it),
+       which is faster but stays cached until the caller unpersists.
     2. Number rows inside each (slice, group) with a window; a slice is
        bounded by the range partition size.
     3. Add, for the groups that span slices, the count of their rows in
