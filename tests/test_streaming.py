@@ -164,3 +164,24 @@ def test_failure_between_sinks_converges_after_restart(spark, scratch):
     run_to_end(ingest(read_topic(spark, "test-events", TopicFolder(topic)), PERSON, sinks, checkpoint, offsets))
     for sink in sinks:
         assert sorted(r.id for r in people_streams.stored_rows(spark, sink).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_ingest_of_a_topic_without_records_stores_nothing(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    # Payloads made up for the test, none of which yields a record.
+    feed(spark, f"{scratch}/topic", 0, [envelope(0, 0, t0, "oops"), envelope(0, 1, t0, "[]"),
+                                        envelope(0, 2, t0, person(1), "other-topic")], 1_000)
+    sinks = people_streams.run_ingest(spark, TopicFolder(f"{scratch}/topic"), f"{scratch}/run", "parquet")
+    for sink in sinks:
+        assert people_streams.stored_rows(spark, sink).count() == 0
+
+
+def test_sliding_counts_and_word_stream_of_empty_input(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    feed(spark, f"{scratch}/topic", 0, [envelope(0, 0, t0, person(1), "other-topic")], 1_000)
+    assert people_streams.sliding_counts(spark, TopicFolder(f"{scratch}/topic"), f"{scratch}/s").count() == 0
+    landing = local_path(f"{scratch}/texts")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("   \n\n")
+    assert stream_word_count(spark, landing, run_dir=f"{scratch}/w").count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.messages import message_records
 from tidewater.functions.records import as_text
@@ -30,6 +31,13 @@ from tidewater.streaming.runner import for_each_batch, run_to_end, start
 from tidewater.streaming.time import sliding_count, with_lateness
 from tidewater.streaming.upsert import merge_batch, merge_batch_into_delta, read_snapshot
 
+SLIDING_COUNT_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("count", T.LongType()),
+])
+
 # Newest record first: greatest publish time, then greatest position.
 LATEST_ORDER = [("timestamp", "desc"), ("partition", "desc"), ("offset", "desc"), ("element", "desc")]
 
@@ -100,8 +108,8 @@ def sliding_counts(spark: SparkSession, transport, run_dir: str, size: str = "10
     counts = sliding_count(once, "timestamp", ["value"], size, slide)
     run_to_end(for_each_batch(counts, changelog_writer(f"{run_dir}/counts"), f"{run_dir}/checkpoint",
                               mode="update"))
-    return current_values(spark, f"{run_dir}/counts", ["window_start", "window_end", "value"]).select(
-        "window_start", "window_end", "value", "count")
+    return current_values(spark, f"{run_dir}/counts", ["window_start", "window_end", "value"],
+                          SLIDING_COUNT_SCHEMA).select("window_start", "window_end", "value", "count")
 
 
 def sliding_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidewater.functions.text import tokenize
 from tidewater.operators.words import frequent_words as frequent
@@ -56,7 +57,8 @@ def stream_word_count(spark: SparkSession, landing_dir: str, max_files_per_trigg
     run = run_dir or new_run_dir(spark, "word-stream")
     counts = count_words(stream_text(spark, landing_dir, max_files_per_trigger), "value")
     run_to_end(for_each_batch(counts, changelog_writer(f"{run}/counts"), f"{run}/checkpoint", mode="update"))
-    return current_values(spark, f"{run}/counts", ["word"]).select("word", "count")
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    return current_values(spark, f"{run}/counts", ["word"], schema).select("word", "count")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.

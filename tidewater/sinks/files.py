@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.sources.files import LOSSLESS_CSV, LOSSLESS_JSON
+from tidewater.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -119,7 +120,10 @@ def convert(spark: SparkSession, src: str, dst: str, src_format: str = "parquet"
 
 
 def read_folder(spark: SparkSession, kind: str, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by the appends above, as ``schema``'s columns."""
+    """Read a folder written by the appends above, as ``schema``'s columns; a
+    folder nothing was written to reads as an empty table."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     if kind == "json":
         df = spark.read.options(**LOSSLESS_JSON).schema(schema).json(path)
     elif kind == "csv":

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.sinks.files import BATCH_COLUMN, append_parquet
+from tidewater.storage import exists
 from tidewater.streaming.runner import BatchFunction
 
 
@@ -26,12 +28,18 @@ def changelog_writer(path: str) -> BatchFunction:
     return write
 
 
-def current_values(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def current_values(spark: SparkSession, path: str, keys: Sequence[str],
+                   schema: T.StructType | None = None) -> DataFrame:
     """Per key, the values written by the latest batch.
 
     A per-key ``max_by`` that Spark combines map-side, so a key updated in
-    every batch costs one row per task in the shuffle.
+    every batch costs one row per task in the shuffle. When no batch wrote
+    anything the result is an empty table of ``schema``.
     """
+    if not exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(f"no changelog at {path}")
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = log.groupBy(*keys).agg(
