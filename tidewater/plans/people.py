@@ -183,16 +183,15 @@ def quarantine_reason(value, records, schema=PERSON):
     )
 
 
-def flag_payloads(messages: DataFrame) -> DataFrame:
+def flag_payloads(messages: DataFrame, carry=("partition", "offset", "timestamp")) -> DataFrame:
     """Every message with its quarantine ``reason`` (null when it yields a
-    usable record) and its value as text. Each payload is parsed once: the
-    reason comes out of a generator, so a filter on it stays above the parse
-    instead of being pushed down with a second copy of it."""
-    decoded = messages.select("partition", "offset", "timestamp", "value",
-                              decode_json_column("value", PERSON).alias("_recs"))
+    usable record), its value as text and the ``carry`` columns. Each payload
+    is parsed once: the reason comes out of a generator, so a filter on it
+    stays above the parse instead of being pushed down with a second copy."""
+    carry = list(carry)
+    decoded = messages.select(*carry, "value", decode_json_column("value", PERSON).alias("_recs"))
     reason = F.explode_outer(F.array(quarantine_reason(F.col("value"), F.col("_recs"))))
-    return decoded.select("partition", "offset", "timestamp", as_text("value").alias("value"),
-                          reason.alias("reason"))
+    return decoded.select(*carry, as_text("value").alias("value"), reason.alias("reason"))
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,23 +215,28 @@ def delivery_quality_per_partition(spark: SparkSession, tables_dir: str) -> Data
     """Per topic partition: envelope rows read, distinct messages (positions),
     exact redeliveries (rows beyond one per position), and producer retries:
     messages whose key and value repeat those of another message of the same
-    partition, among messages that yield a usable record."""
-    raw = read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False).select(
-        "partition", "offset", "timestamp", "key", "value")
-    envelopes = count_by(raw.select("partition"), "partition", name="envelopes")
-    messages = distinct_messages(raw)
-    flagged = flag_payloads(messages.select("partition", "offset", "timestamp", "value"))
-    distinct = count_by(flagged.select("partition"), "partition", name="messages")
-    usable = (messages.join(flagged.where(F.col("reason").isNull()).select("partition", "offset"),
-                            ["partition", "offset"], "left_semi"))
-    repeats = (usable.groupBy("partition", "key", "value").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("partition").agg(F.sum(F.col("_n") - 1).alias("retried")))
-    out = envelopes.join(distinct, "partition", "left").join(repeats, "partition", "left")
-    return out.select(
-        "partition", "envelopes", F.coalesce("messages", F.lit(0)).alias("messages"),
-        (F.col("envelopes") - F.coalesce("messages", F.lit(0))).alias("redelivered"),
-        F.coalesce("retried", F.lit(0)).cast("bigint").alias("retried"),
+    partition, among messages that yield a usable record.
+
+    One scan: copies are counted while positions are deduplicated, then
+    messages are grouped by (partition, key, value) -- combined map-side, so
+    a payload repeated everywhere costs one row per task -- and summed per
+    partition."""
+    raw = read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False)
+    positions = raw.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("timestamp").alias("timestamp"),
+        F.first("key").alias("key"), F.first("value").alias("value"))
+    flagged = flag_payloads(positions, carry=("partition", "offset", "timestamp", "key", "_copies"))
+    same = flagged.groupBy("partition", "key", "value", F.col("reason").isNull().alias("_usable")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_copies").alias("_rows"))
+    per_partition = same.groupBy("partition").agg(
+        F.sum("_rows").alias("envelopes"),
+        F.sum("_n").alias("messages"),
+        F.sum(F.when(F.col("_usable"), F.col("_n") - 1).otherwise(0)).alias("retried"),
     )
+    return per_partition.select(
+        "partition", F.col("envelopes").cast("bigint").alias("envelopes"), F.col("messages").cast("bigint"),
+        (F.col("envelopes") - F.col("messages")).cast("bigint").alias("redelivered"),
+        F.col("retried").cast("bigint").alias("retried"))
 
 
 def conform_people_record(spark: SparkSession, tables_dir: str) -> DataFrame:
