@@ -69,3 +69,13 @@ def test_first_person_per_timestamp_matches_plain_python(spark, odd):
                 best[r.timestamp] = (key, rec)
     got = {r.timestamp: tuple(r)[:6] for r in people.first_person_per_timestamp(spark, odd).collect()}
     assert got == {t: rec for t, (_, rec) in best.items()}
+
+
+def test_topic_table_written_as_a_folder_of_files(spark, odd, scratch):
+    tables = f"{scratch}/tables"
+    people.load(spark, odd, "person_topic").repartition(3).write.parquet(f"{tables}/person_topic.parquet")
+    single = sorted(map(repr, people.first_person_per_timestamp(spark, odd).collect()))
+    assert sorted(map(repr, people.first_person_per_timestamp(spark, tables).collect())) == single
+    from tidewater.plans import people_streams
+    stored = people_streams.ingest_person_topic(spark, tables).count()
+    assert stored == people.person_records(spark, odd).count() > 0

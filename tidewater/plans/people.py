@@ -19,11 +19,11 @@ from tidewater.functions.records import as_text, decode_json_column
 from tidewater.operators.ranking import first_per_group, number_rows, with_group_extremes
 from tidewater.operators.relational import conform, count_by, mean_by
 from tidewater.operators.sequences import max_before
-from tidewater.plans.tables import load
+from tidewater.plans.tables import load, table_path
 from tidewater.schemas import PERSON, PERSON_FIELDS, STORED_PERSON, STORED_PERSON_FIELDS
 from tidewater.sinks import files as sinks
 from tidewater.sources.topics import TopicFolder, distinct_messages, read_topic, topic_text
-from tidewater.storage import new_run_dir
+from tidewater.storage import is_single_file, new_run_dir
 from tidewater.streaming.ingest import FIRST_RECORD_ORDER, first_record_per_timestamp
 from tidewater.streaming.time import windowed_agg, with_lateness
 
@@ -34,14 +34,19 @@ TOPIC_TABLE = "person_topic"
 APPEND_SPLIT = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
 
 
-def topic_transport(tables_dir: str) -> TopicFolder:
-    """The person topic as a folder transport over the topic table."""
-    return TopicFolder(tables_dir, glob=f"{TOPIC_TABLE}.parquet")
+def topic_transport(spark: SparkSession, tables_dir: str) -> TopicFolder:
+    """The person topic as a folder transport over the topic table: the
+    table's own folder, or, when the table is a single file, the tables
+    folder filtered to that file (a file stream reads folders)."""
+    path = table_path(tables_dir, TOPIC_TABLE)
+    if is_single_file(spark, path):
+        return TopicFolder(tables_dir, glob=f"{TOPIC_TABLE}.parquet")
+    return TopicFolder(path)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes of topic ``test-events``, each (partition, offset) once."""
-    return distinct_messages(read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False))
+    return distinct_messages(read_topic(spark, TOPIC, topic_transport(spark, tables_dir), stream=False))
 
 
 def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +144,7 @@ def approx_salary_median_per_hour(spark: SparkSession, tables_dir: str, accuracy
 def messages_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages, offset range, publish-time range and
     messages without a value."""
-    raw = read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False)
+    raw = read_topic(spark, TOPIC, topic_transport(spark, tables_dir), stream=False)
     slim = raw.select("partition", "offset", "timestamp", F.col("value").isNull().alias("_null"))
     return distinct_messages(slim).groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -155,7 +160,7 @@ def late_messages(spark: SparkSession, tables_dir: str, delay_ms: int = 600_000,
                   block_size: int = 1 << 20) -> DataFrame:
     """Messages whose publish time is more than ``delay_ms`` behind the latest
     publish time of earlier offsets of their partition."""
-    raw = read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False)
+    raw = read_topic(spark, TOPIC, topic_transport(spark, tables_dir), stream=False)
     slim = distinct_messages(raw.select("partition", "offset", "timestamp"))
     seen = max_before(slim, ["partition"], "offset", "timestamp", name="max_seen", block_size=block_size)
     lag = F.unix_millis("max_seen") - F.unix_millis("timestamp")
@@ -221,7 +226,7 @@ def delivery_quality_per_partition(spark: SparkSession, tables_dir: str) -> Data
     messages are grouped by (partition, key, value) -- combined map-side, so
     a payload repeated everywhere costs one row per task -- and summed per
     partition."""
-    raw = read_topic(spark, TOPIC, topic_transport(tables_dir), stream=False)
+    raw = read_topic(spark, TOPIC, topic_transport(spark, tables_dir), stream=False)
     positions = raw.groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("timestamp").alias("timestamp"),
         F.first("key").alias("key"), F.first("value").alias("value"))

@@ -80,7 +80,7 @@ def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | No
     """Consume the person topic into the four sinks, printing the first record
     per publish time of each batch; returns the lake table's rows."""
     run = new_run_dir(spark, "ingest")
-    sinks = run_ingest(spark, topic_transport(tables_dir), run, lake_fmt,
+    sinks = run_ingest(spark, topic_transport(spark, tables_dir), run, lake_fmt,
                        report=print_report(PERSON_FIELDS))
     return stored_rows(spark, sinks[0])
 
@@ -90,7 +90,7 @@ def per_batch_timestamp_report(spark: SparkSession, tables_dir: str) -> DataFram
     and publish time, the first record (lowest id, nulls last, then position)
     with ``rank`` 1."""
     run = new_run_dir(spark, "report")
-    run_ingest(spark, topic_transport(tables_dir), run, "parquet",
+    run_ingest(spark, topic_transport(spark, tables_dir), run, "parquet",
                report=folder_report(f"{run}/report", PERSON_FIELDS))
     return spark.read.parquet(f"{run}/report").select("batch_id", "timestamp", *PERSON_FIELDS, "rank")
 
@@ -114,7 +114,7 @@ def sliding_counts(spark: SparkSession, transport, run_dir: str, size: str = "10
 
 def sliding_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 10-minute counts per payload text over the whole topic in one batch."""
-    return sliding_counts(spark, topic_transport(tables_dir), new_run_dir(spark, "sliding"))
+    return sliding_counts(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "sliding"))
 
 
 def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None = None) -> DataFrame:
@@ -150,7 +150,7 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
 
 def latest_record_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current record of every person id over the whole topic."""
-    return latest_records(spark, topic_transport(tables_dir), new_run_dir(spark, "latest"))
+    return latest_records(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "latest"))
 
 
 def publish_drops(spark: SparkSession, landing_dir: str, topic_dir: str, run_dir: str,

@@ -60,6 +60,13 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one data file rather than a folder of them."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = _listing(spark, path)
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a ``column=value`` folder level directly under ``path``,
     from the files Spark lists for the dataset."""
