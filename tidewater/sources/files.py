@@ -79,15 +79,19 @@ class JsonDocuments:
     unreadable: DataFrame
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema Spark infers from every document under ``path`` (fields
-    sorted by name), without the corrupt-record column."""
+def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
+    """The schema Spark infers from the documents under ``path`` (fields
+    sorted by name), without the corrupt-record column. Inference reads every
+    document unless ``sampling_ratio`` is below 1; a field that no sampled
+    document holds is then left out."""
     inferred = (spark.read.options(**LOSSLESS_JSON).option("multiLine", "true")
-                .option("recursiveFileLookup", "true").json(path).schema)
+                .option("recursiveFileLookup", "true").option("samplingRatio", str(sampling_ratio))
+                .json(path).schema)
     return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> JsonDocuments:
+def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                        sampling_ratio: float = 1.0) -> JsonDocuments:
     """Read every file under ``path`` as one JSON document.
 
     A top-level array gives one record per element, an object one record, and
@@ -96,7 +100,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | N
     documents (fields sorted by name) unless given. Each document is parsed
     in one task, so a single document must fit a task's memory.
     """
-    schema = schema if schema is not None else infer_json_schema(spark, path)
+    schema = schema if schema is not None else infer_json_schema(spark, path, sampling_ratio)
     docs = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
             .select(F.input_file_name().alias("_file"),
                     F.from_json("value", T.ArrayType(schema), LOSSLESS_JSON).alias("_recs")))
