@@ -10,7 +10,7 @@ from tidewater.schemas import ENVELOPE, PERSON, PERSON_FIELDS
 from tidewater.sinks.fanout import Sink, standard_sinks
 from tidewater.sources.topics import TopicFolder, read_topic
 from tidewater.storage import local_path
-from tidewater.streaming.ingest import ingest
+from tidewater.streaming.ingest import folder_report, ingest
 from tidewater.streaming.runner import run_to_end
 
 from decoding import decode
@@ -185,3 +185,18 @@ def test_sliding_counts_and_word_stream_of_empty_input(spark, scratch):
     with open(os.path.join(landing, "a.txt"), "w", encoding="utf-8") as f:
         f.write("   \n\n")
     assert stream_word_count(spark, landing, run_dir=f"{scratch}/w").count() == 0
+
+
+def test_per_batch_report_keeps_the_first_record_of_each_time_in_each_batch(spark, scratch):
+    t1 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    t2 = dt.datetime(2026, 3, 1, 12, 5, tzinfo=UTC)
+    topic = f"{scratch}/topic"
+    feed(spark, topic, 0, [envelope(0, 0, t1, person(9)), envelope(0, 1, t1, "[" + person(3) + ",{}]"),
+                           envelope(1, 0, t2, "{}")], 1_000)
+    feed(spark, topic, 1, [envelope(0, 2, t1, person(5)), envelope(1, 1, t2, person(7))], 1_001)
+    report = folder_report(f"{scratch}/report", PERSON_FIELDS)
+    people_streams.run_ingest(spark, TopicFolder(topic, max_files_per_trigger=1), f"{scratch}/run", "parquet",
+                              report=report)
+    got = sorted((r.batch_id, r.timestamp.astimezone(UTC) if r.timestamp.tzinfo else r.timestamp.replace(tzinfo=UTC),
+                  r.id, r.rank) for r in spark.read.parquet(f"{scratch}/report").collect())
+    assert got == [(0, t1, 3, 1), (0, t2, None, 1), (1, t1, 5, 1), (1, t2, 7, 1)]
