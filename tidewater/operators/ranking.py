@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.storage import shared_root
+
 OrderKey = tuple[str, str]
 
 _DIRECTIONS = {
@@ -85,7 +87,11 @@ def number_rows_spread(df: DataFrame, by: Sequence[str], order: Sequence[OrderKe
     by = list(by)
     keys = sort_columns([(c, "asc") for c in by]) + sort_columns(order)
     sliced = df.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id())
-    sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK) if keep == "persist" else sliced.checkpoint(eager=True)
+    if keep == "persist":
+        sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        shared_root(spark)  # the checkpoint folder must exist on shared storage
+        sliced = sliced.checkpoint(eager=True)
 
     inside = Window.partitionBy("_slice", *by).orderBy(*sort_columns(order))
     local = sliced.withColumn("_local", F.row_number().over(inside))
