@@ -29,6 +29,7 @@ def test_json_lines_batch_and_stream(spark, scratch):
 
 
 def test_projection_casts_and_distinct_rows(spark):
+    # Bytes made up for the test, with a deliberately invalid UTF-8 byte.
     df = spark.createDataFrame([(b"x\xffy", 1, "1"), (b"x\xffy", 1, "1"), (None, 2, "2")],
                                "value binary, `select` int, n string")
     renamed = project(df, "select", "n", rename={"select": "pick"})

@@ -55,6 +55,7 @@ def test_decode_matches_brute_force_on_odd_topic(spark, odd):
 
 
 def test_encode_then_decode_round_trip(spark):
+    # Person records made up for the test.
     rows = [(1, "Zoë \"q\"", 1970, 1, "f", 10), (None, None, None, None, None, None),
             (3, "文,\n", None, 12, " m ", 2 ** 31 - 1)]
     df = spark.createDataFrame(rows, PERSON)

@@ -56,6 +56,8 @@ def test_late_row_is_stored_by_ingest_but_dropped_by_sliding_counts(spark, scrat
 
 def test_restarted_ingest_equals_one_run_and_counts_copies_once(spark, scratch):
     t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    # Messages made up for the test: an exact copy, a copy in a later batch,
+    # a producer retry under a new offset, malformed and empty payloads.
     parts = [
         [envelope(0, 0, t0, person(1)), envelope(1, 0, t0, "[" + person(2) + "," + person(3) + "]"),
          envelope(0, 1, t0, "oops")],
