@@ -17,9 +17,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder that jobs may write to."""
+    """The shared folder that jobs may write to: the session's checkpoint
+    directory. Read through the session's settings first, so it also works
+    where no SparkContext is reachable (Spark Connect)."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
