@@ -202,3 +202,33 @@ def test_per_batch_report_keeps_the_first_record_of_each_time_in_each_batch(spar
     got = sorted((r.batch_id, r.timestamp.astimezone(UTC) if r.timestamp.tzinfo else r.timestamp.replace(tzinfo=UTC),
                   r.id, r.rank) for r in spark.read.parquet(f"{scratch}/report").collect())
     assert got == [(0, t1, 3, 1), (0, t2, None, 1), (1, t1, 5, 1), (1, t2, 7, 1)]
+
+
+def test_continuous_ingest_runs_until_stopped(spark, scratch):
+    import threading
+    import time
+
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    topic = f"{scratch}/topic"
+    feed(spark, topic, 0, [envelope(0, i, t0, person(i)) for i in range(3)], 1_000)
+    result = {}
+
+    def run():
+        result["sinks"] = people_streams.run_ingest(spark, TopicFolder(topic), f"{scratch}/run", "parquet",
+                                                    trigger={"processingTime": "1 second"})
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(q.lastProgress for q in spark.streams.active):
+        time.sleep(0.5)
+    feed(spark, topic, 1, [envelope(0, 3, t0, person(3))], 1_001)
+    lake = standard_sinks(f"{scratch}/run/sinks", "parquet")[0]
+    while time.time() < deadline and people_streams.stored_rows(spark, lake).count() < 4:
+        time.sleep(1)
+    for query in spark.streams.active:
+        query.stop()
+    worker.join(timeout=60)
+    assert not worker.is_alive()
+    ids = sorted(r.id for r in people_streams.stored_rows(spark, result["sinks"][0]).collect())
+    assert ids == [0, 1, 2, 3]

@@ -6,12 +6,14 @@
 ``INPUT`` is the folder holding the input tables (one Parquet dataset per
 table name) or, for jobs that read files, the folder of those files. With
 ``--out`` the result is written there (failing if it exists); otherwise the
-first ``--show`` rows are printed.
+first ``--show`` rows are printed. ``--every`` keeps a streaming job running
+on a processing-time trigger.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -95,10 +97,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result to this new folder")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--every", help="streaming jobs: keep running with this trigger interval, "
+                                        "for example '1 second', instead of draining and stopping")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.input)
+    job = JOBS[args.job]
+    kwargs = {}
+    if args.every:
+        if "trigger" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} is not a continuous streaming job")
+        kwargs["trigger"] = {"processingTime": args.every}
+    result = job(spark, args.input, **kwargs)
     if args.out:
         result.write.format(args.format).mode("errorifexists").save(args.out)
     else:

@@ -76,12 +76,16 @@ def sink_totals(spark: SparkSession, sinks: list[Sink]) -> DataFrame:
     return out
 
 
-def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | None = None) -> DataFrame:
+def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Consume the person topic into the four sinks, printing the first record
-    per publish time of each batch; returns the lake table's rows."""
+    per publish time of each batch; returns the lake table's rows. By default
+    the query drains what is available and stops; with a processing-time
+    ``trigger`` (for example ``{"processingTime": "1 second"}``) it keeps
+    consuming until stopped."""
     run = new_run_dir(spark, "ingest")
     sinks = run_ingest(spark, topic_transport(spark, tables_dir), run, lake_fmt,
-                       report=print_report(PERSON_FIELDS))
+                       report=print_report(PERSON_FIELDS), trigger=trigger)
     return stored_rows(spark, sinks[0])
 
 
@@ -96,7 +100,8 @@ def per_batch_timestamp_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sliding_counts(spark: SparkSession, transport, run_dir: str, size: str = "10 minutes",
-                   slide: str = "5 minutes", lateness: str = "10 minutes") -> DataFrame:
+                   slide: str = "5 minutes", lateness: str = "10 minutes",
+                   trigger: dict | None = None) -> DataFrame:
     """Messages per exact payload text in sliding event-time windows, run
     incrementally in update mode; messages behind the watermark are dropped
     from their windows. Returns the current counts."""
@@ -107,17 +112,19 @@ def sliding_counts(spark: SparkSession, transport, run_dir: str, size: str = "10
     once = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
     counts = sliding_count(once, "timestamp", ["value"], size, slide)
     run_to_end(for_each_batch(counts, changelog_writer(f"{run_dir}/counts"), f"{run_dir}/checkpoint",
-                              mode="update"))
+                              trigger=trigger, mode="update"))
     return current_values(spark, f"{run_dir}/counts", ["window_start", "window_end", "value"],
                           SLIDING_COUNT_SCHEMA).select("window_start", "window_end", "value", "count")
 
 
-def sliding_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_person_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """Sliding 10-minute counts per payload text over the whole topic in one batch."""
-    return sliding_counts(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "sliding"))
+    return sliding_counts(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "sliding"),
+                          trigger=trigger)
 
 
-def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None = None) -> DataFrame:
+def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None = None,
+                   trigger: dict | None = None) -> DataFrame:
     """Keep the current record of each person id, merged per micro-batch: the
     newest publish time wins (then the later position), so a late message
     never replaces a newer record. Returns the table.
@@ -139,7 +146,8 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
                 merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
             offsets.record(kept, committed, batch_id)
 
-    run_to_end(for_each_batch(read_topic(spark, TOPIC, transport), merge, f"{run_dir}/checkpoint"))
+    run_to_end(for_each_batch(read_topic(spark, TOPIC, transport), merge, f"{run_dir}/checkpoint",
+                              trigger=trigger))
     if use_delta:
         return spark.read.format("delta").load(table).select(*STORED_PERSON_FIELDS)
     current = read_snapshot(spark, table)
@@ -148,9 +156,10 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
     return current.select(*STORED_PERSON_FIELDS)
 
 
-def latest_record_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_record_per_person(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """The current record of every person id over the whole topic."""
-    return latest_records(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "latest"))
+    return latest_records(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "latest"),
+                          trigger=trigger)
 
 
 def publish_drops(spark: SparkSession, landing_dir: str, topic_dir: str, run_dir: str,
