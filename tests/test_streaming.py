@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tidewater.plans import people_streams
+from tidewater.plans.tables import load
 from tidewater.plans.text import stream_word_count
 from tidewater.schemas import ENVELOPE, PERSON, PERSON_FIELDS
 from tidewater.sinks.fanout import Sink, standard_sinks
@@ -232,3 +233,11 @@ def test_continuous_ingest_runs_until_stopped(spark, scratch):
     assert not worker.is_alive()
     ids = sorted(r.id for r in people_streams.stored_rows(spark, result["sinks"][0]).collect())
     assert ids == [0, 1, 2, 3]
+
+
+def test_ingest_job_resumes_from_its_run_folder(spark, scratch, small):
+    tables = f"{scratch}/tables"
+    load(spark, small, "person_topic").write.parquet(f"{tables}/person_topic.parquet")
+    first = people_streams.ingest_person_topic(spark, tables, run_dir=f"{scratch}/run").count()
+    again = people_streams.ingest_person_topic(spark, tables, run_dir=f"{scratch}/run").count()
+    assert first == again > 0

@@ -99,15 +99,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--every", help="streaming jobs: keep running with this trigger interval, "
                                         "for example '1 second', instead of draining and stopping")
+    parser.add_argument("--run-dir", help="streaming jobs: the folder of their checkpoint and state; "
+                                          "give an earlier run's folder to resume it")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     job = JOBS[args.job]
+    params = inspect.signature(job).parameters
     kwargs = {}
     if args.every:
-        if "trigger" not in inspect.signature(job).parameters:
+        if "trigger" not in params:
             parser.error(f"{args.job} is not a continuous streaming job")
         kwargs["trigger"] = {"processingTime": args.every}
+    if args.run_dir:
+        if "run_dir" not in params:
+            parser.error(f"{args.job} keeps no run folder")
+        kwargs["run_dir"] = args.run_dir
     result = job(spark, args.input, **kwargs)
     if args.out:
         result.write.format(args.format).mode("errorifexists").save(args.out)

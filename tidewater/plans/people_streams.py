@@ -77,13 +77,14 @@ def sink_totals(spark: SparkSession, sinks: list[Sink]) -> DataFrame:
 
 
 def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | None = None,
-                        trigger: dict | None = None) -> DataFrame:
+                        trigger: dict | None = None, run_dir: str | None = None) -> DataFrame:
     """Consume the person topic into the four sinks, printing the first record
     per publish time of each batch; returns the lake table's rows. By default
     the query drains what is available and stops; with a processing-time
     ``trigger`` (for example ``{"processingTime": "1 second"}``) it keeps
-    consuming until stopped."""
-    run = new_run_dir(spark, "ingest")
+    consuming until stopped. Passing the ``run_dir`` of an earlier run resumes
+    it from its checkpoint."""
+    run = run_dir or new_run_dir(spark, "ingest")
     sinks = run_ingest(spark, topic_transport(spark, tables_dir), run, lake_fmt,
                        report=print_report(PERSON_FIELDS), trigger=trigger)
     return stored_rows(spark, sinks[0])
@@ -117,9 +118,11 @@ def sliding_counts(spark: SparkSession, transport, run_dir: str, size: str = "10
                           SLIDING_COUNT_SCHEMA).select("window_start", "window_end", "value", "count")
 
 
-def sliding_person_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Sliding 10-minute counts per payload text over the whole topic in one batch."""
-    return sliding_counts(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "sliding"),
+def sliding_person_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                          run_dir: str | None = None) -> DataFrame:
+    """Sliding 10-minute counts per payload text over the whole topic in one
+    batch; an earlier ``run_dir`` resumes that run."""
+    return sliding_counts(spark, topic_transport(spark, tables_dir), run_dir or new_run_dir(spark, "sliding"),
                           trigger=trigger)
 
 
@@ -156,9 +159,11 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
     return current.select(*STORED_PERSON_FIELDS)
 
 
-def latest_record_per_person(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """The current record of every person id over the whole topic."""
-    return latest_records(spark, topic_transport(spark, tables_dir), new_run_dir(spark, "latest"),
+def latest_record_per_person(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                             run_dir: str | None = None) -> DataFrame:
+    """The current record of every person id over the whole topic; an earlier
+    ``run_dir`` resumes that run."""
+    return latest_records(spark, topic_transport(spark, tables_dir), run_dir or new_run_dir(spark, "latest"),
                           trigger=trigger)
 
 
