@@ -21,7 +21,7 @@ from tidewater.schemas import PERSON, PERSON_FIELDS, STORED_PERSON, STORED_PERSO
 from tidewater.sinks.fanout import Sink, standard_sinks
 from tidewater.sinks.files import delta_configured, lake_format
 from tidewater.sources.streams import stream_json_lines
-from tidewater.sources.topics import TopicFolder, read_topic
+from tidewater.sources.topics import KafkaTransport, TopicFolder, read_topic
 from tidewater.storage import new_run_dir
 from tidewater.streaming.changelog import changelog_writer, current_values
 from tidewater.streaming.ingest import (CommittedOffsets, fresh_messages, folder_report, ingest,
@@ -42,6 +42,12 @@ SLIDING_COUNT_SCHEMA = T.StructType([
 LATEST_ORDER = [("timestamp", "desc"), ("partition", "desc"), ("offset", "desc"), ("element", "desc")]
 
 
+def delivers_copies(transport) -> bool:
+    """Whether a transport can deliver one position twice within a batch: a
+    topic folder can hold copies; Spark's Kafka source reads each offset once."""
+    return not isinstance(transport, KafkaTransport)
+
+
 def run_ingest(spark: SparkSession, transport, run_dir: str, lake_fmt: str | None = None,
                report=None, trigger: dict | None = None) -> list[Sink]:
     """Run the ingest pipeline over ``transport`` until its input is drained;
@@ -49,7 +55,7 @@ def run_ingest(spark: SparkSession, transport, run_dir: str, lake_fmt: str | Non
     sinks = standard_sinks(f"{run_dir}/sinks", lake_format(spark, lake_fmt))
     envelopes = read_topic(spark, TOPIC, transport)
     query = ingest(envelopes, PERSON, sinks, f"{run_dir}/checkpoints/ingest", f"{run_dir}/state/offsets",
-                   report=report, trigger=trigger)
+                   report=report, trigger=trigger, deduplicate=delivers_copies(transport))
     run_to_end(query)
     return sinks
 
@@ -141,7 +147,8 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         committed = offsets.before(batch.sparkSession, batch_id)
-        records = message_records(fresh_messages(batch, committed), PERSON).where(F.col("id").isNotNull())
+        records = message_records(fresh_messages(batch, committed, delivers_copies(transport)),
+                                  PERSON).where(F.col("id").isNotNull())
         with cached(records) as kept:
             if use_delta:
                 merge_batch_into_delta(kept, table, ["id"], LATEST_ORDER)

@@ -89,27 +89,31 @@ class CommittedOffsets:
         append_parquet(current, self.path, batch_id=batch_id, files=1)
 
 
-def fresh_messages(batch: DataFrame, committed: DataFrame | None) -> DataFrame:
-    """Messages of a batch beyond what earlier batches delivered, each once."""
+def fresh_messages(batch: DataFrame, committed: DataFrame | None, deduplicate: bool = True) -> DataFrame:
+    """Messages of a batch beyond what earlier batches delivered, each once.
+
+    ``deduplicate=False`` skips the shuffle that collapses copies within the
+    batch, for sources that deliver each position once (Spark's Kafka source
+    reads every offset once per checkpoint)."""
     if committed is not None:
         # One row per topic partition, so it is bounded by the topic's partition count.
         hwm = F.broadcast(committed.select(F.col("partition").alias("_p"), F.col("max_offset").alias("_m")))
         batch = (batch.join(hwm, batch["partition"] == hwm["_p"], "left")
                  .where(F.col("_m").isNull() | (F.col("offset") > F.col("_m")))
                  .drop("_p", "_m"))
-    return distinct_messages(batch)
+    return distinct_messages(batch) if deduplicate else batch
 
 
 def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets: CommittedOffsets,
                           report: Report | None = None,
-                          level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+                          level: StorageLevel = StorageLevel.MEMORY_AND_DISK, deduplicate: bool = True):
     """The per-batch logic of the ingest pipeline (usable on a batch table too)."""
     fields = [f.name for f in schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         committed = offsets.before(spark, batch_id)
-        records = message_records(fresh_messages(batch, committed), schema)
+        records = message_records(fresh_messages(batch, committed, deduplicate), schema)
 
         def after(kept: DataFrame) -> None:
             if report:
@@ -125,12 +129,12 @@ def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets:
 
 def ingest(envelopes: DataFrame, schema: T.StructType, sinks: Sequence[Sink], checkpoint: str,
            offsets_path: str, report: Report | None = None, trigger: dict | None = None,
-           lateness: str = "10 minutes", name: str | None = None):
+           lateness: str = "10 minutes", name: str | None = None, deduplicate: bool = True):
     """Start the ingest pipeline on a stream of envelope rows of one topic.
 
     ``checkpoint`` and ``offsets_path`` belong to this query alone; the sinks'
     batch partitions are tied to its batch ids. Returns the started query.
     """
     timed = with_lateness(envelopes, "timestamp", lateness)
-    fn = ingest_batch_function(schema, sinks, CommittedOffsets(offsets_path), report)
+    fn = ingest_batch_function(schema, sinks, CommittedOffsets(offsets_path), report, deduplicate=deduplicate)
     return for_each_batch(timed, fn, checkpoint, trigger=trigger, mode="update", name=name)
