@@ -52,3 +52,13 @@ def test_counts_combine_before_the_shuffle(spark, small):
 def test_payload_is_parsed_once(spark, small):
     plan = planned(people.decode_person_payloads(spark, small))
     assert plan.count("from_json") == 1
+
+
+def test_copy_shuffle_only_where_copies_can_arrive(spark, small):
+    from tidewater.plans.people_streams import delivers_copies
+    from tidewater.sources.topics import KafkaTransport, TopicFolder
+    from tidewater.streaming.ingest import fresh_messages
+
+    envelopes = spark.read.parquet(f"{small}/person_topic.parquet")
+    assert "Exchange" in planned(fresh_messages(envelopes, None, delivers_copies(TopicFolder(small))))
+    assert "Exchange" not in planned(fresh_messages(envelopes, None, delivers_copies(KafkaTransport("h:9092"))))
