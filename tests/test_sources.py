@@ -51,3 +51,14 @@ def test_csv_stream_with_a_chosen_separator(spark, scratch):
     assert rows == [(1, 10, 1, "rect", "long", None, "none", 2, "circle", 1),
                     (2, None, 2, " u ", "short", "not_double", "flat", 3, None, 0)]
     assert stream_cars_csv(spark, folder, sep=";").schema == CAR
+
+
+def test_inferred_text_field_that_does_not_fit_becomes_null(spark, scratch):
+    from tidewater.plans.documents import read_json_arrays
+
+    folder = local_path(f"{scratch}/keyed")
+    # Documents made up for the test: one holds text where a number belongs.
+    _write(folder, {"a.json": '[{"array":[1],"int":5,"string":"s"}]', "b.json": '{"int":"five","dict":{"key":"k"}}'})
+    rows = sorted(((r.int, r.string, r.dict.key if r.dict else None) for r in read_json_arrays(spark, folder).collect()),
+                  key=repr)
+    assert rows == [(5, "s", None), (None, None, "k")]

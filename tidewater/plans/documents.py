@@ -43,10 +43,12 @@ BOOK = T.StructType([
 
 
 def as_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """``schema``'s columns of an inferred table; a field no document had is null."""
+    """``schema``'s columns of an inferred table; a field no document had is
+    null, and a value that does not fit the column's type (when inference
+    widened a field to text) is null rather than an error."""
     present = set(df.columns)
     return df.select(*[
-        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
         .alias(f.name)
         for f in schema.fields
     ])
