@@ -55,8 +55,9 @@ def sql_pending_above_40(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def derive_number_plus_one(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order's id, number and the number plus one."""
-    df = derive(orders(spark, tables_dir), next_number=(F.col("number") + 1).cast("bigint"))
+    """Each order's id, number and the number plus one (null, not an error,
+    if the number is the largest bigint)."""
+    df = derive(orders(spark, tables_dir), next_number=F.try_add(F.col("number"), F.lit(1).cast("bigint")))
     return df.select("id", "number", "next_number")
 
 
