@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from tidewater.operators.ranking import first_per_group, number_rows, with_group
 from tidewater.operators.relational import cached, conform, preview, where_equal, where_range
 from tidewater.operators.sequences import max_before
 from tidewater.schemas import PERSON
+from tidewater.storage import local_path
 
 
 def plan_text(df) -> str:
@@ -145,3 +147,16 @@ def test_spread_numbering_equals_window_numbering_with_a_hot_group(spark):
     assert spread == plain
     ranged = df.repartitionByRange(6, "g", "k", "pos").withColumn("s", F.spark_partition_id())
     assert ranged.where("g = 7").select("s").distinct().count() > 1
+
+
+def test_lookup_join_of_a_stream_with_a_static_table(spark, scratch):
+    folder = local_path(f"{scratch}/in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("1,x\n2,y\n")
+    stream = spark.readStream.schema("k int, v string").csv(folder)
+    lookup = spark.createDataFrame([(1, "one"), (None, "none")], "k int, name string")
+    joined = lookup_join(stream, lookup, "k")
+    query = joined.writeStream.format("memory").queryName("lookup_stream").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [tuple(r) for r in spark.sql("SELECT * FROM lookup_stream").collect()] == [(1, "x", "one")]

@@ -42,7 +42,8 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
         *[F.col(k).alias(a) for k, a in zip(rk, r_keys)],
         *[F.col(c).alias(renamed[c]) for c in r_cols],
     )
-    if max_broadcast_rows is not None and fits_broadcast(right, max_broadcast_rows):
+    # A streaming lookup side cannot be counted; its plan is left to Spark.
+    if max_broadcast_rows is not None and not right.isStreaming and fits_broadcast(right, max_broadcast_rows):
         r = F.broadcast(r)
 
     cond = None
