@@ -160,3 +160,16 @@ def test_lookup_join_of_a_stream_with_a_static_table(spark, scratch):
     query = joined.writeStream.format("memory").queryName("lookup_stream").trigger(availableNow=True).start()
     query.awaitTermination()
     assert [tuple(r) for r in spark.sql("SELECT * FROM lookup_stream").collect()] == [(1, "x", "one")]
+
+
+def test_top_n_per_group_matches_brute_force_and_limits_before_the_shuffle(spark):
+    rows, df = _records(spark)
+    top = first_per_group(df, ["ts"], [("offset", "desc"), ("element", "desc")], keep=["offset", "element"],
+                          n=3, name="pos")
+    got = sorted((r.ts, r.pos, r.offset, r.element) for r in top.collect())
+    expected = []
+    for ts in {r[1] for r in rows}:
+        best = sorted(((r[2], r[3]) for r in rows if r[1] == ts), reverse=True)[:3]
+        expected += [(ts, i, o, e) for i, (o, e) in enumerate(best, start=1)]
+    assert got == sorted(expected)
+    assert "WindowGroupLimit" in plan_text(top)

@@ -134,16 +134,22 @@ def _ordering_struct(order: list[OrderKey], descending: bool) -> list[Column]:
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[OrderKey | str],
-                    keep: Sequence[str] | None = None) -> DataFrame:
-    """The first row of each group in ``order``: one row per group.
-
-    When every key runs in the same direction this is a single aggregate of a
-    struct (min or max) that Spark combines map-side, so a hot group costs one
-    row per task in the shuffle. Mixed directions fall back to a window with a
-    group limit.
+                    keep: Sequence[str] | None = None, n: int = 1, name: str | None = None) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``.
+
+    For ``n = 1`` with every key in the same direction this is a single
+    aggregate of a struct (min or max) that Spark combines map-side, so a hot
+    group costs one row per task in the shuffle. Otherwise rows are numbered
+    and kept up to ``n``; Spark plans that as a window group limit, which also
+    keeps at most ``n`` rows per group in each task before the shuffle.
+    ``name``, when given, adds the 1-based position as a column.
     """
     order_n = _normalise(order)
     keep = list(keep) if keep is not None else [c for c in df.columns if c not in by]
+    if n > 1 or name:
+        ranked = number_rows(df, by, order_n, name="_rn")
+        out = ranked.where(F.col("_rn") <= n).select(*by, *keep, F.col("_rn").alias(name or "_rn"))
+        return out if name else out.drop("_rn")
     ascending = {d.startswith("asc") for _, d in order_n}
     if len(ascending) == 1:
         descending = not ascending.pop()
