@@ -1,7 +1,8 @@
 """Person-topic jobs checked against plain-Python versions over the odd tables."""
 
+import datetime as dt
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 from decoding import decode
 from tidewater.plans import people
@@ -79,3 +80,28 @@ def test_topic_table_written_as_a_folder_of_files(spark, odd, scratch):
     from tidewater.plans import people_streams
     stored = people_streams.ingest_person_topic(spark, tables).count()
     assert stored == people.person_records(spark, odd).count() > 0
+
+
+def test_late_share_per_partition_hour_matches_plain_python(spark, odd):
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    stats = defaultdict(lambda: [0, 0, None])
+    by_partition = defaultdict(list)
+    for (p, o), r in _messages(spark, odd).items():
+        by_partition[p].append((o, r.timestamp if r.timestamp.tzinfo else r.timestamp.replace(tzinfo=dt.timezone.utc)))
+    for p, msgs in by_partition.items():
+        latest = None
+        for o, ts in sorted(msgs):
+            ms = int((ts - epoch).total_seconds() * 1000)
+            hour = epoch + dt.timedelta(hours=ms // 3_600_000)
+            entry = stats[(p, hour)]
+            entry[0] += 1
+            if latest is not None and latest - ms > 600_000:
+                entry[1] += 1
+                entry[2] = max(entry[2] or 0, latest - ms)
+            latest = ms if latest is None else max(latest, ms)
+    got = {}
+    for r in people.late_share_per_partition_hour(spark, odd).collect():
+        hour = r.hour if r.hour.tzinfo else r.hour.replace(tzinfo=dt.timezone.utc)
+        got[(r.partition, hour)] = [r.messages, r.late, r.max_lag_ms]
+        assert r.late_share == r.late / r.messages
+    assert got == {k: v for k, v in stats.items()}

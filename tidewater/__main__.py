@@ -37,6 +37,7 @@ JOBS = {
     "approx_salary_median_per_hour": people.approx_salary_median_per_hour,
     "messages_per_partition": people.messages_per_partition,
     "late_messages": people.late_messages,
+    "late_share_per_partition_hour": people.late_share_per_partition_hour,
     "topic_text_view": people.topic_text_view,
     "quarantine_bad_payloads": people.quarantine_bad_payloads,
     "quarantine_reason_counts": people.quarantine_reason_counts,

@@ -168,6 +168,27 @@ def late_messages(spark: SparkSession, tables_dir: str, delay_ms: int = 600_000,
             .select("partition", "offset", "timestamp", "max_seen", "lag_ms"))
 
 
+def late_share_per_partition_hour(spark: SparkSession, tables_dir: str, delay_ms: int = 600_000,
+                                  block_size: int = 1 << 20) -> DataFrame:
+    """Per topic partition and UTC hour of publish time: messages, how many
+    arrive more than ``delay_ms`` behind the latest publish time already seen
+    in their partition, their share, and the largest such lag -- the figures
+    that size a watermark delay."""
+    raw = read_topic(spark, TOPIC, topic_transport(spark, tables_dir), stream=False)
+    slim = distinct_messages(raw.select("partition", "offset", "timestamp"))
+    seen = max_before(slim, ["partition"], "offset", "timestamp", name="max_seen", block_size=block_size)
+    lag = F.unix_millis("max_seen") - F.unix_millis("timestamp")
+    flagged = seen.select("partition", F.window("timestamp", "1 hour").start.alias("hour"),
+                          F.when(lag > delay_ms, lag).alias("_late_lag"))
+    counts = flagged.groupBy("partition", "hour").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("_late_lag").alias("late"),
+        F.max("_late_lag").alias("max_lag_ms"),
+    )
+    return counts.select("partition", "hour", "messages", "late",
+                         (F.col("late") / F.col("messages")).alias("late_share"), "max_lag_ms")
+
+
 def topic_text_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic as readable text, under a 10-minute lateness bound that drops
     nothing, since nothing stateful follows."""
