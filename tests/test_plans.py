@@ -1,6 +1,8 @@
 """Physical plan properties of the jobs: pushdown, pruning, checked
 broadcasts, map-side combining, and no Python evaluation."""
 
+import re
+
 import pytest
 
 from tidewater.plans import orders, people, residents, text, trains, users
@@ -62,3 +64,10 @@ def test_copy_shuffle_only_where_copies_can_arrive(spark, small):
     envelopes = spark.read.parquet(f"{small}/person_topic.parquet")
     assert "Exchange" in planned(fresh_messages(envelopes, None, delivers_copies(TopicFolder(small))))
     assert "Exchange" not in planned(fresh_messages(envelopes, None, delivers_copies(KafkaTransport("h:9092"))))
+
+
+def test_late_detection_windows_are_bounded_by_blocks(spark, small):
+    plan = planned(people.late_messages(spark, small))
+    specs = re.findall(r"windowspecdefinition\(([^,]+), ([^,]+),", plan)
+    row_windows = [s for s in specs if "partition" in s[0]]
+    assert row_windows and all("_blk" in s[1] for s in row_windows)
