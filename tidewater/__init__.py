@@ -13,6 +13,10 @@ Sub-packages:
 * ``streaming`` -- event time, windows, micro-batch runners and pipelines
 * ``plans``     -- named jobs over the person topic, orders, users, trains,
   residents, staff, text and JSON documents
+
+Modules: ``schemas`` (declared record schemas), ``storage`` (the shared
+folder jobs write under), ``synthetic`` (a repeatable person generator).
+``python -m tidewater JOB INPUT`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
