@@ -69,7 +69,7 @@ def test_restarted_ingest_equals_one_run_and_counts_copies_once(spark, scratch):
     topic, run = f"{scratch}/topic", f"{scratch}/run"
     for i, rows in enumerate(parts):
         feed(spark, topic, i, rows, 1_000 + i)
-        sinks = people_streams.run_ingest(spark, TopicFolder(topic), run, "parquet")
+        sinks = people_streams.run_ingest(spark, TopicFolder(topic, ordered=True), run, "parquet")
     expected = sorted([1, 2, 3, 4, 4, None], key=repr)
     for sink in sinks:
         assert sorted((r.id for r in people_streams.stored_rows(spark, sink).collect()), key=repr) == expected
@@ -241,3 +241,14 @@ def test_ingest_job_resumes_from_its_run_folder(spark, scratch, small):
     first = people_streams.ingest_person_topic(spark, tables, run_dir=f"{scratch}/run").count()
     again = people_streams.ingest_person_topic(spark, tables, run_dir=f"{scratch}/run").count()
     assert first == again > 0
+
+
+def test_unordered_topic_folder_loses_no_message_across_batches(spark, scratch, small):
+    from tidewater.plans.people import person_records
+
+    topic = f"{scratch}/topic"
+    # The table's rows spread over three files in no offset order.
+    load(spark, small, "person_topic").repartition(3).write.parquet(topic)
+    sinks = people_streams.run_ingest(spark, TopicFolder(topic, max_files_per_trigger=1), f"{scratch}/run", "parquet")
+    stored = people_streams.stored_rows(spark, sinks[0]).count()
+    assert stored >= person_records(spark, small).count() > 0

@@ -48,13 +48,21 @@ def delivers_copies(transport) -> bool:
     return not isinstance(transport, KafkaTransport)
 
 
+def guards_offsets(transport) -> bool:
+    """Whether copies reaching a later batch can be dropped by offset: only
+    for a topic folder whose partitions deliver offsets in increasing order
+    (Kafka delivers no copies, and an unordered folder would lose messages)."""
+    return isinstance(transport, TopicFolder) and transport.ordered
+
+
 def run_ingest(spark: SparkSession, transport, run_dir: str, lake_fmt: str | None = None,
                report=None, trigger: dict | None = None) -> list[Sink]:
     """Run the ingest pipeline over ``transport`` until its input is drained;
     returns its sinks (lake, JSON, CSV, Parquet)."""
     sinks = standard_sinks(f"{run_dir}/sinks", lake_format(spark, lake_fmt))
     envelopes = read_topic(spark, TOPIC, transport)
-    query = ingest(envelopes, PERSON, sinks, f"{run_dir}/checkpoints/ingest", f"{run_dir}/state/offsets",
+    offsets = f"{run_dir}/state/offsets" if guards_offsets(transport) else None
+    query = ingest(envelopes, PERSON, sinks, f"{run_dir}/checkpoints/ingest", offsets,
                    report=report, trigger=trigger, deduplicate=delivers_copies(transport))
     run_to_end(query)
     return sinks
@@ -96,13 +104,17 @@ def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | No
     return stored_rows(spark, sinks[0])
 
 
-def per_batch_timestamp_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def per_batch_timestamp_report(spark: SparkSession, tables_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The ingest pipeline's per-batch report, stored: for each micro-batch
     and publish time, the first record (lowest id, nulls last, then position)
-    with ``rank`` 1."""
+    with ``rank`` 1. With ``max_files_per_trigger`` a topic stored as several
+    files is read that many files per micro-batch."""
     run = new_run_dir(spark, "report")
-    run_ingest(spark, topic_transport(spark, tables_dir), run, "parquet",
-               report=folder_report(f"{run}/report", PERSON_FIELDS))
+    transport = topic_transport(spark, tables_dir)
+    if max_files_per_trigger:
+        transport = TopicFolder(transport.path, transport.glob, max_files_per_trigger, transport.ordered)
+    run_ingest(spark, transport, run, "parquet", report=folder_report(f"{run}/report", PERSON_FIELDS))
     return spark.read.parquet(f"{run}/report").select("batch_id", "timestamp", *PERSON_FIELDS, "rank")
 
 
@@ -142,11 +154,11 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
     ``MERGE INTO`` that touches only changed keys; otherwise each batch writes
     a merged snapshot of the table under its batch id."""
     table = f"{run_dir}/people"
-    offsets = CommittedOffsets(f"{run_dir}/state/offsets")
+    offsets = CommittedOffsets(f"{run_dir}/state/offsets") if guards_offsets(transport) else None
     use_delta = fmt == "delta" or (fmt is None and delta_configured(spark))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        committed = offsets.before(batch.sparkSession, batch_id)
+        committed = offsets.before(batch.sparkSession, batch_id) if offsets else None
         records = message_records(fresh_messages(batch, committed, delivers_copies(transport)),
                                   PERSON).where(F.col("id").isNotNull())
         with cached(records) as kept:
@@ -154,7 +166,8 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
                 merge_batch_into_delta(kept, table, ["id"], LATEST_ORDER)
             else:
                 merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
-            offsets.record(kept, committed, batch_id)
+            if offsets:
+                offsets.record(kept, committed, batch_id)
 
     run_to_end(for_each_batch(read_topic(spark, TOPIC, transport), merge, f"{run_dir}/checkpoint",
                               trigger=trigger))

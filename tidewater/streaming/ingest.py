@@ -104,15 +104,19 @@ def fresh_messages(batch: DataFrame, committed: DataFrame | None, deduplicate: b
     return distinct_messages(batch) if deduplicate else batch
 
 
-def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets: CommittedOffsets,
+def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets: CommittedOffsets | None,
                           report: Report | None = None,
                           level: StorageLevel = StorageLevel.MEMORY_AND_DISK, deduplicate: bool = True):
-    """The per-batch logic of the ingest pipeline (usable on a batch table too)."""
+    """The per-batch logic of the ingest pipeline (usable on a batch table too).
+
+    ``offsets`` guards against copies reaching a later batch; give it only
+    when each partition's offsets arrive in increasing order, or it would
+    drop messages that arrive out of order."""
     fields = [f.name for f in schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        committed = offsets.before(spark, batch_id)
+        committed = offsets.before(spark, batch_id) if offsets else None
         records = message_records(fresh_messages(batch, committed, deduplicate), schema)
 
         def after(kept: DataFrame) -> None:
@@ -120,7 +124,8 @@ def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets:
                 report(kept, batch_id)
             # Offsets of messages that decode to nothing need no guard: a
             # repeat of such a message again decodes to nothing.
-            offsets.record(kept, committed, batch_id)
+            if offsets:
+                offsets.record(kept, committed, batch_id)
 
         fan_out(records, sinks, batch_id, columns=[*fields, "timestamp"], level=level, after=after)
 
@@ -128,13 +133,16 @@ def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets:
 
 
 def ingest(envelopes: DataFrame, schema: T.StructType, sinks: Sequence[Sink], checkpoint: str,
-           offsets_path: str, report: Report | None = None, trigger: dict | None = None,
+           offsets_path: str | None, report: Report | None = None, trigger: dict | None = None,
            lateness: str = "10 minutes", name: str | None = None, deduplicate: bool = True):
     """Start the ingest pipeline on a stream of envelope rows of one topic.
 
     ``checkpoint`` and ``offsets_path`` belong to this query alone; the sinks'
-    batch partitions are tied to its batch ids. Returns the started query.
+    batch partitions are tied to its batch ids. ``offsets_path`` turns on the
+    committed-offset guard, for sources whose partitions deliver offsets in
+    increasing order. Returns the started query.
     """
     timed = with_lateness(envelopes, "timestamp", lateness)
-    fn = ingest_batch_function(schema, sinks, CommittedOffsets(offsets_path), report, deduplicate=deduplicate)
+    offsets = CommittedOffsets(offsets_path) if offsets_path else None
+    fn = ingest_batch_function(schema, sinks, offsets, report, deduplicate=deduplicate)
     return for_each_batch(timed, fn, checkpoint, trigger=trigger, mode="update", name=name)
