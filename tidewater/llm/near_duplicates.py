@@ -24,6 +24,8 @@ Null and empty texts have no shingles and link with nothing. Rows without
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +46,27 @@ BLOCK_SHINGLES = 1 << 20
 #: Inverted lists from this length on may be left to binary search.
 LONG_LIST = 32
 
+#: What tasks send each other, packed: a part's documents with a value each (shingle or count), and totals.
 PARTS = "part int, doc_ids binary, hashes binary, totals binary"
 TOTALS = ["doc_id", "n_shingles", "matched", "shared", "sum_a", "sum_b"]
 
 
+def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                      ["part", "doc_ids", "hashes", "totals"])
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents, values and totals of each part. The rows come sorted by part."""
+    rows = (row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True))
+    for _, own in groupby(rows, key=itemgetter(0)):
+        _, owners, values, totals = zip(*own, strict=True)
+        totals = [np.frombuffer(t, np.int64).reshape(len(TOTALS), -1) for t in totals if t]
+        yield (np.frombuffer(b"".join(owners), np.int64), np.frombuffer(b"".join(values), np.uint64),
+               np.concatenate([np.zeros((len(TOTALS), 0), np.int64), *totals], axis=1))
+
+
 def _parts(n_parts: int):
     """Per block of texts: its shingles by hash part, each with its document,
     or -1 when several documents of the block have it; and what is known of
@@ -81,54 +100,46 @@ def _parts(n_parts: int):
             rows = [(p, owner[order[a:b]].tobytes(), hashes[order[a:b]].tobytes(), b"")
                     for p, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if b > a]
             rows.append((int(ids[0] % n_parts), b"", b"", totals.tobytes()))
-            columns = zip(*rows, strict=True)
-            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "doc_ids", "hashes", "totals"])
+            yield _packed(rows)
 
     return split
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals per document, in parts that add up. The rows come sorted by part."""
-
-    def table(totals: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(row) for row in totals], TOTALS)
-
-    def shared(owners: list[bytes], hashes: list[bytes]) -> pa.RecordBatch:
-        owner, found = np.frombuffer(b"".join(owners), np.int64), np.frombuffer(b"".join(hashes), np.uint64)
-        order = np.argsort(found)
-        owner, found = owner[order], found[order]
-        same = found[1:] == found[:-1]
-        met = np.append(same, False) | np.append(False, same)
-        ids, counts = np.unique(owner[met & (owner >= 0)], return_counts=True)
-        unknown = pa.nulls(len(ids), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(ids), unknown, unknown, pa.array(counts), unknown, unknown], TOTALS)
-
-    current, owners, hashes = None, [], []
-    for batch in batches:
-        for part, owner, found, totals in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
-            if part != current and owners:
-                yield shared(owners, hashes)
-                owners, hashes = [], []
-            current = part
-            if totals:
-                yield table(np.frombuffer(totals, np.int64).reshape(len(TOTALS), -1))
-            else:
-                owners.append(owner)
-                hashes.append(found)
-    if owners:
-        yield shared(owners, hashes)
+def _count_shared(n_parts: int):
+    """Per part of the hash range: how many of its shingles each document
+    shares, sent to the document's own part."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owner, hashes, totals in _by_part(batches):
+            order = np.argsort(hashes)
+            owner, hashes = owner[order], hashes[order]
+            same = hashes[1:] == hashes[:-1]
+            met = (np.append(same, False) | np.append(False, same))[: len(owner)]
+            ids, counts = np.unique(owner[met & (owner >= 0)], return_counts=True)
+            for part in range(n_parts):
+                own, known = ids % n_parts == part, totals[:, totals[0] % n_parts == part]
+                if own.any() or known.size:
+                    yield _packed([(part, ids[own].tobytes(), counts[own].astype(np.uint64).tobytes(), known.tobytes())])
+
+    return count
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of totals per document."""
+    for owner, counts, totals in _by_part(batches):
+        ids, first = np.unique(totals[0], return_index=True)
+        totals = totals[:, first]
+        totals[3] += np.bincount(np.searchsorted(ids, owner), counts, len(ids)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(row) for row in totals], TOTALS)
 
 
 def profiles(docs: DataFrame) -> DataFrame:
     """Per document: set size, two sums that stand for the set, and whether it
     ``may_link``."""
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = docs.mapInArrow(_parts(n_parts), PARTS).repartition(n_parts, "part").sortWithinPartitions("part")
-    counted = parts.mapInArrow(_count_shared, ", ".join(f"{c} long" for c in TOTALS)).groupBy("doc_id").agg(
-        F.sum("shared").alias("shared"),
-        *[F.max(c).alias(c) for c in ("n_shingles", "matched", "sum_a", "sum_b")],
-    )
+    dealt = lambda df: df.repartition(n_parts, "part").sortWithinPartitions("part")
+    shared = dealt(docs.mapInArrow(_parts(n_parts), PARTS)).mapInArrow(_count_shared(n_parts), PARTS)
+    counted = dealt(shared).mapInArrow(_add_up, ", ".join(f"{c} long" for c in TOTALS))
     may_link = (F.col("n_shingles") > 0) & (F.col("matched") - F.col("shared") <= F.floor(F.col("n_shingles") / 5))
     return counted.withColumn("may_link", may_link).drop("matched", "shared")
 
