@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +51,7 @@ class PieceEncoder:
         places = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, places, hashes)
         self.begins, self.lengths = np.insert(self.begins, places, begins), np.insert(self.lengths, places, lengths)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, np.concatenate(found).astype("<u4")])
 
     def of_block(self, column: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end."""

@@ -55,13 +55,35 @@ def from_planes(sizes: list[int], planes: bytes) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+def piece_encoder(file: str, at_once: int = 2000) -> PieceEncoder:
+    """An encoder by the tokenizer of ``file``. Pieces that begin with a space
+    and a letter or digit are encoded ``at_once`` in a row, and the ids
+    dealt back by the bytes that they stand for."""
+    tokenizer = Tokenizer.from_str(file)
+    added = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
+    n_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():  # a character stands for a byte
+        n_bytes[i] = len(added[i].encode() if i in added else token)
+    ids_of = lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def encode(pieces: list[str]) -> list[np.ndarray]:
+        result = [None if piece[0] == " " and piece[1:2].isalnum() else ids_of(piece) for piece in pieces]
+        rest = [i for i, ids in enumerate(result) if ids is None]
+        for k in range(0, len(rest), at_once):
+            some = rest[k : k + at_once]
+            ids = ids_of("".join([pieces[i] for i in some]))
+            ends = np.cumsum([len(pieces[i].encode()) for i in some])
+            for i, own in zip(some, np.split(ids, np.searchsorted(np.cumsum(n_bytes[ids]), ends[:-1]) + 1), strict=True):
+                result[i] = own
+        return result
+
+    return PieceEncoder(encode, [*added.values()])
+
+
 def write_ids(docs: DataFrame, path: str, file: str, end_id: int = END_ID) -> None:
     """Encode the texts of ``docs`` with the tokenizer ``file`` and store their ids at ``path``."""
 
     def pack(batches):
-        tokenizer = Tokenizer.from_str(file)
-        specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        encode = lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         shard, chunk, start, size, held = TaskContext.get().partitionId(), 0, 0, 0, []
 
         def row():
@@ -71,7 +93,7 @@ def write_ids(docs: DataFrame, path: str, file: str, end_id: int = END_ID) -> No
 
         names = ["shard", "chunk", "start", "doc_ids", "lengths", "plane_sizes", "planes"]
         types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        for part, texts in PieceEncoder(encode, specials).of_texts(batches):
+        for part, texts in piece_encoder(file).of_texts(batches):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 held.append((doc_id, np.append(ids, np.uint32(end_id))))
                 size += len(held[-1][1])
