@@ -3,10 +3,12 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from decoding import decode
 from tidewater.functions.messages import message_records
-from tidewater.functions.records import decode_json, encode_json, nest, unnest
+from tidewater.functions.records import decode_json, decode_json_column, encode_json, nest, unnest
+from tidewater.functions.timefmt import utc_text_trimmed_millis
 from tidewater.plans import people
 from tidewater.schemas import PERSON, PERSON_FIELDS
 
@@ -95,3 +97,21 @@ def test_unnest_positions_and_nest_round_trip(spark):
         [("d1", "x", 2), ("d1", "x", 1), ("d1", "x", 1), ("d2", "y", None)], key=str)
     d1 = [r for r in nested.collect() if r.department.id == "d1"][0]
     assert [e.v for e in d1.employees] == [1, 1, 2]
+
+
+def test_payloads_are_decoded_strictly(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+    texts = ['{"id":1,"name":123}', '{"id":2,"name":true}', "{'id':3}", '{"id":NaN}', '{"id":4,"name":"n"}', '[{"id":5,"name":null},null]']
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select(decode_json_column("value", schema).alias("r")).collect()
+    plain = [r.r and [x and tuple(x) for x in r.r] for r in rows]
+    assert plain == [[(1, None)], [(2, None)], None, None, [(4, "n")], [(5, None), None]]
+
+
+def test_utc_text_in_an_hour_that_the_session_zone_skips(spark):
+    ts = spark.sql("SELECT timestamp_millis(1772937000120) AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert ts.select(utc_text_trimmed_millis(F.col("t"))).first()[0] == "2026-03-08 02:30:00.12"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

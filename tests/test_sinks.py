@@ -77,3 +77,11 @@ def test_export_refuses_an_existing_folder_and_writes_one_file(spark, scratch):
     assert [f for f in os.listdir(local_path(target)) if f.startswith("part-")] == files
     back = read_csv(spark, target, schema=SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(TRICKY)
+
+
+@pytest.mark.parametrize("first", ["a\rb", "a\r\nb", "a\nb"])
+def test_csv_keeps_rows_whatever_line_break_comes_first(spark, scratch, first):
+    rows = [(1, first, "x"), (2, "plain", None), (3, "", "y")]
+    sinks.append_csv(spark.createDataFrame(rows, "id int, name string, note string").coalesce(1), f"{scratch}/csv", batch_id=0)
+    back = sinks.read_folder(spark, "csv", f"{scratch}/csv", spark.createDataFrame(rows, "id int, name string, note string").schema)
+    assert sorted(tuple(r)[:3] for r in back.collect()) == rows

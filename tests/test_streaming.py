@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 
@@ -10,6 +11,7 @@ from tidewater.plans.tables import load
 from tidewater.plans.text import stream_word_count
 from tidewater.schemas import ENVELOPE, PERSON, PERSON_FIELDS
 from tidewater.sinks.fanout import Sink, standard_sinks
+from tidewater.sources.streams import stream_text
 from tidewater.sources.topics import TopicFolder, read_topic
 from tidewater.storage import local_path
 from tidewater.streaming.ingest import folder_report, ingest
@@ -250,4 +252,26 @@ def test_unordered_topic_folder_loses_no_message_across_batches(spark, scratch,
     load(spark, small, "person_topic").repartition(3).write.parquet(topic)
     sinks = people_streams.run_ingest(spark, TopicFolder(topic, max_files_per_trigger=1), f"{scratch}/run", "parquet")
     stored = people_streams.stored_rows(spark, sinks[0]).count()
-    assert stored >= person_records(spark, small).count() > 0
+    assert stored == person_records(spark, small).count() > 0
+
+
+def test_files_much_older_than_the_newest_are_read_after_a_restart(spark, scratch):
+    folder = f"{scratch.removeprefix('file:')}/landing"
+    os.makedirs(folder)
+
+    def land(name, days):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(name)
+        os.utime(f"{folder}/{name}", (time.time() - days * 86400,) * 2)
+
+    def run():
+        query = (stream_text(spark, folder).writeStream.format("parquet").option("path", f"{scratch}/out")
+                 .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start())
+        query.awaitTermination()
+        return sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    land("first", 0)
+    assert run() == ["first"]
+    land("old", 8)
+    land("recent", 1)
+    assert run() == ["first", "old", "recent"]

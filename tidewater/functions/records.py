@@ -50,10 +50,19 @@ def decode_json_column(col: Column | str, schema: T.StructType) -> Column:
     elements (a null element stays null). Malformed, truncated, scalar, null or
     blank payloads give null; ``[]`` gives an empty array. Missing, mistyped or
     out-of-range fields are null and unknown fields are ignored; text after a
-    complete JSON value is ignored.
+    complete JSON value is ignored. Single quotes and ``NaN`` are malformed.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(as_text(c), T.ArrayType(schema))
+    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in schema.fields}
+    # The reader turns any value into text, so text fields are read as variants first.
+    read_as = T.StructType([T.StructField(f.name, T.VariantType() if is_text[f.name] else f.dataType) for f in schema.fields])
+    records = F.from_json(as_text(c), T.ArrayType(read_as), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def typed(r: Column) -> Column:
+        text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+        return F.when(r.isNotNull(), F.struct(*[(text(r[n]) if is_text[n] else r[n]).alias(n) for n in schema.names]))
+
+    return F.transform(records, typed)
 
 
 def decode_json(df: DataFrame, schema: T.StructType, col: str = "value",

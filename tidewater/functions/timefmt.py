@@ -9,22 +9,11 @@ from pyspark.sql import functions as F
 ISO_MICROS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
-def as_utc_wall_clock(ts: Column) -> Column:
-    """Shift an instant so that formatting it in the session zone shows UTC time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
-def utc_text(ts: Column, pattern: str = ISO_MICROS_UTC) -> Column:
-    """Format an instant as text in UTC with a datetime pattern."""
-    return F.date_format(as_utc_wall_clock(ts), pattern)
-
-
 def utc_text_trimmed_millis(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, then ``.`` and the milliseconds without
-    trailing zeros; nothing after the seconds when the milliseconds are zero."""
-    millis = F.lpad((F.unix_millis(ts) % 1000).cast("string"), 3, "0")
-    frac = F.regexp_replace(millis, "0+$", "")
-    seconds = utc_text(ts, "yyyy-MM-dd HH:mm:ss")
-    return F.when(ts.isNull(), F.lit(None)).otherwise(
-        F.when(frac == "", seconds).otherwise(F.concat(seconds, F.lit("."), frac))
-    )
+    trailing zeros; nothing after the seconds when the milliseconds are zero.
+
+    The milliseconds since 1970 are added to a time without zone, so clock
+    changes of the session's zone play no part."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", F.unix_millis(ts), epoch).cast("string")

@@ -12,8 +12,8 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows. Each task counts its own."""
+    return df.count() <= max_rows
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],

@@ -23,7 +23,8 @@ def max_before(df: DataFrame, group: Sequence[str], order: str, value: str,
     is therefore spread over many tasks instead of one.
     """
     group = list(group)
-    blocked = df.withColumn("_blk", F.expr(f"`{order}` div {int(block_size)}"))
+    # A block number that is never null lets both uses of ``df`` share one scan.
+    blocked = df.withColumn("_blk", F.expr(f"coalesce(`{order}` div {int(block_size)}, 0)"))
     per_block = blocked.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*group, "_blk", F.max("_bmax").over(earlier).alias("_carry"))

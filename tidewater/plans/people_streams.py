@@ -9,6 +9,8 @@ resumes from that checkpoint.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,7 @@ from tidewater.sources.streams import stream_json_lines
 from tidewater.sources.topics import KafkaTransport, TopicFolder, read_topic
 from tidewater.storage import new_run_dir
 from tidewater.streaming.changelog import changelog_writer, current_values
-from tidewater.streaming.ingest import (CommittedOffsets, fresh_messages, folder_report, ingest,
-                                        print_report)
+from tidewater.streaming.ingest import (CommittedOffsets, fresh_messages, folder_report, ingest)
 from tidewater.streaming.publish import publish
 from tidewater.streaming.runner import for_each_batch, run_to_end, start
 from tidewater.streaming.time import sliding_count, with_lateness
@@ -61,9 +62,13 @@ def run_ingest(spark: SparkSession, transport, run_dir: str, lake_fmt: str | Non
     returns its sinks (lake, JSON, CSV, Parquet)."""
     sinks = standard_sinks(f"{run_dir}/sinks", lake_format(spark, lake_fmt))
     envelopes = read_topic(spark, TOPIC, transport)
+    unordered = delivers_copies(transport) and not guards_offsets(transport)
+    if unordered:
+        # A copy may come any number of batches later, so every position is remembered.
+        envelopes = envelopes.dropDuplicates(["partition", "offset"])
     offsets = f"{run_dir}/state/offsets" if guards_offsets(transport) else None
     query = ingest(envelopes, PERSON, sinks, f"{run_dir}/checkpoints/ingest", offsets,
-                   report=report, trigger=trigger, deduplicate=delivers_copies(transport))
+                   report=report, trigger=trigger, deduplicate=guards_offsets(transport))
     run_to_end(query)
     return sinks
 
@@ -91,16 +96,20 @@ def sink_totals(spark: SparkSession, sinks: list[Sink]) -> DataFrame:
 
 
 def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | None = None,
-                        trigger: dict | None = None, run_dir: str | None = None) -> DataFrame:
-    """Consume the person topic into the four sinks, printing the first record
-    per publish time of each batch; returns the lake table's rows. By default
+                        trigger: dict | None = None, run_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the person topic into the four sinks, storing the first record
+    per publish time of each batch under ``report`` in the run folder; returns the lake table's rows. By default
     the query drains what is available and stops; with a processing-time
     ``trigger`` (for example ``{"processingTime": "1 second"}``) it keeps
-    consuming until stopped. Passing the ``run_dir`` of an earlier run resumes
+    consuming until stopped. ``max_files_per_trigger`` bounds a micro-batch of a
+    topic stored as several files. Passing the ``run_dir`` of an earlier run resumes
     it from its checkpoint."""
     run = run_dir or new_run_dir(spark, "ingest")
-    sinks = run_ingest(spark, topic_transport(spark, tables_dir), run, lake_fmt,
-                       report=print_report(PERSON_FIELDS), trigger=trigger)
+    transport = topic_transport(spark, tables_dir)
+    if max_files_per_trigger:
+        transport = replace(transport, max_files_per_trigger=max_files_per_trigger)
+    sinks = run_ingest(spark, transport, run, lake_fmt, report=folder_report(f"{run}/report", PERSON_FIELDS), trigger=trigger)
     return stored_rows(spark, sinks[0])
 
 

@@ -22,6 +22,8 @@ LOSSLESS_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
     "multiLine": "true",
+    # Else the reader takes the first line break, which may lie in a value, for the separator.
+    "lineSep": "\n",
 }
 
 # JSON options that keep timestamps to the microsecond with their zone.

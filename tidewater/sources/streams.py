@@ -10,8 +10,13 @@ from tidewater.functions.records import decode_json_column
 from tidewater.sources.files import LOSSLESS_CSV
 
 
+# Spark skips files this much older than the newest one it has seen, so the bound
+# lies beyond any file's age.
+MAX_FILE_AGE = "36500d"
+
+
 def _file_stream(spark: SparkSession, max_files_per_trigger: int | None, glob: str | None):
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if glob:

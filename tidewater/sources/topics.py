@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import as_text
 from tidewater.functions.timefmt import utc_text_trimmed_millis
+from tidewater.sources.streams import MAX_FILE_AGE
 from tidewater.schemas import ENVELOPE
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
@@ -59,7 +60,7 @@ def read_topic(spark: SparkSession, topic: str, transport, starting_offsets: str
         return reader.load().select(*ENVELOPE_COLUMNS)
     if isinstance(transport, TopicFolder):
         if stream:
-            reader = spark.readStream.schema(ENVELOPE)
+            reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", MAX_FILE_AGE)
             if transport.max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", transport.max_files_per_trigger)
         else:
