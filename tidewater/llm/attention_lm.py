@@ -37,7 +37,7 @@ WINDOW = SCORED + CONTEXT
 #: One window of this many is learned from, in batches; and how often tasks start from common weights.
 SHARE, BATCH, ROUNDS = 40, 64, 3
 #: Windows scored at once.
-AT_ONCE = 2048
+AT_ONCE = 512
 
 SHAPES = {"embed": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _HIDDEN = np.arange(WINDOW)[None, :] > np.arange(CONTEXT, WINDOW)[:, None]
@@ -103,8 +103,8 @@ def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 def _few(batches):
     for batch in batches:
-        for k in range(0, len(batch), 500):
-            yield batch.slice(k, 500)
+        for k in range(0, len(batch), 100):
+            yield batch.slice(k, 100)
 
 
 class Vocabulary:

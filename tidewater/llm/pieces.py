@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tidewater.llm.words import ALL_BYTES, Texts, blocks
 
 #: Pieces that a task remembers at once; beyond it starts afresh.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 #: Bytes that surely begin a visible character: some of those after E1, E2 and E3 are spaces.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])

@@ -18,7 +18,7 @@ from tidewater.llm.words import blocks
 #: Words whose counts every task gets.
 COMMON = 200_000
 #: Distinct words that a task adds up before it passes their counts on.
-GATHERED = 1_000_000
+GATHERED = 200_000
 
 
 def _count(batches):
