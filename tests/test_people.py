@@ -5,6 +5,7 @@ import json
 from collections import Counter, defaultdict
 
 from decoding import decode
+from tidewater.schemas import PERSON_FIELDS
 from tidewater.plans import people
 
 
@@ -105,3 +106,9 @@ def test_late_share_per_partition_hour_matches_plain_python(spark, odd):
         got[(r.partition, hour)] = [r.messages, r.late, r.max_lag_ms]
         assert r.late_share == r.late / r.messages
     assert got == {k: v for k, v in stats.items()}
+
+
+def test_distinct_records_ignore_time_and_position(spark, small):
+    records = [tuple(r[f] for f in PERSON_FIELDS) for r in people.person_records(spark, small).collect()]
+    got = [tuple(r) for r in people.distinct_person_records(spark, small).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(records)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.messages import is_all_null, message_records
 from tidewater.functions.records import as_text, decode_json_column
 from tidewater.operators.ranking import first_per_group, number_rows, with_group_extremes
-from tidewater.operators.relational import conform, count_by, mean_by
+from tidewater.operators.relational import conform, count_by, distinct_rows, mean_by
 from tidewater.operators.sequences import max_before
 from tidewater.plans.tables import load, table_path
 from tidewater.schemas import PERSON, PERSON_FIELDS, STORED_PERSON, STORED_PERSON_FIELDS
@@ -106,6 +106,12 @@ def salary_extremes_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_group_extremes(records, ["timestamp"], "salary", "max_salary", "min_salary")
 
 
+def distinct_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct person record once, so that retries and repeated records
+    do not count twice downstream. Null equals null; text compares exactly."""
+    return distinct_rows(person_records(spark, tables_dir), *PERSON_FIELDS)
+
+
 def people_by_birth_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per birth year and month; null is a value of its own."""
     return count_by(person_records(spark, tables_dir), "dob_year", "dob_month", name="records")
