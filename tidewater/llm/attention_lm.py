@@ -1,10 +1,12 @@
 """Score texts with a causal self-attention model over subword ids.
 
 A text is the ids of a byte-level BPE tokenizer, closed by an end id. The model
-predicts the class of each next id from the ids before it, by one attention
-layer; classes are runs of the alphabetical vocabulary with equal shares of the
-corpus. Within a class, ids have their add-one frequencies over all training texts. Together
-these give a probability to every text.
+predicts the class of each next id from the ids before it. It starts from how often
+each class followed the previous id in all training texts; one attention layer learns what the
+wider context adds. Classes are runs of the alphabetical vocabulary with equal shares of the
+corpus. Within a class, an id is as likely as it followed the previous id, too. Counts are
+smoothed by plain frequencies, the more the more different ids followed (Witten-Bell).
+Together these give a probability to every text.
 
 Texts are cut into overlapping windows, so that each id is scored once and sees
 at least ``CONTEXT`` ids before it where the text has them. Windows of many
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.frames import documents, stored
 from tidewater.llm.pieces import tokenizer_file
 from tidewater.llm.token_planes import piece_encoder
-from tidewater.llm.word_base import word_scores
+from tidewater.llm.word_base import tallied, word_scores
 
 WIDTH, CLASSES, SLOTS = 16, 64, 1024
 #: Ids that a window scores, and ids before them that it sees.
@@ -38,6 +40,8 @@ WINDOW = SCORED + CONTEXT
 SHARE, BATCH, ROUNDS = 40, 64, 3
 #: Windows scored at once.
 AT_ONCE = 512
+#: Pairs of neighbouring ids whose counts every task gets, the commonest first; others count as unseen.
+PAIRS = 1_000_000
 
 SHAPES = {"embed": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _HIDDEN = np.arange(WINDOW)[None, :] > np.arange(CONTEXT, WINDOW)[:, None]
@@ -45,7 +49,7 @@ _HIDDEN = np.arange(WINDOW)[None, :] > np.arange(CONTEXT, WINDOW)[:, None]
 
 def start_weights(seed: int = 11) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
-    return {name: rng.normal(0, 0 if name == "bias" else 0.2, shape).astype(np.float32) for name, shape in SHAPES.items()}
+    return {name: rng.normal(0, 0 if name in ("bias", "out") else 0.2, shape).astype(np.float32) for name, shape in SHAPES.items()}
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -53,20 +57,23 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(-1, keepdims=True)
 
 
-def forward(w: dict[str, np.ndarray], slots: np.ndarray, absent: np.ndarray) -> tuple:
-    """Class probabilities of the ids after the last ``SCORED`` places of each window, and what training needs."""
-    x = w["embed"][slots] + w["place"]
+def forward(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, absent: np.ndarray) -> tuple:
+    """Class probabilities of the ids after the last ``SCORED`` places of each window of ``known`` ids,
+    and what training needs. ``follows`` has the log chance of each class after each id."""
+    x = w["embed"][known % SLOTS] + w["place"]
     recent = x[:, CONTEXT:]
-    query, key, value = recent @ w["query"], x @ w["key"], x @ w["value"]
+    project = lambda a, name: (a.reshape(-1, WIDTH) @ w[name]).reshape(a.shape)
+    query, key, value = project(recent, "query"), project(x, "key"), project(x, "value")
     weight = query @ key.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
     weight = _softmax(np.where(_HIDDEN | absent[:, None, :], np.float32(-1e9), weight))
     state = recent + weight @ value
-    return _softmax(state.reshape(-1, WIDTH) @ w["out"] + w["bias"]).reshape(len(slots), SCORED, CLASSES), (x, query, key, value, weight, state)
+    logits = state.reshape(-1, WIDTH) @ w["out"] + w["bias"] + follows[known[:, CONTEXT:].ravel()]
+    return _softmax(logits).reshape(len(known), SCORED, CLASSES), (x, query, key, value, weight, state)
 
 
-def slopes(w: dict[str, np.ndarray], slots: np.ndarray, absent: np.ndarray, target: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def slopes(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, absent: np.ndarray, target: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean loss over the places where ``counts`` is true."""
-    p, (x, query, key, value, weight, state) = forward(w, slots, absent)
+    p, (x, query, key, value, weight, state) = forward(w, follows, known, absent)
     d = p.copy()
     np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], -1) - 1, -1)
     d *= (counts / max(counts.sum(), 1))[..., None].astype(np.float32)
@@ -78,20 +85,26 @@ def slopes(w: dict[str, np.ndarray], slots: np.ndarray, absent: np.ndarray, targ
     d_x = d_key @ w["key"].T + d_value @ w["value"].T
     d_x[:, CONTEXT:] += d_state + d_query @ w["query"].T
     embed = np.zeros(SHAPES["embed"], np.float32)
-    np.add.at(embed, slots, d_x)
+    np.add.at(embed, known % SLOTS, d_x)
     return {"embed": embed, "place": d_x.sum(0), "query": flat(x[:, CONTEXT:]).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
             "value": flat(x).T @ flat(d_value), "out": flat(state).T @ flat(d), "bias": flat(d).sum(0)}
 
 
-def windows(texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, ...]:
-    """The windows of texts: ids, whether a place is before the text, the ids to
+def closed(texts: list[np.ndarray], end_id: int) -> np.ndarray:
+    """The ids of texts in a row, with an end id before, between and after them."""
+    return np.concatenate([np.append(end_id, ids) for ids in texts] + [[end_id]]).astype(np.int64)
+
+
+def windows(texts: list[np.ndarray], end_id: int, step: int = 1) -> tuple[np.ndarray, ...]:
+    """Every ``step``-th window of texts: ids, whether a place is before the text, the ids to
     predict, whether there is one, and the text of each window. Texts follow an end id and close with one."""
-    sequence = np.concatenate([np.append(end_id, ids) for ids in texts] + [[end_id]]).astype(np.int64)
+    sequence = closed(texts, end_id)
     sizes = np.array([len(ids) + 1 for ids in texts])
     n = -(-sizes // SCORED)
     text = np.repeat(np.arange(len(texts)), n)
     begin = (np.cumsum(sizes) - sizes)[text]
     first = SCORED * (np.arange(len(text)) - (np.cumsum(n) - n)[text])
+    text, begin, first = text[::step], begin[::step], first[::step]
     place = first[:, None] + np.arange(-CONTEXT, SCORED)
     at = np.clip(place, 0, sizes[text][:, None] - 1) + begin[:, None]
     return sequence[at], place < 0, sequence[at[:, CONTEXT:] + 1], place[:, CONTEXT:] < sizes[text][:, None], text
@@ -108,15 +121,49 @@ def _few(batches):
 
 
 class Vocabulary:
-    """Classes of ids, and log10 frequencies of ids within them."""
+    """Classes of ids and what the counts of neighbours say. ``counts`` has one
+    number an id; ``pairs`` are ``previous * len(names) + id``, seen ``n`` times."""
 
-    def __init__(self, names: list[str], counts: np.ndarray):
+    def __init__(self, names: list[str], counts: np.ndarray, pairs: np.ndarray, n: np.ndarray):
         counts = counts + 1.0
         order = np.array(sorted(range(len(names)), key=names.__getitem__))
         before = np.cumsum(counts[order]) - counts[order]
         self.of = np.empty(len(names), np.int64)
         self.of[order] = np.minimum(before * CLASSES / counts.sum(), CLASSES - 1).astype(np.int64)
-        self.within = np.log10(counts / np.bincount(self.of, counts, CLASSES)[self.of])
+        of_class = np.bincount(self.of, counts, CLASSES)
+        share = counts / of_class[self.of]
+
+        order = np.argsort(pairs)
+        self.pairs, n = pairs[order], n[order]
+        previous, ids = np.divmod(self.pairs, len(names))
+        self.groups, group, kinds = np.unique(previous * CLASSES + self.of[ids], return_inverse=True, return_counts=True)
+        times = np.bincount(group, n, len(self.groups))
+        self.plain = np.log10(share)
+        self.seen = np.log10((n + kinds[group] * share[ids]) / (times + kinds)[group])
+        #: What is left for the ids that never followed.
+        self.left = np.log10(kinds / (times + kinds))
+
+        previous, classes = np.divmod(self.groups, CLASSES)
+        kinds = np.maximum(np.bincount(previous, minlength=len(names)), 1)[:, None]
+        follows = (kinds * of_class / of_class.sum()).astype(np.float32)
+        follows[previous, classes] += times
+        self.follows = np.log(np.maximum(follows / follows.sum(1, keepdims=True), 1e-30))
+
+    def within(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The log10 probability of each id among its class, after the previous id."""
+        place, seen = _find(self.pairs, previous * len(self.of) + ids)
+        result = self.plain[ids]
+        result[seen] = self.seen[place[seen]]
+        group, met = _find(self.groups, previous * CLASSES + self.of[ids])
+        rest = met & ~seen
+        result[rest] += self.left[group[rest]]
+        return result
+
+
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in a sorted table, and whether it is there."""
+    place = np.minimum(np.searchsorted(table, values), max(len(table) - 1, 0))
+    return place, table[place] == values if len(table) else np.zeros(len(values), bool)
 
 
 def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.ndarray]:
@@ -129,11 +176,10 @@ def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.n
             moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in w.items()}
             taken = 0
             for batch in _few(batches):
-                known, absent, target, counts, _ = windows(_texts(batch), end_id)
-                chosen = np.arange(0, len(known), SHARE)
-                for k in range(0, len(chosen), BATCH):
-                    some, taken = chosen[k : k + BATCH], taken + 1
-                    slope = slopes(w, known[some] % SLOTS, absent[some], vocabulary.of[target[some]], counts[some])
+                known, absent, target, counts, _ = windows(_texts(batch), end_id, SHARE)
+                for k in range(0, len(known), BATCH):
+                    some, taken = slice(k, k + BATCH), taken + 1
+                    slope = slopes(w, vocabulary.follows, known[some], absent[some], vocabulary.of[target[some]], counts[some])
                     for name, (first, second) in moments.items():
                         first += 0.1 * (slope[name] - first)
                         second += 0.01 * (slope[name] ** 2 - second)
@@ -157,9 +203,10 @@ def text_scores(weights: dict[str, np.ndarray], vocabulary: Vocabulary, texts: l
     total = np.zeros(len(texts))
     for k in range(0, len(known), AT_ONCE):
         some = slice(k, k + AT_ONCE)
-        p, _ = forward(weights, known[some] % SLOTS, absent[some])
+        p, _ = forward(weights, vocabulary.follows, known[some], absent[some])
         chance = np.take_along_axis(p, vocabulary.of[target[some]][..., None], -1)[..., 0]
-        logs = np.where(counts[some], np.log10(np.maximum(chance, 1e-30)) + vocabulary.within[target[some]], 0).sum(1)
+        within = vocabulary.within(known[some, CONTEXT:].ravel(), target[some].ravel()).reshape(chance.shape)
+        logs = np.where(counts[some], np.log10(np.maximum(chance, 1e-30)) + within, 0).sum(1)
         total += np.bincount(text[some], logs, len(texts))
     return total
 
@@ -177,18 +224,17 @@ def scored(docs: DataFrame, file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array([t.astype("<u4").tobytes() for t in texts], pa.binary())], ["doc_id", "held_out", "ids"])
 
     def count(batches):
-        total = np.zeros(len(names), np.int64)
-        for batch in _few(batches):
-            total += np.bincount(np.concatenate(_texts(batch)), minlength=len(names))
-            total[end_id] += len(batch)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": used.astype(np.int32), "n": total[used]})
+        for sequence in (closed(_texts(batch), end_id) for batch in _few(batches)):
+            yield sequence[:-1] * len(names) + sequence[1:]
 
     ids = stored(docs.select("doc_id", "held_out", "text").mapInArrow(encode, "doc_id long, held_out boolean, ids binary"), "subword-ids")
+    pairs = ids.where("not held_out").select("ids").mapInArrow(lambda batches: tallied(count(batches)), "value long, n long")
+    pairs = stored(pairs.groupBy("value").agg(F.sum("n").alias("n")), "id-pairs")
     counts = np.zeros(len(names))
-    for i, n in ids.where("not held_out").select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n")).collect():  # one row an id
+    for i, n in pairs.groupBy(F.col("value") % len(names)).agg(F.sum("n")).collect():  # one row an id
         counts[i] = n
-    vocabulary = Vocabulary(names, counts)
+    common = pairs.orderBy(F.desc("n"), "value").limit(PAIRS).toArrow()
+    vocabulary = Vocabulary(names, counts, common["value"].to_numpy(), common["n"].to_numpy())
     weights = train(ids, vocabulary, end_id)
 
     def score(batches):

@@ -7,6 +7,8 @@ joined with the full count table, so no word gathers more rows than a rare one h
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,36 +19,41 @@ from tidewater.llm.words import blocks
 
 #: Words whose counts every task gets.
 COMMON = 200_000
-#: Distinct words that a task adds up before it passes their counts on.
+#: Distinct values that a task adds up before it passes their counts on.
 GATHERED = 200_000
 
 
-def _count(batches):
-    words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def tallied(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each ``value`` of integer arrays and ``n``, how often it came; a value may have several rows."""
+    values, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
     def summed():
-        found, which = np.unique(np.concatenate(words), return_inverse=True)
+        found, which = np.unique(np.concatenate(values), return_inverse=True)
         return found, np.bincount(which, np.concatenate(counts), len(found)).astype(np.int64)
 
-    for _, texts in blocks(batches, fold=True):
-        found, n = np.unique(texts.word_hashes(), return_counts=True)
-        words.append(found)
+    for array in arrays:
+        found, n = np.unique(array, return_counts=True)
+        values.append(found)
         counts.append(n)
-        if sum(map(len, words)) > 2 * GATHERED:
+        if sum(map(len, values)) > 2 * GATHERED:
             found, n = summed()
-            words, counts = [found], [n]
+            values, counts = [found], [n]
             if len(found) > GATHERED:
-                yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": n})
-                words, counts = [found[:0]], [n[:0]]
+                yield pa.RecordBatch.from_pydict({"value": found, "n": n})
+                values, counts = [found[:0]], [n[:0]]
     found, n = summed()
-    yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": n})
+    yield pa.RecordBatch.from_pydict({"value": found, "n": n})
+
+
+def _count(batches):
+    return tallied(texts.word_hashes().view(np.int64) for _, texts in blocks(batches, fold=True))
 
 
 def word_scores(docs: DataFrame, training: Column) -> DataFrame:
     """Per document of ``docs``: ``n_tokens`` (words and one end), ``n_known``,
     ``train_tokens`` and ``base_score``, the sum of log10((c+1) / (N+V+1)) over its tokens."""
     chosen = docs.where(training)
-    counts = stored(chosen.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = stored(chosen.select("text").mapInArrow(_count, "value long, n long").groupBy(F.col("value").alias("word")).agg(F.sum("n").alias("n")), "word-counts")
     ends = chosen.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
