@@ -44,7 +44,7 @@ AT_ONCE = 512
 PAIRS = 1_000_000
 
 SHAPES = {"embed": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-_HIDDEN = np.arange(WINDOW)[None, :] > np.arange(CONTEXT, WINDOW)[:, None]
+_EARLIER = np.arange(WINDOW)[None, :] <= np.arange(CONTEXT, WINDOW)[:, None]
 
 
 def start_weights(seed: int = 11) -> dict[str, np.ndarray]:
@@ -52,9 +52,14 @@ def start_weights(seed: int = 11) -> dict[str, np.ndarray]:
     return {name: rng.normal(0, 0 if name in ("bias", "out") else 0.2, shape).astype(np.float32) for name, shape in SHAPES.items()}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+def _softmax(x: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
+    """Softmax of ``x``, in its own memory, over the places that are visible.
+    Values beyond 60 either way count as 60, so none overflows."""
+    np.exp(np.clip(x, -60, 60, out=x), out=x)
+    if visible is not None:
+        x *= visible
+    x /= np.einsum("...i->...", x)[..., None]
+    return x
 
 
 def forward(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, absent: np.ndarray) -> tuple:
@@ -64,10 +69,11 @@ def forward(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, ab
     recent = x[:, CONTEXT:]
     project = lambda a, name: (a.reshape(-1, WIDTH) @ w[name]).reshape(a.shape)
     query, key, value = project(recent, "query"), project(x, "key"), project(x, "value")
-    weight = query @ key.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-    weight = _softmax(np.where(_HIDDEN | absent[:, None, :], np.float32(-1e9), weight))
+    weight = _softmax((query * np.float32(WIDTH**-0.5)) @ key.transpose(0, 2, 1), _EARLIER & ~absent[:, None, :])
     state = recent + weight @ value
-    logits = state.reshape(-1, WIDTH) @ w["out"] + w["bias"] + follows[known[:, CONTEXT:].ravel()]
+    logits = follows[known[:, CONTEXT:].ravel()]
+    logits += state.reshape(-1, WIDTH) @ w["out"]
+    logits += w["bias"]
     return _softmax(logits).reshape(len(known), SCORED, CLASSES), (x, query, key, value, weight, state)
 
 
