@@ -112,3 +112,19 @@ def test_distinct_records_ignore_time_and_position(spark, small):
     records = [tuple(r[f] for f in PERSON_FIELDS) for r in people.person_records(spark, small).collect()]
     got = [tuple(r) for r in people.distinct_person_records(spark, small).collect()]
     assert len(got) == len(set(got)) and set(got) == set(records)
+
+
+def test_person_changes_equal_a_pass_over_each_sorted_history(spark, small, odd):
+    for folder in (small, odd):
+        histories = defaultdict(list)
+        for r in people.person_records(spark, folder).collect():
+            if r.id is not None:
+                histories[r.id].append((r.timestamp, r.partition, r.offset, r.element, tuple(r[f] for f in PERSON_FIELDS)))
+        expected = []
+        for history in histories.values():
+            history.sort(key=lambda h: h[:4])
+            for before, now in zip([None, *history], history):
+                if before is None or before[4] != now[4]:
+                    expected.append((*now[4], *now[:4], "update" if before else "insert"))
+        got = [tuple(r) for r in people.person_changes_per_id(spark, folder).collect()]
+        assert Counter(got) == Counter(expected) and any(r[-1] == "update" for r in got)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.messages import is_all_null, message_records
@@ -112,6 +112,29 @@ def distinct_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_rows(person_records(spark, tables_dir), *PERSON_FIELDS)
 
 
+def person_changes_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A change feed of each person: the first record of an id (``change`` is
+    ``insert``) and every record that differs from the one before it
+    (``update``), by publish time, then position. Null equals null; text compares exactly.
+
+    Records are compared within an hour of their id; the first of an hour is compared
+    with the last of the id's hour before, so an id with a large share of
+    all records is spread over many tasks."""
+    position = ["timestamp", "partition", "offset", "element"]
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    records = person_records(spark, tables_dir).where(F.col("id").isNotNull()).withColumn("_hour", hour)
+    records = records.withColumn("_now", F.struct(*[c for c in PERSON_FIELDS if c != "id"]))
+    lasts = records.groupBy("id", "_hour").agg(F.max_by("_now", F.struct(*position)).alias("_last"))
+    carried = F.lag("_last").over(Window.partitionBy("id").orderBy("_hour"))
+    lasts = lasts.select("id", "_hour", carried.alias("_carried"))
+    directly_before = F.lag("_now").over(Window.partitionBy("id", "_hour").orderBy(*position))
+    before = records.withColumn("_before", directly_before).join(lasts, ["id", "_hour"])
+    before = before.withColumn("_before", F.coalesce("_before", "_carried"))
+    changed = before.where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_now")))
+    change = F.when(F.col("_before").isNull(), "insert").otherwise("update").alias("change")
+    return changed.select(*PERSON_FIELDS, *position, change)
+
+
 def people_by_birth_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per birth year and month; null is a value of its own."""
     return count_by(person_records(spark, tables_dir), "dob_year", "dob_month", name="records")
