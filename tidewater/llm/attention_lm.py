@@ -157,13 +157,15 @@ class Vocabulary:
 
     def within(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The log10 probability of each id among its class, after the previous id."""
-        place, seen = _find(self.pairs, previous * len(self.of) + ids)
+        pairs, back = np.unique(previous * len(self.of) + ids, return_inverse=True)
+        previous, ids = np.divmod(pairs, len(self.of))
+        place, seen = _find(self.pairs, pairs)
         result = self.plain[ids]
         result[seen] = self.seen[place[seen]]
         group, met = _find(self.groups, previous * CLASSES + self.of[ids])
         rest = met & ~seen
         result[rest] += self.left[group[rest]]
-        return result
+        return result[back]
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
