@@ -93,6 +93,15 @@ def test_language_model_scores_every_text(spark):
     assert [r.n_tokens for r in rows[:4]] == [31, 1, 1, 3]
 
 
+def test_scores_do_not_depend_on_how_many_pair_counts_tasks_get(spark, monkeypatch):
+    docs = frame(spark, texts(60, 60, seed=4))
+    scores = []
+    for pairs in (1_000_000, 20):
+        monkeypatch.setattr(attention_lm, "PAIRS", pairs)
+        scores.append([r.score for r in attention_lm.scored(docs, tokenizer_file()).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
+
+
 def test_empty_tables_give_no_rows(spark):
     none = frame(spark, ["a"]).limit(0)
     for result in (quality_rules.judged(none), quality_rules.good_documents(none), bpe_automaton.round_trip(none, tokenizer_file()), attention_lm.scored(none, tokenizer_file())):

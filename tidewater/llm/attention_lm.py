@@ -31,6 +31,7 @@ from tidewater.llm.frames import documents, stored
 from tidewater.llm.pieces import tokenizer_file
 from tidewater.llm.token_planes import piece_encoder
 from tidewater.llm.word_base import tallied, word_scores
+from tidewater.llm.words import mix
 
 WIDTH, CLASSES, SLOTS = 16, 64, 1024
 #: Ids that a window scores, and ids before them that it sees.
@@ -40,7 +41,7 @@ WINDOW = SCORED + CONTEXT
 SHARE, BATCH, ROUNDS = 40, 64, 3
 #: Windows scored at once.
 AT_ONCE = 512
-#: Pairs of neighbouring ids whose counts every task gets, the commonest first; others count as unseen.
+#: Pairs of neighbouring ids whose counts every task gets, the commonest first; texts are joined with the counts of the others.
 PAIRS = 1_000_000
 
 SHAPES = {"embed": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
@@ -127,45 +128,54 @@ def _few(batches):
 
 
 class Vocabulary:
-    """Classes of ids and what the counts of neighbours say. ``counts`` has one
-    number an id; ``pairs`` are ``previous * len(names) + id``, seen ``n`` times."""
+    """Classes of ids, by one of ``counts`` an id, and what the counts of neighbours say.
+    A pair is ``previous * len(names) + id``, a group ``previous * CLASSES + class``."""
 
-    def __init__(self, names: list[str], counts: np.ndarray, pairs: np.ndarray, n: np.ndarray):
+    def __init__(self, names: list[str], counts: np.ndarray):
         counts = counts + 1.0
         order = np.array(sorted(range(len(names)), key=names.__getitem__))
         before = np.cumsum(counts[order]) - counts[order]
         self.of = np.empty(len(names), np.int64)
         self.of[order] = np.minimum(before * CLASSES / counts.sum(), CLASSES - 1).astype(np.int64)
-        of_class = np.bincount(self.of, counts, CLASSES)
-        share = counts / of_class[self.of]
+        self.of_class = np.bincount(self.of, counts, CLASSES)
+        self.share = counts / self.of_class[self.of]
 
-        order = np.argsort(pairs)
-        self.pairs, n = pairs[order], n[order]
-        previous, ids = np.divmod(self.pairs, len(names))
-        self.groups, group, kinds = np.unique(previous * CLASSES + self.of[ids], return_inverse=True, return_counts=True)
-        times = np.bincount(group, n, len(self.groups))
-        self.plain = np.log10(share)
-        self.seen = np.log10((n + kinds[group] * share[ids]) / (times + kinds)[group])
-        #: What is left for the ids that never followed.
-        self.left = np.log10(kinds / (times + kinds))
+    def group(self, pairs: np.ndarray) -> np.ndarray:
+        previous, ids = np.divmod(pairs, len(self.of))
+        return previous * CLASSES + self.of[ids]
 
+    def learn_groups(self, groups: np.ndarray, times: np.ndarray, kinds: np.ndarray) -> None:
+        """Take in every group with how often it came, with how many different ids."""
+        order = np.argsort(groups)
+        self.groups, self.times, self.kinds = groups[order], times[order], kinds[order]
         previous, classes = np.divmod(self.groups, CLASSES)
-        kinds = np.maximum(np.bincount(previous, minlength=len(names)), 1)[:, None]
-        follows = (kinds * of_class / of_class.sum()).astype(np.float32)
-        follows[previous, classes] += times
+        kinds = np.maximum(np.bincount(previous, minlength=len(self.of)), 1)[:, None]
+        follows = (kinds * self.of_class / self.of_class.sum()).astype(np.float32)
+        follows[previous, classes] += self.times
         self.follows = np.log(np.maximum(follows / follows.sum(1, keepdims=True), 1e-30))
 
-    def within(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The log10 probability of each id among its class, after the previous id."""
-        pairs, back = np.unique(previous * len(self.of) + ids, return_inverse=True)
-        previous, ids = np.divmod(pairs, len(self.of))
-        place, seen = _find(self.pairs, pairs)
-        result = self.plain[ids]
-        result[seen] = self.seen[place[seen]]
-        group, met = _find(self.groups, previous * CLASSES + self.of[ids])
-        rest = met & ~seen
-        result[rest] += self.left[group[rest]]
-        return result[back]
+    def learn_pairs(self, pairs: np.ndarray, n: np.ndarray) -> None:
+        """Take in the commonest pairs, seen ``n`` times."""
+        order = np.argsort(pairs)
+        self.pairs = pairs[order]
+        self.gains = self.gain(self.pairs, n[order])
+
+    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How much likelier, in log10, pairs are for having been seen ``n`` times."""
+        kinds = self.kinds[np.searchsorted(self.groups, self.group(pairs))]
+        return np.log10(1 + n / (kinds * self.share[pairs % len(self.of)]))
+
+    def within(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of the id of each pair among its class, after the previous id,
+        and whether the gain of the pair is still to be added, if it was ever seen."""
+        pairs, back = np.unique(pairs, return_inverse=True)
+        result = np.log10(self.share[pairs % len(self.of)])
+        group, met = _find(self.groups, self.group(pairs))
+        kinds = self.kinds[group[met]]
+        result[met] += np.log10(kinds / (self.times[group[met]] + kinds))
+        place, held = _find(self.pairs, pairs)
+        result[held] += self.gains[place[held]]
+        return result[back], (met & ~held)[back]
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,27 +215,37 @@ def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.n
     return weights
 
 
-def text_scores(weights: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], end_id: int) -> np.ndarray:
-    """The log10 probability of each text."""
+def text_scores(weights: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, ...]:
+    """The log10 probability of each text without the gains of rare pairs; then the text,
+    the pair and the number of times of each pair that may have such a gain."""
     known, absent, target, counts, text = windows(texts, end_id)
-    total = np.zeros(len(texts))
+    total, size = np.zeros(len(texts)), len(vocabulary.of)
+    rare = [np.zeros(0, np.int64)]
     for k in range(0, len(known), AT_ONCE):
         some = slice(k, k + AT_ONCE)
         p, _ = forward(weights, vocabulary.follows, known[some], absent[some])
         chance = np.take_along_axis(p, vocabulary.of[target[some]][..., None], -1)[..., 0]
-        within = vocabulary.within(known[some, CONTEXT:].ravel(), target[some].ravel()).reshape(chance.shape)
+        pairs = known[some, CONTEXT:] * size + target[some]
+        within, missing = (found.reshape(chance.shape) for found in vocabulary.within(pairs.ravel()))
         logs = np.where(counts[some], np.log10(np.maximum(chance, 1e-30)) + within, 0).sum(1)
         total += np.bincount(text[some], logs, len(texts))
-    return total
+        rare.append((text[some][:, None] * size**2 + pairs)[missing & counts[some]])
+    rare, times = np.unique(np.concatenate(rare), return_counts=True)
+    return total, rare // size**2, rare % size**2, times
 
 
 def scored(docs: DataFrame, file: str) -> DataFrame:
     """One row per document: whether it was held out, its word counts and
-    unigram score, and the model's log10 probability of its text as ``score``."""
+    unigram score, and the model's log10 probability of its text as ``score``. Rows that share
+    a ``doc_id`` are one document, whose counts and scores are their sums."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out")).where("doc_id is not null")
-    names = sorted((vocabulary := json.loads(file)["model"]["vocab"]), key=vocabulary.get)
-    end_id = len(names) - 1
+    tokenizer = json.loads(file)
+    known = tokenizer["model"]["vocab"] | {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    end_id = max(known.values()) + 1
+    names = [""] * (end_id + 1)
+    for name, i in known.items():
+        names[i] = name
 
     def encode(batches):
         for part, texts in piece_encoder(file).of_texts(batches):
@@ -241,16 +261,37 @@ def scored(docs: DataFrame, file: str) -> DataFrame:
     counts = np.zeros(len(names))
     for i, n in pairs.groupBy(F.col("value") % len(names)).agg(F.sum("n")).collect():  # one row an id
         counts[i] = n
+    vocabulary = Vocabulary(names, counts)
+
+    def group(batches, vocabulary=vocabulary):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(vocabulary.group(batch.column("value").to_numpy())), batch.column("n")], ["group", "n"])
+
+    groups = pairs.mapInArrow(group, "group long, n long").groupBy("group").agg(F.sum("n").alias("times"), F.count("*").alias("kinds"))
+    groups = groups.toArrow()  # one row an id and class at most
+    vocabulary.learn_groups(*(groups[name].to_numpy() for name in ("group", "times", "kinds")))
     common = pairs.orderBy(F.desc("n"), "value").limit(PAIRS).toArrow()
-    vocabulary = Vocabulary(names, counts, common["value"].to_numpy(), common["n"].to_numpy())
+    vocabulary.learn_pairs(common["value"].to_numpy(), common["n"].to_numpy())
     weights = train(ids, vocabulary, end_id)
 
     def score(batches):
         for batch in _few(batches):
-            values = text_scores(weights, vocabulary, _texts(batch), end_id)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(values)], ["doc_id", "held_out", "score"])
-
-    scores = ids.mapInArrow(score, "doc_id long, held_out boolean, score double")
+            doc_id, held_out = batch.column("doc_id").to_numpy(), batch.column("held_out").to_numpy(False)
+            values, text, pair, times = text_scores(weights, vocabulary, _texts(batch), end_id)
+            # A text's own row has a number below 0 instead of a pair, which spreads these rows in the join.
+            own = ~(mix(doc_id.view(np.uint64)) >> np.uint64(1)).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"doc_id": doc_id, "held_out": held_out, "value": own, "times": np.zeros(len(own), np.int64), "score": values})
+            yield pa.RecordBatch.from_pydict({"doc_id": doc_id[text], "held_out": held_out[text], "value": pair, "times": times, "score": np.zeros(len(text))})
+
+    def gain(batches):
+        for batch in batches:
+            pair, n = batch.column("value").to_numpy(), batch.column("n").to_numpy()
+            rare = ~_find(vocabulary.pairs, pair)[1]
+            yield pa.RecordBatch.from_pydict({"value": pair[rare], "gain": vocabulary.gain(pair[rare], n[rare])})
+
+    parts = ids.mapInArrow(score, "doc_id long, held_out boolean, value long, times long, score double")
+    parts = parts.join(pairs.mapInArrow(gain, "value long, gain double"), "value", "left")
+    scores = parts.groupBy("doc_id", "held_out").agg(F.sum(F.col("score") + F.col("times") * F.coalesce("gain", F.lit(0.0))).alias("score"))
     base = word_scores(docs, ~F.col("held_out"))
     return base.join(scores, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
