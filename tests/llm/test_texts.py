@@ -93,6 +93,18 @@ def test_language_model_scores_every_text(spark):
     assert [r.n_tokens for r in rows[:4]] == [31, 1, 1, 3]
 
 
+def test_attention_learns_an_embedding_for_every_id_of_the_texts(spark):
+    n = 5000
+    vocabulary = attention_lm.Vocabulary([f"{i:04}" for i in range(n)], np.ones(n))
+    groups = np.unique(vocabulary.group(np.arange(n - 1) * n + np.arange(1, n)))
+    vocabulary.learn_groups(groups, np.ones(len(groups)), np.ones(len(groups)))
+    ids = np.random.default_rng(3).permutation(n - 1).astype("<u4")
+    docs = spark.createDataFrame([(False, bytearray(part.tobytes())) for part in np.split(ids, [1000, 1010])], "held_out boolean, ids binary")
+    learned = attention_lm.train(docs, vocabulary, n - 1)["embed"]
+    start = attention_lm.by_name(attention_lm.start_weights(n))["embed"]
+    assert len(learned) == n and (learned != start).any(axis=1).all()
+
+
 def test_scores_do_not_depend_on_how_many_pair_counts_tasks_get(spark, monkeypatch):
     docs = frame(spark, texts(60, 60, seed=4))
     scores = []

@@ -13,8 +13,8 @@ at least ``CONTEXT`` ids before it where the text has them. Windows of many
 texts go through the masked attention together.
 
 Training is spread over the corpus: every task takes steps from the same start
-on a fixed share of its windows, and the weights are averaged over the tasks; this repeats a
-few times. Texts whose ``crc32(doc_id) % 7`` is 2 are held out of all of it.
+on all windows of its texts, and the weights are averaged over the tasks; this repeats a
+few times. Each id has its own embedding, averaged over the tasks that met the id. Texts whose ``crc32(doc_id) % 7`` is 2 are held out of all of it.
 Null texts count as empty.
 """
 
@@ -33,24 +33,34 @@ from tidewater.llm.token_planes import piece_encoder
 from tidewater.llm.word_base import tallied, word_scores
 from tidewater.llm.words import mix
 
-WIDTH, CLASSES, SLOTS = 16, 64, 1024
+WIDTH, CLASSES = 16, 64
 #: Ids that a window scores, and ids before them that it sees.
 SCORED, CONTEXT = 24, 8
 WINDOW = SCORED + CONTEXT
-#: One window of this many is learned from, in batches; and how often tasks start from common weights.
-SHARE, BATCH, ROUNDS = 40, 64, 3
+#: Windows learned from in one step, and how often tasks start from common weights.
+BATCH, ROUNDS = 64, 3
 #: Windows scored at once.
 AT_ONCE = 512
 #: Pairs of neighbouring ids whose counts every task gets, the commonest first; texts are joined with the counts of the others.
 PAIRS = 1_000_000
 
-SHAPES = {"embed": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+#: The weights besides the embeddings of ids.
+SHAPES = {"place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _EARLIER = np.arange(WINDOW)[None, :] <= np.arange(CONTEXT, WINDOW)[:, None]
 
 
-def start_weights(seed: int = 11) -> dict[str, np.ndarray]:
+def start_weights(n_ids: int, seed: int = 11) -> np.ndarray:
+    """All weights as rows of ``WIDTH``: one for each id, then those of ``SHAPES``."""
     rng = np.random.default_rng(seed)
-    return {name: rng.normal(0, 0 if name in ("bias", "out") else 0.2, shape).astype(np.float32) for name, shape in SHAPES.items()}
+    rest = [rng.normal(0, 0 if name in ("bias", "out") else 0.2, shape).reshape(-1, WIDTH) for name, shape in SHAPES.items()]
+    return np.concatenate([rng.normal(0, 0.2, (n_ids, WIDTH)), *rest]).astype(np.float32)
+
+
+def by_name(rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Views of the weights in ``rows``."""
+    sizes = [int(np.prod(shape)) // WIDTH for shape in SHAPES.values()]
+    embed, *rest = np.split(rows, len(rows) - np.cumsum([0, *sizes[::-1]])[:0:-1])
+    return {"embed": embed} | {name: part.reshape(shape) for part, (name, shape) in zip(rest, SHAPES.items(), strict=True)}
 
 
 def _softmax(x: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
@@ -66,7 +76,7 @@ def _softmax(x: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
 def forward(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, absent: np.ndarray) -> tuple:
     """Class probabilities of the ids after the last ``SCORED`` places of each window of ``known`` ids,
     and what training needs. ``follows`` has the log chance of each class after each id."""
-    x = w["embed"][known % SLOTS] + w["place"]
+    x = w["embed"][known] + w["place"]
     recent = x[:, CONTEXT:]
     project = lambda a, name: (a.reshape(-1, WIDTH) @ w[name]).reshape(a.shape)
     query, key, value = project(recent, "query"), project(x, "key"), project(x, "value")
@@ -78,8 +88,9 @@ def forward(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, ab
     return _softmax(logits).reshape(len(known), SCORED, CLASSES), (x, query, key, value, weight, state)
 
 
-def slopes(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, absent: np.ndarray, target: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the mean loss over the places where ``counts`` is true."""
+def slopes(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, absent: np.ndarray, target: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of weights that the windows use, and there the gradient of the
+    mean loss over the places where ``counts`` is true."""
     p, (x, query, key, value, weight, state) = forward(w, follows, known, absent)
     d = p.copy()
     np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], -1) - 1, -1)
@@ -91,10 +102,13 @@ def slopes(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, abs
     d_query, d_key = d_logit @ key, d_logit.transpose(0, 2, 1) @ query
     d_x = d_key @ w["key"].T + d_value @ w["value"].T
     d_x[:, CONTEXT:] += d_state + d_query @ w["query"].T
-    embed = np.zeros(SHAPES["embed"], np.float32)
-    np.add.at(embed, known % SLOTS, d_x)
-    return {"embed": embed, "place": d_x.sum(0), "query": flat(x[:, CONTEXT:]).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
+    order = np.argsort(known, axis=None)
+    met, first = np.unique(known.ravel()[order], return_index=True)
+    embed = np.add.reduceat(flat(d_x)[order], first)
+    rest = {"place": d_x.sum(0), "query": flat(x[:, CONTEXT:]).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
             "value": flat(x).T @ flat(d_value), "out": flat(state).T @ flat(d), "bias": flat(d).sum(0)}
+    slope = np.concatenate([embed, *[rest[name].reshape(-1, WIDTH) for name in SHAPES]])
+    return np.append(met, len(w["embed"]) + np.arange(len(slope) - len(met))), slope
 
 
 def closed(texts: list[np.ndarray], end_id: int) -> np.ndarray:
@@ -102,8 +116,8 @@ def closed(texts: list[np.ndarray], end_id: int) -> np.ndarray:
     return np.concatenate([np.append(end_id, ids) for ids in texts] + [[end_id]]).astype(np.int64)
 
 
-def windows(texts: list[np.ndarray], end_id: int, step: int = 1) -> tuple[np.ndarray, ...]:
-    """Every ``step``-th window of texts: ids, whether a place is before the text, the ids to
+def windows(texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, ...]:
+    """The windows of texts: ids, whether a place is before the text, the ids to
     predict, whether there is one, and the text of each window. Texts follow an end id and close with one."""
     sequence = closed(texts, end_id)
     sizes = np.array([len(ids) + 1 for ids in texts])
@@ -111,7 +125,6 @@ def windows(texts: list[np.ndarray], end_id: int, step: int = 1) -> tuple[np.nda
     text = np.repeat(np.arange(len(texts)), n)
     begin = (np.cumsum(sizes) - sizes)[text]
     first = SCORED * (np.arange(len(text)) - (np.cumsum(n) - n)[text])
-    text, begin, first = text[::step], begin[::step], first[::step]
     place = first[:, None] + np.arange(-CONTEXT, SCORED)
     at = np.clip(place, 0, sizes[text][:, None] - 1) + begin[:, None]
     return sequence[at], place < 0, sequence[at[:, CONTEXT:] + 1], place[:, CONTEXT:] < sizes[text][:, None], text
@@ -186,33 +199,33 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.ndarray]:
     """Weights learned from the training texts in ``ids``."""
-    weights = start_weights()
+    weights = start_weights(len(vocabulary.of))
+    values = [f"w{k}" for k in range(WIDTH)]
     for rate in np.geomspace(0.02, 0.004, ROUNDS):
 
         def steps(batches, weights=weights, rate=rate):
-            w = {name: value.copy() for name, value in weights.items()}
-            moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in w.items()}
-            taken = 0
+            rows = weights.copy()
+            w, mean, spread = by_name(rows), np.zeros_like(rows), np.zeros_like(rows)
+            taken = np.zeros((len(rows), 1), np.int64)
             for batch in _few(batches):
-                known, absent, target, counts, _ = windows(_texts(batch), end_id, SHARE)
-                for k in range(0, len(known), BATCH):
-                    some, taken = slice(k, k + BATCH), taken + 1
-                    slope = slopes(w, vocabulary.follows, known[some], absent[some], vocabulary.of[target[some]], counts[some])
-                    for name, (first, second) in moments.items():
-                        first += 0.1 * (slope[name] - first)
-                        second += 0.01 * (slope[name] ** 2 - second)
-                        w[name] -= rate * (first / (1 - 0.9**taken)) / (np.sqrt(second / (1 - 0.99**taken)) + 1e-6)
-            if taken:
-                flat = np.concatenate([value.ravel() for value in w.values()]).astype(float)
-                yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat), dtype=np.int32), "value": flat * taken, "taken": np.full(len(flat), taken)})
-
-        averaged = ids.where("not held_out").select("ids").mapInArrow(steps, "place int, value double, taken long")
-        rows = averaged.groupBy("place").agg((F.sum("value") / F.sum("taken")).alias("value")).orderBy("place").toPandas()  # one row a weight
-        if len(rows):
-            ends = np.cumsum([np.prod(shape) for shape in SHAPES.values()])
-            parts = np.split(rows.value.to_numpy().astype(np.float32), ends[:-1])
-            weights = {name: part.reshape(shape) for part, (name, shape) in zip(parts, SHAPES.items(), strict=True)}
-    return weights
+                known, absent, target, counts, _ = windows(_texts(batch), end_id)
+                n = -(-len(known) // BATCH)
+                for k in range(n):
+                    some = slice(k, None, n)  # from many texts
+                    at, slope = slopes(w, vocabulary.follows, known[some], absent[some], vocabulary.of[target[some]], counts[some])
+                    taken[at] += 1
+                    mean[at] = first = 0.9 * mean[at] + 0.1 * slope
+                    spread[at] = second = 0.99 * spread[at] + 0.01 * slope**2
+                    rows[at] -= rate * (first / (1 - 0.9 ** taken[at])) / (np.sqrt(second / (1 - 0.99 ** taken[at])) + 1e-6)
+            used = np.flatnonzero(taken)
+            sums = (rows[used] * taken[used].astype(float)).T
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(taken[used, 0]), *map(pa.array, sums)], ["row", "taken", *values])
+
+        learned = ids.where("not held_out").select("ids").mapInArrow(steps, ", ".join(["row long, taken long", *[f"{v} double" for v in values]]))
+        learned = learned.groupBy("row").agg(*[(F.sum(v) / F.sum("taken")).alias(v) for v in values]).toArrow()  # one row an id, and few more
+        weights = weights.copy()
+        weights[learned["row"].to_numpy()] = np.stack([learned[v].to_numpy() for v in values], axis=1)
+    return by_name(weights)
 
 
 def text_scores(weights: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, ...]:
