@@ -13,7 +13,8 @@ each step only rules out what cannot link.
 4. Each family is searched by overlap: for a document, the inverted lists of
    its shingles are divided; the short ones are merged to find documents that occur
    often enough, and these are looked up in the long ones by binary search
-   (DivideSkip). Documents already connected to it are skipped. Families with many
+   (DivideSkip). Links are counted where they are found, since a family may have
+   as many as pairs of documents. Families with many
    shingles are searched in pairs of blocks, so no task holds more than two.
 5. The links' connected components are the groups of near-duplicates.
 
@@ -165,19 +166,20 @@ def families(sets: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).union(found.select("component", "component").distinct())
 
 
-def linked(sets: list[np.ndarray], side: np.ndarray) -> np.ndarray:
+def linked(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the first set that it is connected with by links, found by
-    overlap. With two values in ``side``, only sets of different sides are compared."""
+    overlap, and how many documents it links with, when each set stands for
+    ``copies`` documents. With ``side``, only sets of different sides are compared."""
     sizes = np.array([len(s) for s in sets])
     by_size = np.argsort(sizes, kind="stable")
-    sizes, side = sizes[by_size], side[by_size]
+    sizes, copies = sizes[by_size], copies[by_size]
+    side = None if side is None else side[by_size]
     _, which = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)
     order = np.argsort(which, kind="stable")
     members = np.repeat(np.arange(len(sets)), sizes)[order]
     list_ends = np.cumsum(np.bincount(which))
     own = np.split(which, np.cumsum(sizes)[:-1])
-    two_sided = len(np.unique(side)) > 1
-    root = np.arange(len(sets))
+    root, n_links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
 
     for x in range(1, len(sets)):
         least = -(-4 * sizes[x] // 5)
@@ -190,52 +192,66 @@ def linked(sets: list[np.ndarray], side: np.ndarray) -> np.ndarray:
         merged = np.concatenate(short)
         count = np.bincount(merged[(merged >= low) & (merged < x)], minlength=x)
         candidates = np.flatnonzero(count >= least - n_long)
-        if two_sided:
+        if side is not None:
             candidates = candidates[side[candidates] != side[x]]
-        step = 16
-        while len(candidates := candidates[root[candidates] != root[x]]):
-            some, candidates, step = candidates[:step], candidates[step:], step * 4
-            overlap = count[some]
-            for item in long:
-                overlap = overlap + (item[np.minimum(np.searchsorted(item, some), len(item) - 1)] == some)
-            for other in np.unique(root[some[9 * overlap >= 4 * (sizes[some] + sizes[x])]]).tolist():
-                root[root == max(other, root[x])] = min(other, root[x])
-    result = np.empty_like(root)
-    result[by_size] = by_size[root]
-    return result
+        if not len(candidates):
+            continue
+        overlap = count[candidates]
+        # Reading a list through is quicker than looking up many candidates in it.
+        read = sum(len(item) < 8 * len(candidates) for item in long)
+        if read:
+            overlap += np.bincount(np.concatenate(long[:read]), minlength=len(sets))[candidates]
+        for item in long[read:]:
+            overlap += item[np.minimum(np.searchsorted(item, candidates), len(item) - 1)] == candidates
+        found = candidates[9 * overlap >= 4 * (sizes[candidates] + sizes[x])]
+        n_links[x] += copies[found].sum()
+        n_links[found] += copies[x]
+        for other in np.unique(root[found]).tolist():
+            root[root == max(other, root[x])] = min(other, root[x])
+    first, total = np.empty_like(root), np.empty_like(n_links)
+    first[by_size], total[by_size] = by_size[root], n_links
+    return first, total
 
 
 def _search(table: pa.Table) -> pa.Table:
     ids = table.column("doc_id").to_numpy()
     sets = [np.asarray(s) for s in table.column("shingles").to_numpy()]
-    links = linked(sets, table.column("block").to_numpy())
-    return pa.table({"a": ids, "b": ids[links]})
+    two_blocks = table.column("i")[0] != table.column("j")[0]
+    first, n_links = linked(sets, table.column("copies").to_numpy(), table.column("block").to_numpy() if two_blocks else None)
+    return pa.table({"a": ids, "b": ids[first], "n_links": n_links})
 
 
 def links(sets: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect the near-duplicates of each family."""
+    """Links ``a``, ``b`` that connect the near-duplicates of each family, and
+    ``n_links``, the documents that ``a`` was found to link with; to be added up over its rows."""
     size = F.size("shingles").cast("long")
     members = sets.join(grouped, "doc_id")
     wide = members.groupBy("family").agg(F.ceil(F.sum(size) / BLOCK_SHINGLES).alias("n_blocks"))
     members = members.join(wide, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
-    pairs = members.select("*", other).select("doc_id", "shingles", "family", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return pairs.groupBy("family", "i", "j").applyInArrow(_search, "a long, b long").where("a != b")
+    pairs = members.select("*", other).select("doc_id", "shingles", "copies", "family", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return pairs.groupBy("family", "i", "j").applyInArrow(_search, "a long, b long, n_links long").where("a != b or n_links > 0")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``,
-    the smallest ``doc_id`` reachable by links, itself included."""
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, the
+    smallest ``doc_id`` reachable by links, itself included, and ``n_links``, the
+    number of other documents that it links with."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     profile = stored(profiles(docs), "profiles")
     same = ["n_shingles", "sum_a", "sum_b"]
-    groups = profile.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), F.min_by("may_link", "doc_id").alias("may_link"))
+    groups = profile.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), F.min_by("may_link", "doc_id").alias("may_link"), F.count("*").alias("copies"))
     groups = stored(groups, "equal-sets")
-    candidates = stored(groups.where("may_link").select(F.col("first_id").alias("doc_id")), "candidates")
+    candidates = stored(groups.where("may_link").select(F.col("first_id").alias("doc_id"), "copies"), "candidates")
     sets = stored(docs.join(narrow(candidates), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
-    found = components(links(sets, families(sets))).withColumnRenamed("node", "first_id")
-    groups = groups.join(found, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
-    return profile.join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = stored(links(sets.join(narrow(candidates), "doc_id"), families(sets)), "links")
+    near = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n_links").alias("near"))
+    groups = groups.join(components(found.select("a", "b")).withColumnRenamed("node", "first_id"), "first_id", "left").join(near, "first_id", "left")
+    # Documents with equal sets link with each other, too.
+    n_links = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
+    groups = groups.select(*same, F.coalesce("component", "first_id").alias("component_id"), n_links.alias("n_links"))
+    return profile.join(groups, same, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
