@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.llm.bpe_automaton import encoded
 from tidewater.llm.exact_dedup import distinct_documents
 from tidewater.llm.frames import documents, stored
-from tidewater.llm.mixing import mixed_documents
+from tidewater.llm.mixing import placed_documents
 from tidewater.llm.near_duplicates import one_per_group
 from tidewater.llm.pieces import tokenizer_file
 from tidewater.llm.quality_rules import good_documents
@@ -35,13 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents in training order, repeated as their source's weight asks."""
-    return mixed_documents(docs)
+    """The documents in training order, repeated as their source's weight asks, with their ``position`` in it."""
+    return placed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The token ids of the documents."""
-    return encoded(docs, tokenizer_file())
+    """The token ids of the documents, with the ``position`` that puts them in training order."""
+    return encoded(docs, tokenizer_file(), "position")
 
 
 STAGES = [

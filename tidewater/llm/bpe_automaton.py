@@ -27,6 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.llm.frames import documents
 from tidewater.llm.pieces import PieceEncoder, tokenizer_file
@@ -143,19 +144,21 @@ class Codec:
         return b"".join([labels[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
 
-def encoded(docs: DataFrame, file: str) -> DataFrame:
+def encoded(docs: DataFrame, file: str, *kept: str) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``ids``, and whether decoding them gives
-    its text back. Text with unusual characters survives too, so false points to
+    its text back, then the columns ``kept``. Text with unusual characters survives too, so false points to
     a fault."""
 
     def encode(batches):
         codec = Codec(file)
         for part, texts in codec.encoder.of_texts(batches):
             same = [codec.decode(ids) == (text or "") for ids, text in zip(texts, part.column("text").to_pylist(), strict=True)]
-            columns = [part.column("doc_id"), pa.array(texts, pa.list_(pa.int32())), pa.array(same)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "lossless"])
+            columns = [part.column("doc_id"), pa.array(texts, pa.list_(pa.int32())), pa.array(same), *map(part.column, kept)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "lossless", *kept])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
+    schema = StructType.fromDDL("doc_id long, ids array<int>, lossless boolean")
+    schema = StructType([*schema, *[docs.schema[name] for name in kept]])
+    return docs.select(F.col("doc_id").cast("long"), "text", *kept).mapInArrow(encode, schema)
 
 
 def round_trip(docs: DataFrame, file: str) -> DataFrame:
