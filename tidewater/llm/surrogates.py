@@ -24,11 +24,16 @@ from tidewater.llm.frames import documents, narrow, stored
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 PHONE = r"(?<![\w])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
-CARD = r"(?<!\w)(?:\d{4}[ -]?){3}\d{4}(?!\w)"
+#: Numbers without a country code: three, three and four digits, or an area code that begins with 0.
+NATIONAL = (r"(?<![\w+]|\d[.-])(?:(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+            r"|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}(?:[ -]?\d{2,4}){1,3})(?!\w|[.-]\d)")
+#: Cards of 13 to 19 digits: in groups of four, as 4-6-4 or 4-6-5, or in one piece.
+CARD = (r"(?<!\w)(?:(?:5[0678]|6\d)\d\d(?: \d{4}){3} \d{3}|(?:\d{4}[ -]?){3}\d{4}(?:-?\d{3})?"
+        r"|3\d{3}[ -]?\d{6}[ -]?\d{4,5}|4\d{12}|(?:5[0678]|6\d)\d{11,17})(?!\w)")
 #: Forms of address by the gender of the names that follow.
 TITLES = {"m": "Mr|Herr|Monsieur|Señor|господин", "f": "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа"}
 NAME = rf"(?<!\w)(?:{'|'.join(TITLES.values())})\.? (?-i:\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?)"
-ENTITY = f"(?U)(?:{'|'.join((EMAIL, IP, PHONE, CARD, NAME))})"
+ENTITY = f"(?U)(?:{'|'.join((EMAIL, IP, PHONE, NATIONAL, CARD, NAME))})"
 #: A quick test that most texts fail.
 HINT = f"[0-9@]|{'|'.join(TITLES.values())}"
 
@@ -86,12 +91,12 @@ class Surrogates:
         local, domain = F.substring_index(entity, "@", 1), F.substring_index(what, "@", -1)
         host = F.concat(F.lit("@"), self._recoded(F.lit("aaaaaaaa"), domain, F.lit(0)), F.lit(".example.net"))
         shouted = F.regexp_like(entity, F.lit(r"\p{Lu}")) & ~F.regexp_like(entity, F.lit(r"\p{Ll}"))
-        country = F.regexp_extract(entity, r"^(\+\d+)?", 0)
+        country = F.regexp_extract(entity, r"^(\+\d+|1(?=[ .-]))?", 0)
         number = F.substring(entity, F.char_length(country) + 1, F.char_length(entity))
         octets = F.transform(F.split(entity, r"\."), lambda _, i: (self._number(what, draw, i, 254) + 1).cast("string"))
         return (F.when(entity.contains("@"), F.concat(self._recoded(local, what, draw), F.when(shouted, F.upper(host)).otherwise(host)))
                 .when(F.regexp_like(entity, F.lit(f"^{IP}$")), F.array_join(octets, "."))
-                .when(F.regexp_like(entity, F.lit(r"^\+?[0-9]")), F.concat(country, self._recoded(number, what, draw)))
+                .when(F.regexp_like(entity, F.lit(r"^[+(]?[0-9]")), F.concat(country, self._recoded(number, what, draw)))
                 .otherwise(self._name(entity, what, draw)))
 
 
