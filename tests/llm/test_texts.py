@@ -77,6 +77,13 @@ def test_rule_counts_equal_a_plain_count(spark):
         assert row.base_failed == (len(words) < 10 or 5 * len(repeated) > len(words))
 
 
+def test_score_of_a_text_does_not_depend_on_its_neighbours():
+    ratios = np.random.default_rng(5).normal(size=quality_rules.BUCKETS)
+    values = ["", "a", "ab", "abc", *texts(50, seed=6)]
+    together = quality_rules._judge(Texts(pa.array(values)), ratios, 0)["log_ratio"]
+    assert together.tolist() == [quality_rules._judge(Texts(pa.array([v], pa.string())), ratios, 0)["log_ratio"][0] for v in values]
+
+
 def test_rules_and_model_tell_good_from_poor_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet")

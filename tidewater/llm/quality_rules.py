@@ -76,21 +76,25 @@ def trusted(texts: Texts, counts: dict[str, np.ndarray]) -> np.ndarray:
     )
 
 
-def trigram_buckets(texts: Texts) -> np.ndarray:
-    """The bucket of the trigram that starts at each byte; the last two bytes
-    of a text take the first ones of the next text as their neighbours."""
+def trigram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of the trigram that starts at each byte, and whether it lies
+    within one text. None begins in the last two bytes of a text."""
+    within = np.ones(len(texts.data), bool)
+    for back in (1, 2):
+        last = texts.edges[1:] - back
+        within[last[last >= texts.edges[:-1]]] = False
     data = np.concatenate([texts.data, np.zeros(2, np.uint8)]).astype(np.uint32)
     code = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    return (code * np.uint32(2654435761)) >> np.uint32(16)
+    return (code * np.uint32(2654435761)) >> np.uint32(16), within
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for _, texts in blocks(batches):
-        buckets = trigram_buckets(texts)
-        raw += np.bincount(buckets, minlength=BUCKETS)
+        buckets, within = trigram_buckets(texts)
+        raw += np.bincount(buckets[within], minlength=BUCKETS)
         chosen = np.repeat(trusted(texts, text_counts(texts)), np.diff(texts.edges))
-        good += np.bincount(buckets[chosen], minlength=BUCKETS)
+        good += np.bincount(buckets[chosen & within], minlength=BUCKETS)
     used = np.flatnonzero(raw)
     yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "raw": raw[used], "good": good[used]})
 
@@ -109,7 +113,10 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 
 def _judge(texts: Texts, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     counts = text_counts(texts)
-    score = texts.per_text(ratios[trigram_buckets(texts)]) / np.maximum(1, np.diff(texts.edges))
+    buckets, within = trigram_buckets(texts)
+    # Whole numbers add up to the same sum whatever texts come before.
+    parts = np.where(within, np.rint(ratios * 2.0**32).astype(np.int64)[buckets], 0)
+    score = texts.per_text(parts) / 2.0**32 / np.maximum(1, np.diff(texts.edges) - 2)
     fails = failed(counts)
     return counts | {"base_failed": fails, "kept": ~fails & (score >= threshold), "log_ratio": score}
 
