@@ -2,13 +2,14 @@
 
 A passage repeats when a window of ``window`` words also starts somewhere else, in
 another text or the same one. Every word that such a window covers goes. Windows
-are counted as super-k-mers, so a word need not travel once per window:
+are counted as super-k-mers, many at a time:
 
 1. The minimiser of a window is the smallest hash of the short word sequences in it.
-   Neighbouring windows mostly share theirs; they travel together, as one string of
-   the text, to the bucket of that minimiser. Equal windows have equal minimisers,
-   so they meet there.
-2. A bucket cuts its strings into windows again and sorts them; equal neighbours repeat.
+   Neighbouring windows mostly share theirs; they travel together, packed as one string,
+   to the bucket of that minimiser. Equal windows have equal minimisers, so they meet there.
+   The string holds a 64-bit hash of each window, half the size of the words themselves.
+2. A bucket sorts the windows of its strings; equal neighbours repeat. Only windows with one
+   minimiser are compared, so a chance match of hashes is next to impossible at any size.
 3. A bucket with very many strings, as a passage copied into a large share of the texts
    gives, is dealt over several tasks. Windows that one of them saw only once are
    counted once more across these tasks.
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import BROADCAST_ROWS, documents, stored
+from tidewater.llm.frames import documents, stored
 from tidewater.llm.word_base import tallied
 from tidewater.llm.words import BLOCK_BYTES, Texts, blocks, mix
 
@@ -38,7 +39,7 @@ BUCKET_STRINGS = 5_000
 #: ...unless more buckets than this would be.
 DEALT_BUCKETS = 1_000_000
 
-STRINGS = "minimiser long, deal int, doc_id long, text_key long, start int, words binary"
+STRINGS = "minimiser long, deal int, doc_id long, text_key long, start int, windows binary"
 FOUND = "doc_id long, text_key long, start int, stop int, minimiser long, window long"
 
 
@@ -53,7 +54,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _super_windows(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one minimiser: first word of the first and of the last window, minimiser."""
+    """The first word of every window, the first windows of runs that share a minimiser, and these minimisers."""
     n = len(texts.starts)
     if n < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -64,8 +65,7 @@ def _super_windows(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, n
     begin = np.flatnonzero(texts.doc[: n - window + 1] == texts.doc[window - 1 :])
     least = least[begin]
     new = np.append(True, (least[1:] != least[:-1]) | (begin[1:] != begin[:-1] + 1))[: len(begin)]
-    last = np.append(new[1:], True)[: len(begin)]
-    return begin[new], begin[last], least[new].view(np.int64)
+    return begin, np.flatnonzero(new), least[new].view(np.int64)
 
 
 def _runs(flags: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,23 +90,22 @@ def _strings(window: int, crowded: np.ndarray, deals: np.ndarray):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches):
-            begin, last, minimiser = _super_windows(texts, window)
+            begin, runs, minimiser = _super_windows(texts, window)
             if not len(begin):
                 continue
-            doc, first_word = texts.doc[begin], np.cumsum(texts.n_words) - texts.n_words
-            stop = np.append(texts.starts, len(texts.data))[last + window]
-            stop = np.minimum(stop, texts.edges[doc + 1])
-            raw = texts.data.tobytes()
-            deal = np.zeros(len(begin), np.int64)
+            word, first_word = begin[runs], np.cumsum(texts.n_words) - texts.n_words
+            doc = texts.doc[word]
+            deal = np.zeros(len(runs), np.int64)
             if len(crowded):
                 place = np.minimum(np.searchsorted(crowded, minimiser), len(crowded) - 1)
-                among = mix(texts.starts[begin] + np.int64(1 << 32) * doc) % deals[place].astype(np.uint64) + np.uint64(1)
+                among = mix(texts.starts[word] + (doc << 32)) % deals[place].astype(np.uint64) + np.uint64(1)
                 deal = np.where(crowded[place] == minimiser, among.astype(np.int64), 0)
+            edges = pa.py_buffer(np.append(runs, len(begin)).astype(np.int32) * np.int32(8))
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(runs), [None, edges, pa.py_buffer(texts.windows(window)[1])])
             yield pa.RecordBatch.from_arrays([
                 pa.array(minimiser), pa.array(deal.astype(np.int32)), part.column("doc_id").take(pa.array(doc)),
-                part.column("text_key").take(pa.array(doc)), pa.array((begin - first_word[doc]).astype(np.int32)),
-                pa.array([raw[a:b] for a, b in zip(texts.starts[begin].tolist(), stop.tolist(), strict=True)], pa.binary()),
-            ], ["minimiser", "deal", "doc_id", "text_key", "start", "words"])
+                part.column("text_key").take(pa.array(doc)), pa.array((word - first_word[doc]).astype(np.int32)), packed,
+            ], ["minimiser", "deal", "doc_id", "text_key", "start", "windows"])
 
     return cut
 
@@ -118,10 +117,10 @@ def _repeats(window: int):
     def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         minimiser, deal, start = (rows[c].to_numpy() for c in ("minimiser", "deal", "start"))
         new = np.append(True, (minimiser[1:] != minimiser[:-1]) | (deal[1:] != deal[:-1]))
-        texts = Texts(rows["words"].combine_chunks())
-        first, windows = texts.windows(window)
-        row = texts.doc[first]
-        place = start[row] + first - (np.cumsum(texts.n_words) - texts.n_words)[row]
+        packed = rows["windows"].to_pylist()
+        sizes = np.array([len(p) // 8 for p in packed])
+        windows, row = np.frombuffer(b"".join(packed), np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+        place = start[row] + np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
         key = mix(windows ^ mix(np.cumsum(new)[row]))
         order = np.argsort(key)
         same = key[order][1:] == key[order][:-1]
@@ -213,9 +212,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words that are left, joined by one space."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     spans = repeated_spans(docs, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    spans = stored(spans.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), "spans")
-    if spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0] <= BROADCAST_ROWS:
-        spans = F.broadcast(spans)
+    spans = spans.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    # Documents with repeats grow with the corpus, so both sides are shuffled at every size.
+    spans = spans.hint("merge")
     rows = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     return rows.select("doc_id", "text", "spans").mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
 
