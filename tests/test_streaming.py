@@ -1,9 +1,12 @@
 import datetime as dt
 import json
 import os
+import re
 import time
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.plans import people_streams
 from tidewater.plans.people import person_records
@@ -72,7 +75,7 @@ def test_restarted_ingest_equals_one_run_and_counts_copies_once(spark, scratch):
     topic, run = f"{scratch}/topic", f"{scratch}/run"
     for i, rows in enumerate(parts):
         feed(spark, topic, i, rows, 1_000 + i)
-        sinks = people_streams.run_ingest(spark, TopicFolder(topic, ordered=True), run, "parquet")
+        sinks = people_streams.run_ingest(spark, TopicFolder(topic), run, "parquet")
     expected = sorted([1, 2, 3, 4, 4, None], key=repr)
     for sink in sinks:
         assert sorted((r.id for r in people_streams.stored_rows(spark, sink).collect()), key=repr) == expected
@@ -275,3 +278,85 @@ def test_files_much_older_than_the_newest_are_read_after_a_restart(spark, scratc
     land("old", 8)
     land("recent", 1)
     assert run() == ["first", "old", "recent"]
+
+
+def ledger_rows(job):
+    return sorted(tuple(r) for r in job.ledger().collect())
+
+
+def test_bounded_ingest_keeps_a_ledger_and_counts_copies_once(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    topic = f"{scratch}/topic"
+    # Messages made up for the test: offsets with gaps, copies far from their first delivery, useless payloads.
+    feed(spark, topic, 0, [envelope(0, i, t0, person(i)) for i in (0, 1, 2, 5, 6, 9)] + [envelope(1, 7, t0, "oops"),
+                           envelope(1, 8, t0, "[{},null]"), envelope(0, 9, t0, person(9)), envelope(0, 3, t0, person(3), "other")], 1_000)
+    feed(spark, topic, 1, [envelope(0, 0, t0, person(0)), envelope(1, 9, t0, "[" + person(50) + ",{}]")], 1_001)
+    job = people_streams.bounded_ingest(spark, TopicFolder(topic), f"{scratch}/run", 2, "parquet")
+    job.run()
+    expected = [(0, 0, 0, 1, 2, 2, 0), (0, 1, 7, 8, 2, 2, 2), (1, 0, 2, 5, 2, 2, 0), (1, 1, 9, 9, 1, 2, 0), (2, 0, 6, 9, 2, 2, 0)]
+    assert ledger_rows(job) == expected
+    stored = lambda: [sorted(-1 if r.id is None else r.id for r in people_streams.stored_rows(spark, s).collect()) for s in job.sinks]
+    assert stored() == [[-1, -1, -1, 0, 1, 2, 5, 6, 9, 50]] * 4
+
+    # Later the gaps are filled, and all that came before is delivered again.
+    feed(spark, topic, 2, [envelope(0, i, t0, person(i)) for i in range(9)], 1_002)
+    later = people_streams.bounded_ingest(spark, TopicFolder(topic), f"{scratch}/run", 2, "parquet")
+    later.run()
+    assert ledger_rows(later) == [*expected, (3, 0, 3, 4, 2, 2, 0), (4, 0, 7, 8, 2, 2, 0)]
+    assert stored() == [[-1, -1, -1, *range(10), 50]] * 4
+    for batch_id in (1, 3):
+        later.process(batch_id)
+    later.run()
+    assert len(ledger_rows(later)) == 7 and stored() == [[-1, -1, -1, *range(10), 50]] * 4
+
+
+def test_bounded_ingest_continues_a_batch_that_failed_between_sinks(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    feed(spark, f"{scratch}/topic", 0, [envelope(0, i, t0, person(i)) for i in range(5)], 1_000)
+    job = people_streams.bounded_ingest(spark, TopicFolder(f"{scratch}/topic"), f"{scratch}/run", 3, "parquet")
+    FailingOnce.failed.clear()
+    flaky = [*job.sinks[:2], FailingOnce("csv", job.sinks[2].path), job.sinks[3]]
+    with pytest.raises(OSError):
+        replace(job, sinks=flaky).run()
+    assert ledger_rows(job) == []
+    job.run()
+    assert [r[:2] + r[4:] for r in ledger_rows(job)] == [(0, 0, 3, 3, 0), (1, 0, 2, 2, 0)]
+    assert all(people_streams.stored_rows(spark, s).count() == 5 for s in job.sinks)
+
+
+def test_bounded_ingest_of_an_empty_topic_has_an_empty_ledger(spark, scratch):
+    spark.createDataFrame([], ENVELOPE).write.parquet(f"{scratch}/topic")
+    job = people_streams.bounded_ingest(spark, TopicFolder(f"{scratch}/topic"), f"{scratch}/run", 3, "parquet")
+    job.run()
+    assert ledger_rows(job) == []
+
+
+def test_delivered_offsets_grow_with_gaps_and_not_with_messages(spark, scratch):
+    from tidewater.streaming.offsets import DeliveredOffsets, merged_intervals
+
+    delivered = DeliveredOffsets(scratch)
+    object.__setattr__(delivered.history, "every", 3)
+    batch = lambda ids: spark.createDataFrame([(0, i) for i in ids], "partition int, offset long")
+    for batch_id in range(7):
+        delivered.record(batch(range(batch_id * 1000, batch_id * 1000 + 1000)), batch_id)
+        delivered.record(batch(range(batch_id * 1000, batch_id * 1000 + 1000)), batch_id)
+    delivered.record(batch([9000, 9001, 9003]), 7)
+    assert sorted(tuple(r) for r in delivered.before(spark, 7).collect()) == [(0, 0, 5999), (0, 6000, 6999)]
+    whole = merged_intervals(delivered.history.read(spark)).select("start", "stop")
+    assert sorted(tuple(r) for r in whole.collect()) == [(0, 6999), (9000, 9001), (9003, 9003)]
+
+
+def test_merged_changelog_gives_the_same_current_rows(spark, scratch):
+    from tidewater.streaming.changelog import Changelog
+
+    changes, expected = Changelog(scratch, ["k"], every=3), {}
+    rows = lambda values: spark.createDataFrame([*values.items()], "k string, n long")
+    for batch_id in range(8):
+        update = {f"k{batch_id % 4}": batch_id, "hot": batch_id}
+        changes.write(rows(update), batch_id)
+        expected |= update
+    changes.write(rows({"k3": 7, "hot": 7}), 7)
+    current = changes.current(spark, rows({"": 0}).schema)
+    assert {r.k: r.n for r in current.collect()} == expected
+    read = changes.history.read(spark).select(F.input_file_name().alias("f")).distinct().collect()
+    assert {re.search("[a-z]+/batch_id=.", r.f)[0] for r in read} == {"merged/batch_id=5", "changes/batch_id=6", "changes/batch_id=7"}

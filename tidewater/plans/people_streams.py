@@ -19,14 +19,18 @@ from tidewater.functions.messages import message_records
 from tidewater.functions.records import as_text
 from tidewater.operators.relational import cached
 from tidewater.plans.people import TOPIC, topic_transport
-from tidewater.schemas import PERSON, PERSON_FIELDS, STORED_PERSON, STORED_PERSON_FIELDS
+from tidewater.schemas import PERSON, PERSON_FIELDS, PERSON_FILE, STORED_PERSON, STORED_PERSON_FIELDS
+from tidewater.sinks.compaction import DailyFiles
 from tidewater.sinks.fanout import Sink, standard_sinks
 from tidewater.sinks.files import delta_configured, lake_format
+from tidewater.sources.layouts import read_json_files
 from tidewater.sources.streams import stream_json_lines
 from tidewater.sources.topics import KafkaTransport, TopicFolder, read_topic
 from tidewater.storage import new_run_dir
-from tidewater.streaming.changelog import changelog_writer, current_values
-from tidewater.streaming.ingest import (CommittedOffsets, fresh_messages, folder_report, ingest)
+from tidewater.streaming.bounded import BoundedIngest
+from tidewater.streaming.changelog import Changelog
+from tidewater.streaming.ingest import folder_report, fresh_messages, ingest
+from tidewater.streaming.offsets import DeliveredOffsets
 from tidewater.streaming.publish import publish
 from tidewater.streaming.runner import for_each_batch, run_to_end, start
 from tidewater.streaming.time import sliding_count, with_lateness
@@ -44,31 +48,20 @@ LATEST_ORDER = [("timestamp", "desc"), ("partition", "desc"), ("offset", "desc")
 
 
 def delivers_copies(transport) -> bool:
-    """Whether a transport can deliver one position twice within a batch: a
-    topic folder can hold copies; Spark's Kafka source reads each offset once."""
+    """Whether a transport can deliver one position twice: a topic folder can
+    hold copies, in one batch or many; Spark's Kafka source reads each offset once."""
     return not isinstance(transport, KafkaTransport)
 
 
-def guards_offsets(transport) -> bool:
-    """Whether copies reaching a later batch can be dropped by offset: only
-    for a topic folder whose partitions deliver offsets in increasing order
-    (Kafka delivers no copies, and an unordered folder would lose messages)."""
-    return isinstance(transport, TopicFolder) and transport.ordered
-
-
 def run_ingest(spark: SparkSession, transport, run_dir: str, lake_fmt: str | None = None,
                report=None, trigger: dict | None = None) -> list[Sink]:
     """Run the ingest pipeline over ``transport`` until its input is drained;
     returns its sinks (lake, JSON, CSV, Parquet)."""
     sinks = standard_sinks(f"{run_dir}/sinks", lake_format(spark, lake_fmt))
     envelopes = read_topic(spark, TOPIC, transport)
-    unordered = delivers_copies(transport) and not guards_offsets(transport)
-    if unordered:
-        # A copy may come any number of batches later, so every position is remembered.
-        envelopes = envelopes.dropDuplicates(["partition", "offset"])
-    offsets = f"{run_dir}/state/offsets" if guards_offsets(transport) else None
+    offsets = f"{run_dir}/state/offsets" if delivers_copies(transport) else None
     query = ingest(envelopes, PERSON, sinks, f"{run_dir}/checkpoints/ingest", offsets,
-                   report=report, trigger=trigger, deduplicate=guards_offsets(transport))
+                   report=report, trigger=trigger, deduplicate=delivers_copies(transport))
     run_to_end(query)
     return sinks
 
@@ -113,6 +106,48 @@ def ingest_person_topic(spark: SparkSession, tables_dir: str, lake_fmt: str | No
     return stored_rows(spark, sinks[0])
 
 
+def bounded_ingest(spark: SparkSession, transport, run_dir: str, size: int = 100_000,
+                   lake_fmt: str | None = None) -> BoundedIngest:
+    """The ingest of a topic's backlog with at most ``size`` messages of each partition per batch."""
+    sinks = standard_sinks(f"{run_dir}/sinks", lake_format(spark, lake_fmt))
+    return BoundedIngest(read_topic(spark, TOPIC, transport, stream=False), PERSON, sinks, f"{run_dir}/state", size)
+
+
+def ingest_in_bounded_batches(spark: SparkSession, tables_dir: str, size: int = 2000,
+                              run_dir: str | None = None) -> DataFrame:
+    """Consume the topic's backlog into the four sinks in batches of at most
+    ``size`` messages of each partition. Returns the ledger: what each batch
+    read, stored and set aside. An earlier ``run_dir`` continues that run."""
+    job = bounded_ingest(spark, topic_transport(spark, tables_dir), run_dir or new_run_dir(spark, "bounded"), size)
+    job.run()
+    return job.ledger()
+
+
+def compact_landed_people(spark: SparkSession, tables_dir: str, appends: int = 4,
+                          rows_per_file: int = 5_000_000) -> DataFrame:
+    """Land the topic's person rows in ``appends`` batches, in offset order, and
+    compact them by UTC day after every second batch and the last. Returns the compacted rows."""
+    run = new_run_dir(spark, "compact")
+    messages = read_topic(spark, TOPIC, topic_transport(spark, tables_dir), stream=False)
+    longest = messages.groupBy("partition").agg(F.countDistinct("offset").alias("n")).agg(F.max("n")).first()[0]
+    landing = Sink("parquet", f"{run}/landing")
+    days = DailyFiles(landing.path, f"{run}/days", rows_per_file=rows_per_file)
+
+    def compact_every_second(batch_id: int) -> None:
+        if batch_id % 2:
+            days.compact(spark)
+
+    BoundedIngest(messages, PERSON, [landing], f"{run}/state", -(-(longest or 1) // appends)).run(compact_every_second)
+    days.compact(spark)
+    return days.read(spark).select(*STORED_PERSON_FIELDS, "day")
+
+
+def recover_person_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every person record of the files in ``landing_dir``, whatever their layout,
+    so records in arrays, pretty-printed records and split names are not lost."""
+    return read_json_files(spark, landing_dir, PERSON_FILE)
+
+
 def per_batch_timestamp_report(spark: SparkSession, tables_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """The ingest pipeline's per-batch report, stored: for each micro-batch
@@ -122,7 +157,7 @@ def per_batch_timestamp_report(spark: SparkSession, tables_dir: str,
     run = new_run_dir(spark, "report")
     transport = topic_transport(spark, tables_dir)
     if max_files_per_trigger:
-        transport = TopicFolder(transport.path, transport.glob, max_files_per_trigger, transport.ordered)
+        transport = replace(transport, max_files_per_trigger=max_files_per_trigger)
     run_ingest(spark, transport, run, "parquet", report=folder_report(f"{run}/report", PERSON_FIELDS))
     return spark.read.parquet(f"{run}/report").select("batch_id", "timestamp", *PERSON_FIELDS, "rank")
 
@@ -139,10 +174,9 @@ def sliding_counts(spark: SparkSession, transport, run_dir: str, size: str = "10
     # Copies of a message share its publish time, so the watermark bounds this state.
     once = timed.dropDuplicatesWithinWatermark(["partition", "offset"])
     counts = sliding_count(once, "timestamp", ["value"], size, slide)
-    run_to_end(for_each_batch(counts, changelog_writer(f"{run_dir}/counts"), f"{run_dir}/checkpoint",
-                              trigger=trigger, mode="update"))
-    return current_values(spark, f"{run_dir}/counts", ["window_start", "window_end", "value"],
-                          SLIDING_COUNT_SCHEMA).select("window_start", "window_end", "value", "count")
+    changes = Changelog(f"{run_dir}/counts", ["window_start", "window_end", "value"])
+    run_to_end(for_each_batch(counts, changes.write, f"{run_dir}/checkpoint", trigger=trigger, mode="update"))
+    return changes.current(spark, SLIDING_COUNT_SCHEMA)
 
 
 def sliding_person_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
@@ -163,12 +197,12 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
     ``MERGE INTO`` that touches only changed keys; otherwise each batch writes
     a merged snapshot of the table under its batch id."""
     table = f"{run_dir}/people"
-    offsets = CommittedOffsets(f"{run_dir}/state/offsets") if guards_offsets(transport) else None
+    offsets = DeliveredOffsets(f"{run_dir}/state/offsets") if delivers_copies(transport) else None
     use_delta = fmt == "delta" or (fmt is None and delta_configured(spark))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        committed = offsets.before(batch.sparkSession, batch_id) if offsets else None
-        records = message_records(fresh_messages(batch, committed, delivers_copies(transport)),
+        delivered = offsets.before(batch.sparkSession, batch_id) if offsets else None
+        records = message_records(fresh_messages(batch, delivered, delivers_copies(transport)),
                                   PERSON).where(F.col("id").isNotNull())
         with cached(records) as kept:
             if use_delta:
@@ -176,7 +210,7 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
             else:
                 merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
             if offsets:
-                offsets.record(kept, committed, batch_id)
+                offsets.record(batch, batch_id)
 
     run_to_end(for_each_batch(read_topic(spark, TOPIC, transport), merge, f"{run_dir}/checkpoint",
                               trigger=trigger))

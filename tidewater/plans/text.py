@@ -12,7 +12,7 @@ from tidewater.plans.tables import load
 from tidewater.sources.files import read_text
 from tidewater.sources.streams import stream_text
 from tidewater.storage import new_run_dir
-from tidewater.streaming.changelog import changelog_writer, current_values
+from tidewater.streaming.changelog import Changelog
 from tidewater.streaming.runner import for_each_batch, run_to_end
 
 TABLE = "text_lines"
@@ -56,9 +56,10 @@ def stream_word_count(spark: SparkSession, landing_dir: str, max_files_per_trigg
     """
     run = run_dir or new_run_dir(spark, "word-stream")
     counts = count_words(stream_text(spark, landing_dir, max_files_per_trigger), "value")
-    run_to_end(for_each_batch(counts, changelog_writer(f"{run}/counts"), f"{run}/checkpoint", mode="update"))
+    changes = Changelog(f"{run}/counts", ["word"])
+    run_to_end(for_each_batch(counts, changes.write, f"{run}/checkpoint", mode="update"))
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    return current_values(spark, f"{run}/counts", ["word"], schema).select("word", "count")
+    return changes.current(spark, schema)
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.

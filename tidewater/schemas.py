@@ -21,6 +21,19 @@ PERSON_FIELDS = [f.name for f in PERSON.fields]
 STORED_PERSON = T.StructType(PERSON.fields + [T.StructField("timestamp", T.TimestampType())])
 STORED_PERSON_FIELDS = [f.name for f in STORED_PERSON.fields]
 
+# A person record as older and newer producers write it to files: with one name or its parts.
+PERSON_FILE = T.StructType([
+    T.StructField("id", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("firstname", T.StringType()),
+    T.StructField("middlename", T.StringType()),
+    T.StructField("lastname", T.StringType()),
+    T.StructField("dob_year", T.IntegerType()),
+    T.StructField("dob_month", T.IntegerType()),
+    T.StructField("gender", T.StringType()),
+    T.StructField("salary", T.IntegerType()),
+])
+
 # The message envelope of a topic, as Spark's Kafka source yields it.
 ENVELOPE = T.StructType(
     [
@@ -57,6 +70,14 @@ SHOP_ORDER = T.StructType(
     ]
 )
 
+# A user profile as the user service exports it.
+USER = T.StructType(
+    [T.StructField("registration_dttm", T.TimestampType()), T.StructField("id", T.IntegerType())]
+    + [T.StructField(name, T.StringType()) for name in (
+        "first_name", "last_name", "email", "gender", "ip_address", "cc", "country", "birthdate")]
+    + [T.StructField("salary", T.DoubleType()), T.StructField("title", T.StringType()), T.StructField("comments", T.StringType())]
+)
+
 # A car of a train.
 CAR = T.StructType(
     [

@@ -127,7 +127,8 @@ def read_folder(spark: SparkSession, kind: str, path: str, schema: T.StructType)
     if kind == "json":
         df = spark.read.options(**LOSSLESS_JSON).schema(schema).json(path)
     elif kind == "csv":
-        df = spark.read.options(**LOSSLESS_CSV).schema(schema).csv(path)
+        # Without a header the first line break may lie in a value, so it cannot tell the separator.
+        df = spark.read.options(**LOSSLESS_CSV, lineSep="\n").schema(schema).csv(path)
     else:
         df = spark.read.format(kind).load(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

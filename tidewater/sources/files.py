@@ -22,8 +22,6 @@ LOSSLESS_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
     "multiLine": "true",
-    # Else the reader takes the first line break, which may lie in a value, for the separator.
-    "lineSep": "\n",
 }
 
 # JSON options that keep timestamps to the microsecond with their zone.
@@ -52,7 +50,9 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False, schema: T.Stru
     """Delimited files with header names.
 
     Without ``infer`` or ``schema`` every column is a string. ``lossless`` reads
-    files written with the same option set (see ``LOSSLESS_CSV``).
+    files written with the same option set (see ``LOSSLESS_CSV``). Records may end
+    in LF or CR LF: the reader goes by the first line end of a file, its header's. Each
+    file is read by one task; ``read_csv_records`` splits large ones.
     """
     reader = spark.read.options(**(LOSSLESS_CSV if lossless else {}))
     reader = reader.options(header=str(header).lower(), sep=sep, **options)

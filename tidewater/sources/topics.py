@@ -33,15 +33,11 @@ class KafkaTransport:
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """A folder of envelope Parquet files. ``ordered`` declares that each
-    partition's offsets arrive in increasing order from file to file, as the
-    folder publisher writes them; only then can a consumer drop a message
-    whose offset an earlier batch already passed."""
+    """A folder of envelope Parquet files."""
 
     path: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
-    ordered: bool = False
 
 
 def read_topic(spark: SparkSession, topic: str, transport, starting_offsets: str = "earliest",

@@ -1,9 +1,8 @@
 """Storing the output of update-mode aggregates.
 
 In update mode each micro-batch emits only the keys whose value changed,
-with their new running value. The changelog sink appends those rows under
-their batch id (replacing the batch's partition, so a replayed batch changes
-nothing); the current table is then, per key, the row of the latest batch.
+with their new running value. The changelog keeps those rows; the current table
+is, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -14,35 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sinks.files import BATCH_COLUMN, append_parquet
-from tidewater.storage import exists
-from tidewater.streaming.runner import BatchFunction
+from tidewater.sinks.files import BATCH_COLUMN
+from tidewater.streaming.history import BatchHistory
 
 
-def changelog_writer(path: str) -> BatchFunction:
-    """A ``foreachBatch`` function that appends each batch's updated rows."""
+class Changelog:
+    """The updated rows of every batch, one current row per ``keys``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_parquet(batch, path, batch_id=batch_id)
+    def __init__(self, path: str, keys: Sequence[str], every: int = 20):
+        self.keys = list(keys)
+        self.history = BatchHistory(path, self._latest, every)
 
-    return write
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch's updated rows; serves as a ``foreachBatch`` function."""
+        self.history.add(batch, batch_id)
 
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The current rows, in the columns of ``schema``."""
+        rows = self.history.read(spark)
+        return spark.createDataFrame([], schema) if rows is None else self._latest(rows).select(*schema.names)
 
-def current_values(spark: SparkSession, path: str, keys: Sequence[str],
-                   schema: T.StructType | None = None) -> DataFrame:
-    """Per key, the values written by the latest batch.
-
-    A per-key ``max_by`` that Spark combines map-side, so a key updated in
-    every batch costs one row per task in the shuffle. When no batch wrote
-    anything the result is an empty table of ``schema``.
-    """
-    if not exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(f"no changelog at {path}")
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Per key, the row of the latest batch. Combined map-side, so a key updated in
+        every batch costs one row per task in the shuffle."""
+        values = [c for c in rows.columns if c not in (*self.keys, BATCH_COLUMN)]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max(BATCH_COLUMN).alias(BATCH_COLUMN), F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH_COLUMN)

@@ -2,13 +2,13 @@
 
 Per micro-batch:
 
-1. drop messages at or below the offsets that earlier batches committed for
-   their partition, then keep each (partition, offset) once, so redelivered
-   copies count once while producer retries (new offsets) stay;
+1. drop messages that earlier batches delivered, then keep each (partition,
+   offset) once, so redelivered copies count once while producer retries (new
+   offsets) stay;
 2. decode every payload into records that carry the publish time;
 3. keep the batch in memory, write it to every sink in order under the batch
    id (a replayed batch replaces its own output), run the report apart from
-   the sinks, and record the batch's committed offsets;
+   the sinks, and record the batch's offsets;
 4. release the batch.
 
 Late messages are kept: nothing stateful follows the lateness bound.
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -28,9 +27,9 @@ from pyspark.sql import types as T
 from tidewater.functions.messages import message_records
 from tidewater.operators.ranking import first_per_group
 from tidewater.sinks.fanout import Sink, fan_out
-from tidewater.sinks.files import BATCH_COLUMN, append_parquet
+from tidewater.sinks.files import append_parquet
 from tidewater.sources.topics import distinct_messages
-from tidewater.storage import exists
+from tidewater.streaming.offsets import DeliveredOffsets, in_intervals
 from tidewater.streaming.runner import for_each_batch
 from tidewater.streaming.time import with_lateness
 
@@ -68,64 +67,35 @@ def folder_report(path: str, fields: Sequence[str]) -> Report:
     return report
 
 
-@dataclass
-class CommittedOffsets:
-    """Highest offset per partition that batches up to each batch id have
-    delivered, one small snapshot per batch (one row per topic partition)."""
-
-    path: str
-
-    def before(self, spark, batch_id: int) -> DataFrame | None:
-        prev = f"{self.path}/{BATCH_COLUMN}={batch_id - 1}"
-        if batch_id == 0 or not exists(spark, prev):
-            return None
-        return spark.read.parquet(prev)
-
-    def record(self, messages: DataFrame, previous: DataFrame | None, batch_id: int) -> None:
-        current = messages.groupBy("partition").agg(F.max("offset").alias("max_offset"))
-        if previous is not None:
-            current = current.unionByName(previous).groupBy("partition").agg(
-                F.max("max_offset").alias("max_offset"))
-        append_parquet(current, self.path, batch_id=batch_id, files=1)
-
-
-def fresh_messages(batch: DataFrame, committed: DataFrame | None, deduplicate: bool = True) -> DataFrame:
-    """Messages of a batch beyond what earlier batches delivered, each once.
+def fresh_messages(batch: DataFrame, delivered: DataFrame | None, deduplicate: bool = True) -> DataFrame:
+    """Messages of a batch outside the intervals that earlier batches delivered, each once.
 
     ``deduplicate=False`` skips the shuffle that collapses copies within the
     batch, for sources that deliver each position once (Spark's Kafka source
     reads every offset once per checkpoint)."""
-    if committed is not None:
-        # One row per topic partition, so it is bounded by the topic's partition count.
-        hwm = F.broadcast(committed.select(F.col("partition").alias("_p"), F.col("max_offset").alias("_m")))
-        batch = (batch.join(hwm, batch["partition"] == hwm["_p"], "left")
-                 .where(F.col("_m").isNull() | (F.col("offset") > F.col("_m")))
-                 .drop("_p", "_m"))
+    if delivered is not None:
+        batch = in_intervals(batch, delivered, inside=False)
     return distinct_messages(batch) if deduplicate else batch
 
 
-def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets: CommittedOffsets | None,
+def ingest_batch_function(schema: T.StructType, sinks: Sequence[Sink], offsets: DeliveredOffsets | None,
                           report: Report | None = None,
                           level: StorageLevel = StorageLevel.MEMORY_AND_DISK, deduplicate: bool = True):
     """The per-batch logic of the ingest pipeline (usable on a batch table too).
 
-    ``offsets`` guards against copies reaching a later batch; give it only
-    when each partition's offsets arrive in increasing order, or it would
-    drop messages that arrive out of order."""
+    ``offsets`` guards against copies reaching a later batch."""
     fields = [f.name for f in schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        committed = offsets.before(spark, batch_id) if offsets else None
-        records = message_records(fresh_messages(batch, committed, deduplicate), schema)
+        delivered = offsets.before(spark, batch_id) if offsets else None
+        records = message_records(fresh_messages(batch, delivered, deduplicate), schema)
 
         def after(kept: DataFrame) -> None:
             if report:
                 report(kept, batch_id)
-            # Offsets of messages that decode to nothing need no guard: a
-            # repeat of such a message again decodes to nothing.
             if offsets:
-                offsets.record(kept, committed, batch_id)
+                offsets.record(batch, batch_id)
 
         fan_out(records, sinks, batch_id, columns=[*fields, "timestamp"], level=level, after=after)
 
@@ -138,11 +108,10 @@ def ingest(envelopes: DataFrame, schema: T.StructType, sinks: Sequence[Sink], ch
     """Start the ingest pipeline on a stream of envelope rows of one topic.
 
     ``checkpoint`` and ``offsets_path`` belong to this query alone; the sinks'
-    batch partitions are tied to its batch ids. ``offsets_path`` turns on the
-    committed-offset guard, for sources whose partitions deliver offsets in
-    increasing order. Returns the started query.
+    batch partitions are tied to its batch ids. ``offsets_path`` remembers
+    delivered offsets there, for sources that may deliver a message again. Returns the started query.
     """
     timed = with_lateness(envelopes, "timestamp", lateness)
-    offsets = CommittedOffsets(offsets_path) if offsets_path else None
+    offsets = DeliveredOffsets(offsets_path) if offsets_path else None
     fn = ingest_batch_function(schema, sinks, offsets, report, deduplicate=deduplicate)
     return for_each_batch(timed, fn, checkpoint, trigger=trigger, mode="update", name=name)
