@@ -34,7 +34,7 @@ from tidewater.streaming.offsets import DeliveredOffsets
 from tidewater.streaming.publish import publish
 from tidewater.streaming.runner import for_each_batch, run_to_end, start
 from tidewater.streaming.time import sliding_count, with_lateness
-from tidewater.streaming.upsert import merge_batch, merge_batch_into_delta, read_snapshot
+from tidewater.streaming.upsert import KeyedTable, merge_batch_into_delta
 
 SLIDING_COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -194,9 +194,10 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
     never replaces a newer record. Returns the table.
 
     With Delta (``fmt="delta"``, or configured in the session) each batch is a
-    ``MERGE INTO`` that touches only changed keys; otherwise each batch writes
-    a merged snapshot of the table under its batch id."""
+    ``MERGE INTO`` that touches only changed keys; otherwise each batch rewrites
+    the buckets of ids it holds."""
     table = f"{run_dir}/people"
+    people = KeyedTable(table, ["id"], LATEST_ORDER)
     offsets = DeliveredOffsets(f"{run_dir}/state/offsets") if delivers_copies(transport) else None
     use_delta = fmt == "delta" or (fmt is None and delta_configured(spark))
 
@@ -208,7 +209,7 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
             if use_delta:
                 merge_batch_into_delta(kept, table, ["id"], LATEST_ORDER)
             else:
-                merge_batch(kept, table, ["id"], LATEST_ORDER, batch_id)
+                people.merge(kept, batch_id)
             if offsets:
                 offsets.record(batch, batch_id)
 
@@ -216,7 +217,7 @@ def latest_records(spark: SparkSession, transport, run_dir: str, fmt: str | None
                               trigger=trigger))
     if use_delta:
         return spark.read.format("delta").load(table).select(*STORED_PERSON_FIELDS)
-    current = read_snapshot(spark, table)
+    current = people.read(spark)
     if current is None:
         return spark.createDataFrame([], STORED_PERSON)
     return current.select(*STORED_PERSON_FIELDS)

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sinks.files import BATCH_COLUMN, append_parquet
-from tidewater.storage import exists, partition_values
+from tidewater.sinks.files import BATCH_COLUMN
+from tidewater.sinks.manifest import Manifest
+from tidewater.storage import partition_values
 
 
 def utc_day(time: str) -> Column:
@@ -40,14 +41,14 @@ class DailyFiles:
 
     def compact(self, spark: SparkSession) -> bool:
         """Include all batches landed since the last run; returns whether there were any."""
-        manifest, included = self._current(spark)
+        folders, included = self._manifest.current(spark)
         fresh = self._landed(spark, included)
         if fresh is None:
             return False
         latest = max(int(v) for v in partition_values(spark, self.landing, BATCH_COLUMN))
         fresh = fresh.where(F.col(BATCH_COLUMN) <= latest).drop(BATCH_COLUMN)
         touched = {r.day for r in fresh.select(utc_day(self.time).alias("day")).distinct().collect()}
-        old = self._files(spark, {day: folder for day, folder in manifest.items() if day in touched})
+        old = self._files(spark, {day: name for day, name in folders.items() if day in touched})
         rows = fresh if old is None else fresh.unionByName(old)
         rows = rows.withColumn("day", utc_day(self.time))
 
@@ -59,28 +60,22 @@ class DailyFiles:
         (rows.repartition("day", "_part").drop("_day", "_row", "_parts", "_part").write.partitionBy("day")
          .option("maxRecordsPerFile", self.rows_per_file).parquet(f"{self.path}/{folder}"))
 
-        current = [*({**manifest, **dict.fromkeys(touched, folder)}).items()]
-        days = spark.createDataFrame([(day, name, latest) for day, name in current], "day date, folder string, included int")
-        append_parquet(days, f"{self.path}/manifest", batch_id=latest, files=1)
+        self._manifest.store(spark, {**folders, **dict.fromkeys(touched, folder)}, latest)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every landed row with its ``day``: the compacted days and the batches that came later."""
-        manifest, included = self._current(spark)
-        parts = [self._files(spark, manifest), self._landed(spark, included)]
+        folders, included = self._manifest.current(spark)
+        parts = [self._files(spark, folders), self._landed(spark, included)]
         parts = [p.drop(BATCH_COLUMN) for p in parts if p is not None]
         if not parts:
             raise FileNotFoundError(f"nothing has landed in {self.landing}")
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return rows.withColumn("day", utc_day(self.time))
 
-    def _current(self, spark: SparkSession) -> tuple[dict, int]:
-        """The folder of each day, and the last batch that these folders include."""
-        versions = [int(v) for v in partition_values(spark, f"{self.path}/manifest", BATCH_COLUMN)]
-        if not versions:
-            return {}, -1
-        rows = spark.read.parquet(f"{self.path}/manifest/{BATCH_COLUMN}={max(versions)}").collect()
-        return {r.day: r.folder for r in rows}, max(versions)
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(f"{self.path}/manifest", "date")
 
     def _landed(self, spark: SparkSession, included: int) -> DataFrame | None:
         """The batches after ``included``."""
@@ -88,8 +83,8 @@ class DailyFiles:
             return None
         return spark.read.parquet(self.landing).where(F.col(BATCH_COLUMN) > included)
 
-    def _files(self, spark: SparkSession, manifest: dict) -> DataFrame | None:
+    def _files(self, spark: SparkSession, folders: dict) -> DataFrame | None:
         """The compacted rows of these days."""
         name = lambda day: "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-        paths = [f"{self.path}/{folder}/day={name(day)}" for day, folder in manifest.items()]
+        paths = [f"{self.path}/{folder}/day={name(day)}" for day, folder in folders.items()]
         return spark.read.parquet(*paths) if paths else None

@@ -1,56 +1,71 @@
 """A table keyed by id that each micro-batch merges into.
 
-Each batch writes a full snapshot of the table under its batch id: the
-previous batch's snapshot and the batch's own rows, reduced to one row per
-key by the table's order. A replayed batch reads the same previous snapshot
-and writes the same result, so it leaves the table unchanged.
+The keys are dealt into buckets. A batch rewrites only the buckets that hold
+its keys and leaves the files of all others alone, so its cost follows the batch
+and not the table. A manifest says which version of each bucket is current. A
+replayed batch starts from the same earlier versions, so it leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import OrderKey, first_per_group
-from tidewater.sinks.files import BATCH_COLUMN, append_parquet
-from tidewater.storage import exists, partition_values
+from tidewater.sinks.files import BATCH_COLUMN
+from tidewater.sinks.manifest import Manifest
+from tidewater.storage import exists
 
+BUCKET = "_bucket"
 
-def latest_snapshot_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """The highest batch id (below ``before``, when given) with a snapshot under ``path``."""
-    ids = [int(v) for v in partition_values(spark, path, BATCH_COLUMN)]
-    ids = [i for i in ids if before is None or i < before]
-    return max(ids) if ids else None
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``keys`` under ``path``: the first in ``order`` of all rows merged so far.
 
-def read_snapshot(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
-    """The table as of ``batch_id`` (default: the latest snapshot)."""
-    if batch_id is None:
-        batch_id = latest_snapshot_id(spark, path)
-    if batch_id is None:
-        return None
-    target = f"{path}/{BATCH_COLUMN}={batch_id}"
-    if not exists(spark, target):
-        return None
-    return spark.read.parquet(target)
+    ``buckets`` is fixed with the first batch; a bucket should stay small enough to be rewritten by one task."""
 
+    path: str
+    keys: Sequence[str]
+    order: Sequence[OrderKey]
+    buckets: int = 32
 
-def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[OrderKey],
-                batch_id: int) -> None:
-    """Merge a batch's rows into the keyed table: per key, the row first in
-    ``order`` among the previous snapshot and the batch wins.
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch's rows. The reduction is a per-key aggregate combined
+        map-side, so a hot key costs one row per task in the shuffle."""
+        spark = batch.sparkSession
+        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        touched = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+        folders, _ = self._manifest.current(spark, before=batch_id)
+        old = self._rows(spark, {b: v for b, v in folders.items() if b in touched})
+        if old is not None:
+            rows = rows.unionByName(old)
+        keep = [c for c in batch.columns if c not in self.keys]
+        merged = first_per_group(rows, [BUCKET, *self.keys], self.order, keep=keep)
+        version = f"rows/{BATCH_COLUMN}={batch_id}"
+        # A bucket's rows come from one task, so a bucket is one file.
+        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(f"{self.path}/{version}"))
+        self._manifest.store(spark, {**folders, **dict.fromkeys(touched, version)}, batch_id)
 
-    The reduction is a per-key aggregate of a struct, combined map-side, so
-    a hot key costs one row per task in the shuffle.
-    """
-    spark = batch.sparkSession
-    prior = latest_snapshot_id(spark, path, before=batch_id)
-    previous = read_snapshot(spark, path, prior) if prior is not None else None
-    rows = batch if previous is None else batch.unionByName(previous)
-    keep = [c for c in batch.columns if c not in keys]
-    merged = first_per_group(rows, keys, order, keep=keep)
-    append_parquet(merged, path, batch_id=batch_id)
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current rows, or None before the first merge."""
+        rows = self._rows(spark, self._manifest.current(spark)[0])
+        return None if rows is None else rows.drop(BUCKET)
+
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(f"{self.path}/manifest", "int")
+
+    def _rows(self, spark: SparkSession, folders: dict) -> DataFrame | None:
+        paths = [f"{self.path}/{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()]
+        if not paths:
+            return None
+        rows = spark.read.parquet(*paths)
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
 
 
 def merge_batch_into_delta(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[OrderKey]) -> None:
