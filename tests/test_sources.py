@@ -29,6 +29,7 @@ def test_whole_documents_one_record_per_element(spark, scratch):
     assert docs.records.columns == ["array", "dict", "int", "string"]
     got = sorted((tuple(r.array or []), r.int, r.string) for r in docs.records.collect())
     assert got == [((), 6, None), ((1, 2), 5, "s"), ((3,), None, "only")]
+    assert docs.records.count() > 0 and docs.count_unreadable() == 1
     assert [os.path.basename(r._file) for r in docs.unreadable.collect()] == ["c.json"]
 
 

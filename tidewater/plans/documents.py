@@ -2,13 +2,11 @@
 
 Each file is one document: a top-level array gives one record per element,
 an object one record, and an unreadable (for example truncated) document
-none -- it is counted and logged instead.
+none; ``unreadable_documents`` lists these.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +15,6 @@ from tidewater.operators.relational import project
 from tidewater.schemas import COLOR
 from tidewater.sources.files import read_json_documents
 
-log = logging.getLogger(__name__)
-
 # Columns of keyed records; their names are SQL keywords.
 KEYED = T.StructType([
     T.StructField("array", T.ArrayType(T.LongType())),
@@ -55,12 +51,8 @@ def as_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def inferred_records(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """Records of every document in ``folder``; logs how many documents were unreadable."""
-    docs = read_json_documents(spark, folder, schema)
-    bad = docs.unreadable.count()
-    if bad:
-        log.warning("%d unreadable JSON documents under %s", bad, folder)
-    return docs.records
+    """Records of every readable document in ``folder``; see ``unreadable_documents`` for the others."""
+    return read_json_documents(spark, folder, schema).records
 
 
 def unreadable_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.records import encode_json
+from tidewater.operators.chains import chain_ends
 from tidewater.operators.joins import lookup_join
 from tidewater.operators.relational import derive, preview, sql, where_equal, where_range
 from tidewater.plans.tables import load
@@ -104,6 +105,22 @@ def read_orders_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, infer=True)
 
 
+def order_totals_after_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each first order is worth after its refunds and the refunds of those, per currency.
+
+    A first order has no parent in the table. ``refunds`` counts its refunds in
+    the currency (null is one of its own) and ``net_total`` adds up all totals, rounded to
+    cents. Orders whose parents form a circle are left out."""
+    orders = load(spark, tables_dir, TABLE).select("id", "parent_id", "currency", "total").dropDuplicates(["id"])
+    parents = orders.select(F.col("id").alias("next"))
+    links = orders.where("parent_id != 0").select("id", F.col("parent_id").alias("next")).join(parents, "next", "left_semi")
+    links = links.select("id", "next")
+    refunds = orders.join(chain_ends(links), "id").select(F.col("end").alias("order_id"), "currency", "total", F.lit(1).alias("refund"))
+    firsts = orders.join(links, "id", "left_anti").select(F.col("id").alias("order_id"), "currency", "total", F.lit(0).alias("refund"))
+    return firsts.unionByName(refunds).groupBy("order_id", "currency").agg(
+        F.sum("refund").alias("refunds"), F.round(F.sum("total"), 2).alias("net_total"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
 PENDING_ORDERS_REFERENCE_SQL = "SELECT * FROM shop_orders WHERE status = 'pending'"
 ORDERS_TOTAL_ABOVE_40_REFERENCE_SQL = "SELECT * FROM shop_orders WHERE total > 40"
@@ -117,3 +134,11 @@ JOIN (VALUES ('pending', 1), ('processing', 2), ('on-hold', 3), ('completed', 4)
              ('cancelled', 5), ('refunded', 6), ('failed', 7), (NULL, 0)) AS s(status, stage)
   ON o.status = s.status
 """
+ORDER_TOTALS_REFERENCE_SQL = """
+WITH RECURSIVE o AS (SELECT DISTINCT ON (id) id, parent_id, currency, total FROM shop_orders),
+chain AS (
+  SELECT id AS order_id, id FROM o WHERE parent_id = 0 OR parent_id NOT IN (SELECT id FROM o)
+  UNION ALL SELECT order_id, o.id FROM chain JOIN o ON o.parent_id = chain.id AND o.parent_id <> 0)
+SELECT order_id, currency, count(*) FILTER (WHERE id <> order_id) AS refunds, round(sum(total), 2) AS net_total
+FROM chain JOIN o USING (id) GROUP BY order_id, currency
+"""

@@ -266,6 +266,34 @@ def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(hourly, "hour", "reason", name="messages")
 
 
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that payloads really carry, to show what the person schema drops or nulls: per
+    top-level field name and value type, the records that have it and when the first and last were published.
+
+    ``int`` is a whole number of 32 bits; other numbers are ``number``. If a record repeats a name, its last value counts."""
+    decodable = decode_json_column("value", PERSON).isNotNull()
+    messages = topic_messages(spark, tables_dir).where(decodable)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = as_text("value")
+    alone, many = F.from_json(text, "map<string,variant>", strict), F.from_json(text, "array<map<string,variant>>", strict)
+    objects = F.when(text.rlike(r"^\s*\["), many).otherwise(F.array(alone))
+
+    def last_values(fields):
+        names, backward = F.map_keys(fields), F.reverse(F.map_keys(fields))
+        value = lambda name: F.element_at(F.map_values(fields), (-F.array_position(backward, name)).cast("int"))
+        return F.transform(F.array_distinct(names), lambda name: F.struct(name.alias("field"), value(name).alias("value")))
+
+    fields = messages.select("timestamp", F.explode(objects).alias("_o")).select("timestamp", F.explode(last_values(F.col("_o"))).alias("_f"))
+    value = F.col("_f.value")
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+    type_ = F.when(value.isNull(), "null").when((kind == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull(), "int")
+    for written, name in names.items():
+        type_ = type_.when(kind == written, name)
+    return fields.groupBy(F.col("_f.field").alias("field"), type_.otherwise("number").alias("type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+
+
 def delivery_quality_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: envelope rows read, distinct messages (positions),
     exact redeliveries (rows beyond one per position), and producer retries:
