@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import documents, one_row_per_text, stored
+from tidewater.llm.frames import ROW_ID, documents, one_row_per_text, stored, told_apart
 from tidewater.storage import new_run_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,7 +62,7 @@ def find_copies(docs: DataFrame, index: DigestIndex | None = None, deliveries: i
     digests = stored(docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest")), "digests")
     low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = ((high or 0) - (low or 0)) // deliveries + 1
-    number = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / width), F.lit(deliveries - 1))
+    number = F.coalesce(F.expr(f"({high or 0}L - doc_id) div {width}L"), F.lit(deliveries - 1))
     for k in range(deliveries):
         index.add(digests.where(number == k))
     groups = digests.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.rows(), "digest")
@@ -77,7 +77,8 @@ def find_copies(docs: DataFrame, index: DigestIndex | None = None, deliveries: i
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text stays, with all their columns."""
-    return one_row_per_text(docs, stored(find_copies(docs).select("doc_id", "kept"), "copies"))
+    docs = told_apart(docs)
+    return one_row_per_text(docs, find_copies(docs.select(F.col(ROW_ID).alias("doc_id"), "text")))
 
 
 def find_document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,19 +32,36 @@ def narrow(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+#: The column that tells the rows of a table apart.
+ROW_ID = "_row_id"
+
+
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row_id``: the ``doc_id`` where only one text has it, else a hash of
+    id and text from 2**62 up. So null and shared ids cost no document; rows equal in both are one document."""
+    texts = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    shared = texts.where("low != high or doc_id is null").select(F.col("doc_id").alias("_shared"), F.lit(True).alias("_found"))
+    shared = stored(shared, "shared-ids")
+    own = F.col("doc_id").cast("long")
+    if shared.isEmpty():
+        return docs.withColumn(ROW_ID, own)
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    rows = docs.join(narrow(shared), F.col("doc_id").eqNullSafe(F.col("_shared")), "left")
+    return rows.withColumn(ROW_ID, F.when(F.col("_found"), hashed).otherwise(own)).drop("_shared", "_found")
+
+
 def one_row_per_text(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document stays.
+    """The rows of ``docs``, told apart, whose document stays, without their ``_row_id``.
 
-    ``verdicts`` is a stored table of ``doc_id``, ``kept``, one row per row of
-    ``docs``. Rows that repeat a kept ``doc_id`` are repeats of one document, so one of them
-    stays. Rows without a ``doc_id`` cannot be told apart and all stay.
+    ``verdicts`` has ``doc_id``, a ``_row_id`` of ``docs``, and ``kept``, one row per
+    row of ``docs``. Of rows that repeat one document, one stays.
     """
-    known = verdicts.where("doc_id is not null")
-    dropped = stored(known.where("not kept").select("doc_id").distinct(), "dropped")
-    rest = docs.join(narrow(dropped), "doc_id", "left_anti")
-    repeated = stored(known.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    verdicts = stored(verdicts.select(F.col("doc_id").alias(ROW_ID), "kept"), "verdicts")
+    dropped = stored(verdicts.where("not kept").select(ROW_ID).distinct(), "dropped")
+    rest = docs.join(narrow(dropped), ROW_ID, "left_anti")
+    repeated = stored(verdicts.where("kept").groupBy(ROW_ID).count().where("count > 1").select(ROW_ID), "repeated")
     if repeated.isEmpty():
-        return rest
+        return rest.drop(ROW_ID)
     repeated = narrow(repeated)
-    single = rest.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    single = rest.join(repeated, ROW_ID, "left_anti")
+    return single.unionByName(rest.join(repeated, ROW_ID, "left_semi").dropDuplicates([ROW_ID])).drop(ROW_ID)

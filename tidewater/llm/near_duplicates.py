@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.frames import documents, narrow, one_row_per_text, stored
+from tidewater.llm.frames import ROW_ID, documents, narrow, one_row_per_text, stored, told_apart
 from tidewater.llm.words import blocks, mix
 
 WORDS = 5
@@ -256,8 +256,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are the first of their group of near-duplicates."""
-    found = near_duplicates(docs).select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
-    return one_row_per_text(docs, stored(found, "near-duplicates"))
+    docs = told_apart(docs)
+    found = near_duplicates(docs.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    return one_row_per_text(docs, found.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def group_documents(spark: SparkSession, tables: str) -> DataFrame:
