@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import types as T
 
 from tidewater.schemas import CAR
@@ -25,11 +26,12 @@ def _write(folder, files):
 def test_whole_documents_one_record_per_element(spark, scratch):
     folder = local_path(f"{scratch}/docs")
     _write(folder, DOCS)
-    docs = read_json_documents(spark, folder)
+    seen = Observation()
+    docs = read_json_documents(spark, folder, observation=seen)
     assert docs.records.columns == ["array", "dict", "int", "string"]
     got = sorted((tuple(r.array or []), r.int, r.string) for r in docs.records.collect())
     assert got == [((), 6, None), ((1, 2), 5, "s"), ((3,), None, "only")]
-    assert docs.records.count() > 0 and docs.count_unreadable() == 1
+    assert docs.records.count() > 0 and seen.get["unreadable"] == 1
     assert [os.path.basename(r._file) for r in docs.unreadable.collect()] == ["c.json"]
 
 

@@ -79,12 +79,6 @@ class JsonDocuments:
 
     records: DataFrame
     unreadable: DataFrame
-    observed: Observation
-
-    def count_unreadable(self) -> int:
-        """How many documents gave no records because they were unreadable, as seen by the first
-        action on ``records``; waits for that action, and reads nothing itself."""
-        return self.observed.get["unreadable"]
 
 
 def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
@@ -99,13 +93,13 @@ def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                        sampling_ratio: float = 1.0) -> JsonDocuments:
+                        sampling_ratio: float = 1.0, observation: Observation | None = None) -> JsonDocuments:
     """Read every file under ``path`` as one JSON document.
 
     A top-level array gives one record per element, an object one record, and
     an unreadable (for example truncated) document none; those documents are
-    listed in ``unreadable`` by file name, and counted while ``records`` are read. With a
-    given schema reading the records reads each document once. The schema is inferred from all
+    listed in ``unreadable`` by file name. An ``observation`` counts them as its metric
+    ``unreadable`` while ``records`` are read, so with a given schema each document is read once. The schema is inferred from all
     documents (fields sorted by name) unless given. Each document is parsed
     in one task, so a single document must fit a task's memory.
     """
@@ -113,10 +107,10 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | N
     docs = (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
             .select(F.input_file_name().alias("_file"),
                     F.from_json("value", T.ArrayType(schema), LOSSLESS_JSON).alias("_recs")))
-    observed = Observation()
     failed = F.count(F.when(F.col("_recs").isNull(), 1)).alias("unreadable")
-    records = docs.observe(observed, failed).select(F.explode("_recs").alias("_r")).select("_r.*")
-    return JsonDocuments(records, docs.where(F.col("_recs").isNull()).select("_file"), observed)
+    read = docs.observe(observation, failed) if observation else docs
+    records = read.where(F.col("_recs").isNotNull()).select(F.explode("_recs").alias("_r")).select("_r.*")
+    return JsonDocuments(records, docs.where(F.col("_recs").isNull()).select("_file"))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
