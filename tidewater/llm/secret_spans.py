@@ -4,9 +4,9 @@ Assignments to secret-like names, cloud access keys and long hexadecimal
 strings are found by pattern. Further candidates are long strings of key
 characters. Each is scored by the Shannon entropy of a window that slides over it,
 kept up to date from character counts: a step changes two counts and the two
-terms of the sum that depend on them. A string is reported when some window
-reaches the bound of its character class, it holds a digit, it is not on the allow-list,
-and no known shape covers it already.
+terms of the sum that depend on them, so the time grows with the length of the string. A string
+is reported when some window reaches the bound of its character class, it is mixed like a
+random one, it is not on the allow-list, and no known shape covers it already.
 
 Everything runs in built-in SQL functions. Null texts count as empty.
 """
@@ -25,44 +25,55 @@ HEX = r"[0-9a-f]{16,}"
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Character classes, the first that fits counts: pattern of the whole string, alphabet, least entropy in bits of a window.
-CLASSES = (
-    ("^[0-9]+$", "0123456789", 2.9),
-    ("^[0-9a-fA-F]+$", "0123456789abcdefABCDEF", 3.0),
-    ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.5),
-    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8),
-)
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Character classes, the first that fits counts: pattern of the whole string, least entropy in bits of a window.
+CLASSES = (("^[0-9]+$", 2.9), ("^[0-9a-fA-F]+$", 3.0), ("^[0-9A-Z]+$", 3.5), ("", 3.8))
+#: Least and most share of capitals in a random string without digits. Joined words have fewer.
+CAPITALS = (0.3, 0.7)
 #: Harmless strings of that kind: placeholders, counting sequences, UUIDs and paths.
 ALLOWED = r"(?i)example|sample|placeholder|xxxx|0123456789|abcdefghij|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z_-]*(/[a-z_-]+)+[0-9]*$"
 
 
-def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
-    """The highest entropy, in bits, of ``window`` neighbouring characters."""
-    chars = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(alphabet), c))
+def window_entropy(value: Column, window: int = WINDOW) -> Column:
+    """The highest entropy, in bits, of ``window`` neighbouring characters of ``ALPHABET``; 0 for shorter strings.
+
+    The counts are a string with one character for each of the alphabet: ``A`` for none, ``B`` for one and so on."""
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    leaving = F.concat(F.array_repeat(F.lit(0), window), places)
+    steps = F.slice(F.arrays_zip(places.alias("new"), leaving.alias("old")), F.lit(1), F.char_length(value))
     term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-    change = lambda counts, at, by: F.transform(counts, lambda n, i: F.when(i == at - 1, n + by).otherwise(n))
+    count = lambda counts, at: F.ascii(F.substring(counts, at, F.lit(1))) - 65
+    change = lambda counts, at, n: F.overlay(counts, F.char(n + 65), at, F.lit(1))
+
+    def leave(state: Column, old: Column) -> Column:
+        n = count(state["counts"], old)
+        return F.when(old > 0, F.struct(change(state["counts"], old, n - 1).alias("counts"), (state["total"] - term(n) + term(n - 1)).alias("total"))).otherwise(
+            F.struct(state["counts"].alias("counts"), state["total"].alias("total")))
+
+    def enter(state: Column, new: Column, best: Column, full: Column) -> Column:
+        n = count(state["counts"], new)
+        total = state["total"] - term(n) + term(n + 1)
+        bits = F.when(full, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+        return F.struct(change(state["counts"], new, n + 1).alias("counts"), total.alias("total"), F.greatest(best, bits).alias("best"), (state["seen"] + 1).alias("seen"))
 
-    def step(state: Column, i: Column) -> Column:
-        new = F.element_at(chars, i)
-        old = F.when(i > window, F.element_at(chars, F.greatest(i - window, F.lit(1)))).otherwise(0)
-        n_old = F.when(old > 0, F.element_at(state["counts"], F.greatest(old, F.lit(1)))).otherwise(0)
-        without = F.when(old > 0, change(state["counts"], old, -1)).otherwise(state["counts"])
-        n_new = F.element_at(without, new)
-        total = state["total"] - term(n_old) + term(n_old - 1) + term(n_new + 1) - term(n_new)
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(change(without, new, 1).alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+    def step(state: Column, item: Column) -> Column:
+        # The one-element array gives the state without the old character a name, so it is worked out once.
+        left = F.array(leave(state, item["old"]).withField("seen", state["seen"]))
+        return F.element_at(F.transform(left, lambda s: enter(s, item["new"], state["best"], s["seen"] >= window - 1)), 1)
 
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda s: s["best"])
+    start = F.struct(F.lit("A" * len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(0).alias("seen"))
+    return F.aggregate(steps, start, step, lambda s: s["best"])
 
 
 def looks_random(value: Column) -> Column:
-    """Whether some window of ``value`` reaches the entropy bound of its class."""
-    verdict = F.lit(False)
-    for pattern, alphabet, bits in reversed(CLASSES):
-        enough = window_entropy(value, alphabet) >= bits
-        verdict = F.when(F.regexp_like(value, F.lit(pattern)), enough).otherwise(verdict) if pattern else enough
-    return F.regexp_like(value, F.lit("[0-9]")) & ~F.regexp_like(value, F.lit(ALLOWED)) & verdict
+    """Whether some window of ``value`` reaches the entropy bound of its class, and
+    it has a digit or about as many capitals as small letters."""
+    bound = F.lit(CLASSES[-1][1])
+    for pattern, bits in reversed(CLASSES[:-1]):
+        bound = F.when(F.regexp_like(value, F.lit(pattern)), bits).otherwise(bound)
+    capitals = F.char_length(F.regexp_replace(value, "[^A-Z]", "")) / F.char_length(value)
+    mixed = F.regexp_like(value, F.lit("[0-9]")) | capitals.between(*CAPITALS)
+    return mixed & ~F.regexp_like(value, F.lit(ALLOWED)) & (window_entropy(value) >= bound)
 
 
 def _joined(spans: Column) -> Column:
