@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.frames import documents, stored
 from tidewater.llm.pieces import tokenizer_file
-from tidewater.llm.token_planes import piece_encoder
+from tidewater.llm.token_planes import RowEncoder
 from tidewater.llm.word_base import tallied, word_scores
 from tidewater.llm.words import mix
 
@@ -261,7 +261,7 @@ def scored(docs: DataFrame, file: str) -> DataFrame:
         names[i] = name
 
     def encode(batches):
-        for part, texts in piece_encoder(file).of_texts(batches):
+        for part, texts in RowEncoder(file).of_texts(batches):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array([t.astype("<u4").tobytes() for t in texts], pa.binary())], ["doc_id", "held_out", "ids"])
 
     def count(batches):

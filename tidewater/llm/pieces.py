@@ -44,14 +44,18 @@ class PieceEncoder:
         self.hashes, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, "<u4")
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+    def encode_in_a_row(self, pieces: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, which have ``sizes`` bytes, and where those of each piece begin and how many they are."""
         found = self.encode(pieces)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        return np.concatenate(found), np.cumsum(lengths) - lengths, lengths
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str], sizes: np.ndarray) -> None:
+        ids, begins, lengths = self.encode_in_a_row(pieces, sizes)
         places = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, places, hashes)
-        self.begins, self.lengths = np.insert(self.begins, places, begins), np.insert(self.lengths, places, lengths)
-        self.ids = np.concatenate([self.ids, np.concatenate(found).astype("<u4")])
+        self.begins, self.lengths = np.insert(self.begins, places, begins + len(self.ids)), np.insert(self.lengths, places, lengths)
+        self.ids = np.concatenate([self.ids, ids.astype("<u4")])
 
     def of_block(self, column: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end."""
@@ -72,8 +76,8 @@ class PieceEncoder:
         new |= places == len(self.hashes)
         if new.any():
             raw, ends = data.tobytes(), np.append(starts, len(data))
-            spans = zip(starts[first[new]].tolist(), ends[first[new] + 1].tolist(), strict=True)
-            self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
+            begin, end = starts[first[new]], ends[first[new] + 1]
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(begin.tolist(), end.tolist(), strict=True)], end - begin)
             places = np.searchsorted(self.hashes, distinct)
 
         lengths = self.lengths[places][which]

@@ -55,29 +55,35 @@ def from_planes(sizes: list[int], planes: bytes) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
-def piece_encoder(file: str, at_once: int = 2000) -> PieceEncoder:
-    """An encoder by the tokenizer of ``file``. Pieces that begin with a space
+class RowEncoder(PieceEncoder):
+    """An encoder by the tokenizer ``file``. Pieces that begin with a space
     and a letter or digit are encoded ``at_once`` in a row, and the ids
     dealt back by the bytes that they stand for."""
-    tokenizer = Tokenizer.from_str(file)
-    added = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
-    n_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, i in tokenizer.get_vocab().items():  # a character stands for a byte
-        n_bytes[i] = len(added[i].encode() if i in added else token)
-    ids_of = lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
-
-    def encode(pieces: list[str]) -> list[np.ndarray]:
-        result = [None if piece[0] == " " and piece[1:2].isalnum() else ids_of(piece) for piece in pieces]
-        rest = [i for i, ids in enumerate(result) if ids is None]
-        for k in range(0, len(rest), at_once):
-            some = rest[k : k + at_once]
-            ids = ids_of("".join([pieces[i] for i in some]))
-            ends = np.cumsum([len(pieces[i].encode()) for i in some])
-            for i, own in zip(some, np.split(ids, np.searchsorted(np.cumsum(n_bytes[ids]), ends[:-1]) + 1), strict=True):
-                result[i] = own
-        return result
-
-    return PieceEncoder(encode, [*added.values()])
+
+    def __init__(self, file: str, at_once: int = 2000):
+        self.tokenizer, self.at_once = Tokenizer.from_str(file), at_once
+        added = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():  # a character stands for a byte
+            self.n_bytes[i] = len(added[i].encode() if i in added else token)
+        super().__init__(lambda pieces: [*map(self._ids, pieces)], [*added.values()])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+
+    def encode_in_a_row(self, pieces: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        joins = np.fromiter((piece[0] == " " and piece[1:2].isalnum() for piece in pieces), bool, len(pieces))
+        # Each part is encoded by itself: a single piece, or many that join.
+        parts = [np.array([i]) for i in np.flatnonzero(~joins)]
+        joined = np.flatnonzero(joins)
+        parts += [joined[k : k + self.at_once] for k in range(0, len(joined), self.at_once)]
+        ids = [self._ids("".join([pieces[i] for i in part.tolist()])) for part in parts]
+        ids, order = np.concatenate(ids), np.concatenate(parts)
+        stops = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(sizes[order])) + 1
+        begins, lengths = np.empty_like(sizes), np.empty_like(sizes)
+        begins[order] = np.append(0, stops[:-1])
+        lengths[order] = np.diff(stops, prepend=0)
+        return ids, begins, lengths
 
 
 def write_ids(docs: DataFrame, path: str, file: str, end_id: int = END_ID) -> None:
@@ -93,7 +99,7 @@ def write_ids(docs: DataFrame, path: str, file: str, end_id: int = END_ID) -> No
 
         names = ["shard", "chunk", "start", "doc_ids", "lengths", "plane_sizes", "planes"]
         types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        for part, texts in piece_encoder(file).of_texts(batches):
+        for part, texts in RowEncoder(file).of_texts(batches):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 held.append((doc_id, np.append(ids, np.uint32(end_id))))
                 size += len(held[-1][1])
