@@ -23,9 +23,10 @@ from tidewater.schemas import PERSON, PERSON_FIELDS, PERSON_FILE, STORED_PERSON,
 from tidewater.sinks.compaction import DailyFiles
 from tidewater.sinks.fanout import Sink, standard_sinks
 from tidewater.sinks.files import delta_configured, lake_format
+from tidewater.sinks.repair import SinkRepair
 from tidewater.sources.layouts import read_json_files
 from tidewater.sources.streams import stream_json_lines
-from tidewater.sources.topics import KafkaTransport, TopicFolder, read_topic
+from tidewater.sources.topics import KafkaTransport, TopicFolder, distinct_messages, read_topic
 from tidewater.storage import new_run_dir
 from tidewater.streaming.bounded import BoundedIngest
 from tidewater.streaming.changelog import Changelog
@@ -142,6 +143,14 @@ def compact_landed_people(spark: SparkSession, tables_dir: str, appends: int = 4
     return days.read(spark).select(*STORED_PERSON_FIELDS, "day")
 
 
+def repair_person_sinks(spark: SparkSession, transport, sinks: list[Sink]) -> DataFrame:
+    """Bring ``sinks`` that lost or repeated rows after crashes back to the person rows
+    of the topic. Returns what was missing and surplus per sink and UTC day."""
+    messages = distinct_messages(read_topic(spark, TOPIC, transport, stream=False))
+    people = message_records(messages, PERSON).select(*STORED_PERSON_FIELDS)
+    return SinkRepair(people, STORED_PERSON, new_run_dir(spark, "repair")).run(sinks)
+
+
 def recover_person_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every person record of the files in ``landing_dir``, whatever their layout,
     so records in arrays, pretty-printed records and split names are not lost."""

@@ -92,6 +92,13 @@ def append_lake(df: DataFrame, path: str, fmt: str = "delta", batch_id: int | No
     _writer(df, batch_id, files).format(fmt).save(path)
 
 
+def replace_batch(df: DataFrame, path: str, fmt: str, batch_id: int, **options: str) -> None:
+    """Put the rows of ``df``, even if there are none, in the place of those of one batch."""
+    base = {"csv": _CSV_WRITE, "json": LOSSLESS_JSON}.get(fmt, {})
+    writer = df.write.format(fmt).mode("overwrite").options(**base).options(**options)
+    writer.save(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
+
+
 def append_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
     """Append to a named catalog table, creating it on the first append.
     With ``path`` the table's files live there (an external table)."""
