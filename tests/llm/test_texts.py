@@ -1,7 +1,10 @@
 import hashlib
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -125,3 +128,18 @@ def test_empty_tables_give_no_rows(spark):
     none = frame(spark, ["a"]).limit(0)
     for result in (quality_rules.judged(none), quality_rules.good_documents(none), bpe_automaton.round_trip(none, tokenizer_file()), attention_lm.scored(none, tokenizer_file())):
         assert result.collect() == []
+
+
+def test_word_base_of_the_scores_equals_a_plain_count(spark):
+    values = ["a b a\tc", "A d", None, "", "b b b x É é", "q " * 3000, "a d", "c A"] * 3
+    spaces = re.compile("[^\\x20\\x09-\\x0D]+")
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = [[*spaces.findall((value or "").translate(fold)), None] for value in values]  # None stands for the end
+    held_out = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(values))]
+    counts = Counter(t for own, out in zip(tokens, held_out, strict=True) if not out for t in own)
+    total, distinct = sum(counts.values()), len(counts)
+    rows = attention_lm.scored(frame(spark, values), tokenizer_file()).orderBy("doc_id").collect()
+    assert any(held_out) and len(rows) == len(values)
+    for row, own, out in zip(rows, tokens, held_out, strict=True):
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (out, len(own), sum(t in counts for t in own), total)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own))

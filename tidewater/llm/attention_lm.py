@@ -200,6 +200,7 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.ndarray]:
     """Weights learned from the training texts in ``ids``."""
     weights = start_weights(len(vocabulary.of))
+    follows, of = vocabulary.follows, vocabulary.of  # all that tasks need of the vocabulary
     values = [f"w{k}" for k in range(WIDTH)]
     for rate in np.geomspace(0.02, 0.004, ROUNDS):
 
@@ -212,7 +213,7 @@ def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.n
                 n = -(-len(known) // BATCH)
                 for k in range(n):
                     some = slice(k, None, n)  # from many texts
-                    at, slope = slopes(w, vocabulary.follows, known[some], absent[some], vocabulary.of[target[some]], counts[some])
+                    at, slope = slopes(w, follows, known[some], absent[some], of[target[some]], counts[some])
                     taken[at] += 1
                     mean[at] = first = 0.9 * mean[at] + 0.1 * slope
                     spread[at] = second = 0.99 * spread[at] + 0.01 * slope**2
