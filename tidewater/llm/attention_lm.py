@@ -12,9 +12,9 @@ Texts are cut into overlapping windows, so that each id is scored once and sees
 at least ``CONTEXT`` ids before it where the text has them. Windows of many
 texts go through the masked attention together.
 
-Training is spread over the corpus: every task takes steps from the same start
-on all windows of its texts, and the weights are averaged over the tasks; this repeats a
-few times. Each id has its own embedding, averaged over the tasks that met the id. Texts whose ``crc32(doc_id) % 7`` is 2 are held out of all of it.
+Training is spread over the corpus and learns from every training text once, in a few rounds:
+every task takes steps from the same start on all windows of its texts of the round, and
+the weights are averaged over the tasks. Each id has its own embedding, averaged over the tasks that met the id. Texts whose ``crc32(doc_id) % 7`` is 2 are held out of all of it.
 Null texts count as empty.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.frames import documents, stored
 from tidewater.llm.pieces import tokenizer_file
-from tidewater.llm.token_planes import RowEncoder
+from tidewater.llm.token_planes import row_encoder
 from tidewater.llm.word_base import tallied, word_scores
 from tidewater.llm.words import mix
 
@@ -39,8 +39,8 @@ SCORED, CONTEXT = 24, 8
 WINDOW = SCORED + CONTEXT
 #: Windows learned from in one step, and how often tasks start from common weights.
 BATCH, ROUNDS = 64, 3
-#: Windows scored at once.
-AT_ONCE = 512
+#: Windows scored at once, few enough for the processor's cache.
+AT_ONCE = 128
 #: Pairs of neighbouring ids whose counts every task gets, the commonest first; texts are joined with the counts of the others.
 PAIRS = 1_000_000
 
@@ -50,9 +50,10 @@ _EARLIER = np.arange(WINDOW)[None, :] <= np.arange(CONTEXT, WINDOW)[:, None]
 
 
 def start_weights(n_ids: int, seed: int = 11) -> np.ndarray:
-    """All weights as rows of ``WIDTH``: one for each id, then those of ``SHAPES``."""
+    """All weights as rows of ``WIDTH``: one for each id, then those of ``SHAPES``.
+    Those of ``out`` are not 0, so embeddings learn from the first step on."""
     rng = np.random.default_rng(seed)
-    rest = [rng.normal(0, 0 if name in ("bias", "out") else 0.2, shape).reshape(-1, WIDTH) for name, shape in SHAPES.items()]
+    rest = [rng.normal(0, {"bias": 0, "out": 0.02}.get(name, 0.2), shape).reshape(-1, WIDTH) for name, shape in SHAPES.items()]
     return np.concatenate([rng.normal(0, 0.2, (n_ids, WIDTH)), *rest]).astype(np.float32)
 
 
@@ -80,7 +81,8 @@ def forward(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, ab
     recent = x[:, CONTEXT:]
     project = lambda a, name: (a.reshape(-1, WIDTH) @ w[name]).reshape(a.shape)
     query, key, value = project(recent, "query"), project(x, "key"), project(x, "value")
-    weight = _softmax((query * np.float32(WIDTH**-0.5)) @ key.transpose(0, 2, 1), _EARLIER & ~absent[:, None, :])
+    visible = (_EARLIER & ~absent[:, None, :]).astype(np.float32)
+    weight = _softmax((query * np.float32(WIDTH**-0.5)) @ key.transpose(0, 2, 1), visible)
     state = recent + weight @ value
     logits = follows[known[:, CONTEXT:].ravel()]
     logits += state.reshape(-1, WIDTH) @ w["out"]
@@ -92,16 +94,20 @@ def slopes(w: dict[str, np.ndarray], follows: np.ndarray, known: np.ndarray, abs
     """The rows of weights that the windows use, and there the gradient of the
     mean loss over the places where ``counts`` is true."""
     p, (x, query, key, value, weight, state) = forward(w, follows, known, absent)
-    d = p.copy()
-    np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], -1) - 1, -1)
-    d *= (counts / max(counts.sum(), 1))[..., None].astype(np.float32)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    d_state = d @ w["out"].T
+    back = lambda a, name: (flat(a) @ w[name].T).reshape(*a.shape[:-1], WIDTH)
+    d = p
+    flat(d)[np.arange(target.size), target.ravel()] -= 1
+    d *= (counts / max(counts.sum(), 1))[..., None].astype(np.float32)
+    d_state = back(d, "out")
     d_weight, d_value = d_state @ value.transpose(0, 2, 1), weight.transpose(0, 2, 1) @ d_state
-    d_logit = weight * (d_weight - (d_weight * weight).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
+    d_logit = d_weight
+    d_logit -= np.einsum("...i,...i->...", d_weight, weight)[..., None]
+    d_logit *= weight
+    d_logit *= np.float32(WIDTH**-0.5)
     d_query, d_key = d_logit @ key, d_logit.transpose(0, 2, 1) @ query
-    d_x = d_key @ w["key"].T + d_value @ w["value"].T
-    d_x[:, CONTEXT:] += d_state + d_query @ w["query"].T
+    d_x = back(d_key, "key") + back(d_value, "value")
+    d_x[:, CONTEXT:] += d_state + back(d_query, "query")
     order = np.argsort(known, axis=None)
     met, first = np.unique(known.ravel()[order], return_index=True)
     embed = np.add.reduceat(flat(d_x)[order], first)
@@ -197,12 +203,17 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == values if len(table) else np.zeros(len(values), bool)
 
 
+def texts_of_round(ids: DataFrame, turn: int) -> DataFrame:
+    """The training texts of one round; the rounds share out all of them."""
+    return ids.where(~F.col("held_out") & (F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == turn)).select("ids")
+
+
 def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.ndarray]:
     """Weights learned from the training texts in ``ids``."""
     weights = start_weights(len(vocabulary.of))
     follows, of = vocabulary.follows, vocabulary.of  # all that tasks need of the vocabulary
     values = [f"w{k}" for k in range(WIDTH)]
-    for rate in np.geomspace(0.02, 0.004, ROUNDS):
+    for turn, rate in enumerate(np.geomspace(0.02, 0.004, ROUNDS)):
 
         def steps(batches, weights=weights, rate=rate):
             rows = weights.copy()
@@ -222,7 +233,7 @@ def train(ids: DataFrame, vocabulary: Vocabulary, end_id: int) -> dict[str, np.n
             sums = (rows[used] * taken[used].astype(float)).T
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(taken[used, 0]), *map(pa.array, sums)], ["row", "taken", *values])
 
-        learned = ids.where("not held_out").select("ids").mapInArrow(steps, ", ".join(["row long, taken long", *[f"{v} double" for v in values]]))
+        learned = texts_of_round(ids, turn).mapInArrow(steps, ", ".join(["row long, taken long", *[f"{v} double" for v in values]]))
         learned = learned.groupBy("row").agg(*[(F.sum(v) / F.sum("taken")).alias(v) for v in values]).toArrow()  # one row an id, and few more
         weights = weights.copy()
         weights[learned["row"].to_numpy()] = np.stack([learned[v].to_numpy() for v in values], axis=1)
@@ -262,7 +273,7 @@ def scored(docs: DataFrame, file: str) -> DataFrame:
         names[i] = name
 
     def encode(batches):
-        for part, texts in RowEncoder(file).of_texts(batches):
+        for part, texts in row_encoder(file).of_texts(batches):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array([t.astype("<u4").tobytes() for t in texts], pa.binary())], ["doc_id", "held_out", "ids"])
 
     def count(batches):

@@ -19,6 +19,7 @@ Null texts count as empty. Documents without ``doc_id`` come first.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,12 @@ class RowEncoder(PieceEncoder):
         return ids, begins, lengths
 
 
+@lru_cache(maxsize=1)
+def row_encoder(file: str) -> RowEncoder:
+    """The encoder of this process: pieces that one task has met are known to the next."""
+    return RowEncoder(file)
+
+
 def write_ids(docs: DataFrame, path: str, file: str, end_id: int = END_ID) -> None:
     """Encode the texts of ``docs`` with the tokenizer ``file`` and store their ids at ``path``."""
 
@@ -99,7 +106,7 @@ def write_ids(docs: DataFrame, path: str, file: str, end_id: int = END_ID) -> No
 
         names = ["shard", "chunk", "start", "doc_ids", "lengths", "plane_sizes", "planes"]
         types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        for part, texts in RowEncoder(file).of_texts(batches):
+        for part, texts in row_encoder(file).of_texts(batches):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                 held.append((doc_id, np.append(ids, np.uint32(end_id))))
                 size += len(held[-1][1])
