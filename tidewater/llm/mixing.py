@@ -72,7 +72,8 @@ def draw(docs: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Sequence[fl
     ``taken`` counts repeats, and the document at the end of a source's
     demand is taken in part, so a source's taken words equal its target
     to the word. ``copies`` is the number of whole repeats for mixes of
-    undivided documents, and ``positions`` their training positions.
+    undivided documents, and ``positions`` their training positions. ``reads`` has the
+    position and number of the words of each repeat, the one taken in part included.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     order = F.xxhash64("doc_id", F.lit(seed))
@@ -90,14 +91,35 @@ def draw(docs: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Sequence[fl
 
     place, demand = F.col("place") + F.col("before_slice"), F.round("target").cast("long")
     repeats = F.array(*[place + k * F.col("source_size") for k in range(max_repeats)])
-    taken = F.aggregate(repeats, F.lit(0).cast("long"), lambda total, at: total + F.greatest(F.lit(0), F.least(F.col("size"), demand - at)))
+    position = lambda at: schedule_time(at / F.col("target"), F.col("ramp"))
+    words = lambda at: F.greatest(F.lit(0), F.least(F.col("size"), demand - at))
+    taken = F.aggregate(repeats, F.lit(0).cast("long"), lambda total, at: total + words(at))
+    reads = F.transform(F.filter(repeats, lambda at: words(at) > 0), lambda at: F.struct(position(at).alias("position"), words(at).alias("words")))
     whole = F.filter(repeats, lambda at: 2 * at + F.col("size") < 2 * demand)
     return placed.select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), F.size(whole).alias("copies"),
-        F.transform(whole, lambda at: schedule_time(at / F.col("target"), F.col("ramp"))).alias("positions"),
+        F.transform(whole, position).alias("positions"), reads.alias("reads"),
     )
 
 
+def run_in_order(drawn: DataFrame) -> DataFrame:
+    """The rows of ``drawn`` after dealing their words to the training run, in the order
+    of their positions: ``taken`` counts the words that the run has of a row, and ``starts``
+    says how many words of the run come before each of its repeats."""
+    drawn = stored(drawn.withColumn(ROW_ID, F.monotonically_increasing_id()), "drawn")
+    run = drawn.select(ROW_ID, F.explode("reads").alias("_read")).select(ROW_ID, "_read.*")
+    run = run.withColumn("slice", F.floor(F.col("position") * SLICES))
+    ahead = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # one row a slice
+    slices = run.groupBy("slice").agg(F.sum("words").alias("words"))
+    slices = slices.select("slice", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("before_slice"))
+    within = Window.partitionBy("slice").orderBy("position", ROW_ID).rowsBetween(Window.unboundedPreceding, -1)
+    run = run.withColumn("before", F.coalesce(F.sum("words").over(within), F.lit(0))).join(F.broadcast(slices), "slice")
+    read = run.groupBy(ROW_ID).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.col("before") + F.col("before_slice"))).alias("starts"))
+    taken, starts = F.coalesce("taken", F.lit(0).cast("long")), F.coalesce("starts", F.array().cast("array<long>"))
+    rows = drawn.drop("taken", "reads").join(read, ROW_ID, "left")
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", "positions", starts.alias("starts"))
+
+
 def placed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as the mix repeats it,
     with their place in the run, from 0 to 1, as ``position``. It keeps the order
@@ -115,5 +137,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def draw_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with the words that the mix takes of it."""
-    return draw(documents(spark, tables))
+    """Every document with the words that the training run takes of it, and where in the run they are."""
+    return run_in_order(draw(documents(spark, tables)))
