@@ -310,6 +310,27 @@ def test_bounded_ingest_keeps_a_ledger_and_counts_copies_once(spark, scratch):
     assert len(ledger_rows(later)) == 7 and stored() == [[-1, -1, -1, *range(10), 50]] * 4
 
 
+class Counted(BoundedIngest):
+    """Notes which batches run together."""
+
+    calls = []
+
+    def process(self, *batch_ids):
+        self.calls.append(batch_ids)
+        super().process(*batch_ids)
+
+
+def test_small_batches_run_together_unless_something_runs_between_them(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    feed(spark, f"{scratch}/topic", 0, [envelope(0, i, t0, person(i)) for i in range(5)], 1_000)
+    for name, after, expected in (("together", None, [(0, 1, 2)]), ("apart", lambda batch_id: None, [(0,), (1,), (2,)])):
+        job = people_streams.bounded_ingest(spark, TopicFolder(f"{scratch}/topic"), f"{scratch}/{name}", 2, "parquet")
+        Counted.calls.clear()
+        Counted(job.messages, job.schema, job.sinks, job.state, job.size).run(after)
+        assert Counted.calls == expected
+        assert [r[:2] + r[4:] for r in ledger_rows(job)] == [(0, 0, 2, 2, 0), (1, 0, 2, 2, 0), (2, 0, 1, 1, 0)]
+
+
 def test_bounded_ingest_continues_a_batch_that_failed_between_sinks(spark, scratch):
     t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
     feed(spark, f"{scratch}/topic", 0, [envelope(0, i, t0, person(i)) for i in range(5)], 1_000)
@@ -347,7 +368,8 @@ def test_delivered_offsets_grow_with_gaps_and_not_with_messages(spark, scratch):
 
 
 def test_merged_changelog_gives_the_same_current_rows(spark, scratch):
-    from tidewater.streaming.changelog import Changelog
+    from tidewater.streaming.bounded import BoundedIngest
+from tidewater.streaming.changelog import Changelog
 
     changes, expected = Changelog(scratch, ["k"], every=3), {}
     rows = lambda values: spark.createDataFrame([*values.items()], "k string, n long")

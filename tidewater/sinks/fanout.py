@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.sinks import files as sinks
@@ -23,7 +23,7 @@ class Sink:
     files: int | None = None
     options: dict = field(default_factory=dict)
 
-    def write(self, df: DataFrame, batch_id: int | None) -> None:
+    def write(self, df: DataFrame, batch_id: int | Column | None) -> None:
         if self.kind == "lake":
             sinks.append_lake(df, self.path, self.fmt, batch_id=batch_id, files=self.files)
         elif self.kind == "json":
@@ -51,7 +51,7 @@ def standard_sinks(root: str, lake_fmt: str = "parquet", files: int | None = Non
     ]
 
 
-def fan_out(df: DataFrame, targets: Sequence[Sink], batch_id: int | None = None,
+def fan_out(df: DataFrame, targets: Sequence[Sink], batch_id: int | Column | None = None,
             columns: Sequence[str] | None = None,
             level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
             after: Callable[[DataFrame], None] | None = None) -> None:

@@ -54,15 +54,24 @@ def merged_intervals(intervals: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
-def in_intervals(messages: DataFrame, intervals: DataFrame, inside: bool = True) -> DataFrame:
-    """The messages whose offset lies in one of the intervals, or with
-    ``inside=False`` in none. A join on the offset's block, so neither side has to fit in memory."""
+def _matched(messages: DataFrame, intervals: DataFrame, how: str, *keep: str) -> DataFrame:
+    """A join on the offset's block, so neither side has to fit in memory."""
     blocks = F.explode(F.sequence(block_of("start"), block_of("stop")))
     spans = intervals.select(F.col("partition").alias("_p"), F.col("start").alias("_a"), F.col("stop").alias("_b"),
-                             blocks.alias("_block"))
+                             blocks.alias("_block"), *keep)
     met = ((F.col("partition") == F.col("_p")) & (block_of("offset") == F.col("_block"))
            & F.col("offset").between(F.col("_a"), F.col("_b")))
-    return messages.join(spans, met, "left_semi" if inside else "left_anti")
+    return messages.join(spans, met, how)
+
+
+def in_intervals(messages: DataFrame, intervals: DataFrame, inside: bool = True) -> DataFrame:
+    """The messages whose offset lies in one of the intervals, or with ``inside=False`` in none."""
+    return _matched(messages, intervals, "left_semi" if inside else "left_anti")
+
+
+def labelled(messages: DataFrame, intervals: DataFrame, label: str) -> DataFrame:
+    """The messages in the intervals, which do not overlap, with the ``label`` column of theirs."""
+    return _matched(messages, intervals, "inner", label).drop("_p", "_a", "_b", "_block")
 
 
 class DeliveredOffsets:
