@@ -65,3 +65,23 @@ def test_inferred_text_field_that_does_not_fit_becomes_null(spark, scratch):
     rows = sorted(((r.int, r.string, r.dict.key if r.dict else None) for r in read_json_arrays(spark, folder).collect()),
                   key=repr)
     assert rows == [(5, "s", None), (None, None, "k")]
+
+
+def test_whole_documents_are_read_without_a_text_reader_for_each_file(spark, scratch):
+    import gzip
+
+    from tidewater.sources.files import _whole_texts
+
+    folder = local_path(f"{scratch}/docs")
+    # Documents made up for the test: a plain, a truncated and a compressed one, the last in a folder of its own.
+    _write(folder, {"a.json": '{"int":1}\r\n', "b.json": "["})
+    os.makedirs(f"{folder}/more")
+    with gzip.open(f"{folder}/more/c.json.gz", "wt", encoding="utf-8") as f:
+        f.write('[{"int":2},{"int":3}]')
+    texts = _whole_texts(spark, folder)
+    assert {os.path.basename(r._file): r.value for r in texts.collect()} == {
+        "a.json": '{"int":1}\r\n', "b.json": "[", "c.json.gz": '[{"int":2},{"int":3}]'}
+    assert "binaryFile" in texts._jdf.queryExecution().toString()
+    docs = read_json_documents(spark, folder)
+    assert sorted(r.int for r in docs.records.collect()) == [1, 2, 3]
+    assert [os.path.basename(r._file) for r in docs.unreadable.collect()] == ["b.json"]
