@@ -148,6 +148,23 @@ def test_streamed_word_count_continues_after_restart(spark, scratch):
     assert second == {"x": 2, "y": 2, "z": 1}
 
 
+def test_word_count_keeps_no_state_files_and_counts_a_replayed_batch_once(spark, scratch):
+    landing, run = local_path(f"{scratch}/texts"), local_path(f"{scratch}/run")
+    os.makedirs(landing)
+    for k, text in enumerate(["x y\n", "x z\n"]):
+        with open(os.path.join(landing, f"{k}.txt"), "w", encoding="utf-8") as f:
+            f.write(text)
+    counts = lambda: {r.word: r["count"] for r in stream_word_count(spark, landing, 1, run_dir=run).collect()}
+    assert counts() == {"x": 2, "y": 1, "z": 1}
+    found = [os.path.join(root, name) for root, _dirs, names in os.walk(run) for name in names]
+    assert not [f for f in found if "/state/" in f]
+    # As after a crash between a batch's output and its commit.
+    for f in found:
+        if os.path.basename(f) in ("1", ".1.crc") and "/commits/" in f:
+            os.remove(f)
+    assert counts() == {"x": 2, "y": 1, "z": 1}
+
+
 class FailingOnce(Sink):
     """A sink whose first write fails, as if its executor were lost mid-batch."""
 

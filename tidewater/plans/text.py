@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from tidewater.functions.text import tokenize
 from tidewater.operators.words import frequent_words as frequent
 from tidewater.operators.words import word_count as count_words
 from tidewater.plans.tables import load
+from tidewater.sinks.files import BATCH_COLUMN
 from tidewater.sources.files import read_text
 from tidewater.sources.streams import stream_text
 from tidewater.storage import new_run_dir
-from tidewater.streaming.changelog import Changelog
+from tidewater.streaming.history import BatchHistory
 from tidewater.streaming.runner import for_each_batch, run_to_end
 
 TABLE = "text_lines"
@@ -45,21 +46,30 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_text(spark, folder).select("value")
 
 
+def added_counts(counts: DataFrame) -> DataFrame:
+    """The counts of several batches, added up per word."""
+    return counts.groupBy("word").agg(F.sum("count").alias("count"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+
 def stream_word_count(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                       run_dir: str | None = None) -> DataFrame:
     """A running word count over text files arriving in ``landing_dir``.
 
-    The count is a checkpointed streaming aggregate in update mode; each batch
-    stores the words it changed, so a restart continues the counts without
-    counting a file twice. Returns the current counts once every file present
+    Each batch of the checkpointed stream stores the counts of its own files, and
+    the current count of a word is their sum, so a batch costs no more for what came before. A restart
+    continues the counts without counting a file twice, since a replayed batch
+    replaces its own. Returns the current counts once every file present
     is read. Passing the same ``run_dir`` resumes an earlier run.
     """
     run = run_dir or new_run_dir(spark, "word-stream")
-    counts = count_words(stream_text(spark, landing_dir, max_files_per_trigger), "value")
-    changes = Changelog(f"{run}/counts", ["word"])
-    run_to_end(for_each_batch(counts, changes.write, f"{run}/checkpoint", mode="update"))
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    return changes.current(spark, schema)
+    history = BatchHistory(f"{run}/batch-counts", added_counts)
+    lines = stream_text(spark, landing_dir, max_files_per_trigger)
+    run_to_end(for_each_batch(lines, lambda batch, batch_id: history.add(count_words(batch, "value"), batch_id),
+                              f"{run}/batch-checkpoint"))
+    rows = history.read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "word string, count bigint")
+    return added_counts(rows).select("word", "count")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
