@@ -399,3 +399,17 @@ def test_merged_changelog_gives_the_same_current_rows(spark, scratch):
     assert {r.k: r.n for r in current.collect()} == expected
     read = changes.history.read(spark).select(F.input_file_name().alias("f")).distinct().collect()
     assert {re.search("[a-z]+/batch_id=.", r.f)[0] for r in read} == {"merged/batch_id=5", "changes/batch_id=6", "changes/batch_id=7"}
+
+
+def test_messages_are_compared_with_few_intervals_however_many_gaps_a_partition_has(spark):
+    from tidewater.streaming.offsets import in_intervals
+
+    # Every second offset of one partition was delivered, and one long run after them.
+    gaps = spark.range(5000).selectExpr("0 AS partition", "2 * id AS start", "2 * id AS stop")
+    gaps = gaps.unionByName(spark.createDataFrame([(0, 20_000, 29_999)], "partition int, start bigint, stop bigint"))
+    messages = spark.range(30_000).selectExpr("0 AS partition", "id AS offset")
+    left = in_intervals(messages, gaps, inside=False)
+    assert left.count() == 5000 + 10_000 and left.where("offset < 10000 AND offset % 2 = 0 OR offset >= 20000").isEmpty()
+    assert in_intervals(messages, gaps).count() == 15_000
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "div 1024" in plan

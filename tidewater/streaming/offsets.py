@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tidewater.sinks.files import BATCH_COLUMN
 from tidewater.streaming.history import BatchHistory
 
-# Offsets are sorted and matched in blocks, so one long partition is spread over many tasks.
-BLOCK = 1 << 20
+# Offsets are sorted in blocks, so one long partition is spread over many tasks. They are matched in
+# far smaller ones, since a message is compared with every interval of its block.
+BLOCK, MATCHED = 1 << 20, 1 << 10
 
 
-def block_of(offset: str):
-    return F.expr(f"`{offset}` div {BLOCK}")
+def block_of(offset: str, size: int = BLOCK):
+    return F.expr(f"`{offset}` div {size}")
 
 
 def numbered_messages(messages: DataFrame) -> DataFrame:
@@ -56,10 +57,10 @@ def merged_intervals(intervals: DataFrame) -> DataFrame:
 
 def _matched(messages: DataFrame, intervals: DataFrame, how: str, *keep: str) -> DataFrame:
     """A join on the offset's block, so neither side has to fit in memory."""
-    blocks = F.explode(F.sequence(block_of("start"), block_of("stop")))
+    blocks = F.explode(F.sequence(block_of("start", MATCHED), block_of("stop", MATCHED)))
     spans = intervals.select(F.col("partition").alias("_p"), F.col("start").alias("_a"), F.col("stop").alias("_b"),
                              blocks.alias("_block"), *keep)
-    met = ((F.col("partition") == F.col("_p")) & (block_of("offset") == F.col("_block"))
+    met = ((F.col("partition") == F.col("_p")) & (block_of("offset", MATCHED) == F.col("_block"))
            & F.col("offset").between(F.col("_a"), F.col("_b")))
     return messages.join(spans, met, how)
 
