@@ -85,3 +85,13 @@ def test_whole_documents_are_read_without_a_text_reader_for_each_file(spark, scr
     docs = read_json_documents(spark, folder)
     assert sorted(r.int for r in docs.records.collect()) == [1, 2, 3]
     assert [os.path.basename(r._file) for r in docs.unreadable.collect()] == ["b.json"]
+
+
+def test_documents_with_an_inferred_schema_are_opened_once(spark, scratch):
+    folder = local_path(f"{scratch}/docs")
+    _write(folder, {f"{i}.json": f'{{"int":{i}}}' for i in range(60)} | {"cut.json": "["})
+    docs = read_json_documents(spark, folder)
+    assert sorted(r.int for r in docs.records.collect()) == list(range(60))
+    assert [os.path.basename(r._file) for r in docs.unreadable.collect()] == ["cut.json"]
+    read = docs.records.inputFiles()
+    assert len(read) < 60 and not any(local_path(f"{scratch}/docs") in file for file in read)
