@@ -46,3 +46,23 @@ def test_sinks_get_lost_rows_back_and_lose_surplus_copies(spark, scratch):
 def test_delta_tables_are_refused(spark, scratch):
     with pytest.raises(ValueError, match="Delta"):
         SinkRepair(spark.createDataFrame([], SCHEMA), SCHEMA, scratch).run(standard_sinks(scratch, "delta"))
+
+
+def test_sinks_without_differences_store_nothing_per_row(spark, scratch):
+    rows = spark.createDataFrame([(i, str(i), at(1 + i % 2)) for i in range(300)], SCHEMA)
+    sinks = standard_sinks(f"{scratch}/sinks")
+    for sink in sinks:
+        sink.write(rows, 0)
+    report = SinkRepair(rows, SCHEMA, f"{scratch}/state").run(sinks).collect()
+    assert [(r.expected, r.stored, r.missing, r.surplus, r.mended) for r in report] == [(150, 150, 0, 0, 150)] * 8
+    stored = spark.read.option("recursiveFileLookup", "true").schema("day date").parquet(f"{scratch}/state")
+    assert stored.count() <= 8
+
+
+def test_a_value_in_another_column_is_another_row(spark, scratch):
+    schema = T.StructType([T.StructField(name, T.IntegerType()) for name in ("low", "high")] + [SCHEMA["timestamp"]])
+    csv = standard_sinks(f"{scratch}/sinks")[2]
+    csv.write(spark.createDataFrame([(5, None, at(1)), (7, 7, at(1)), (7, 7, at(1))], schema), 0)
+    (day,) = SinkRepair(spark.createDataFrame([(None, 5, at(1)), (7, 7, at(1))], schema), schema, f"{scratch}/state").run([csv]).collect()
+    assert (day.expected, day.stored, day.missing, day.surplus, day.mended) == (2, 3, 1, 2, 2)
+    assert sorted(map(repr, csv.read(spark, schema).select("low", "high").collect())) == ["Row(low=7, high=7)", "Row(low=None, high=5)"]

@@ -27,7 +27,7 @@ class Sink:
         if self.kind == "lake":
             sinks.append_lake(df, self.path, self.fmt, batch_id=batch_id, files=self.files)
         elif self.kind == "json":
-            sinks.append_json(df, self.path, batch_id=batch_id, files=self.files)
+            sinks.append_json(df, self.path, batch_id=batch_id, files=self.files, **self.options)
         elif self.kind == "csv":
             sinks.append_csv(df, self.path, batch_id=batch_id, files=self.files, **self.options)
         elif self.kind == "parquet":

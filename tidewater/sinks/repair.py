@@ -1,7 +1,8 @@
 """Find which rows a sink lost or holds too often, and mend it.
 
-The rows that should be there are compared with those a sink holds as counts of
-each distinct row, so repeated rows must be there as often as expected. Surplus copies are taken out of
+The rows that should be there are compared with those the sinks hold as counts of
+each distinct row, told apart by a hash of 128 bits, so repeated rows must be there as often as expected.
+Only rows that differ are stored. Surplus copies are taken out of
 the newest batches that hold them, and only those batches are rewritten. Missing
 rows are added as a batch of their own, numbered below 0, where no ingest
 replaces it. A repair that stops midway loses nothing: the next one compares anew.
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,32 +40,54 @@ class SinkRepair:
         df.write.parquet(f"{self.state}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.state}/{name}")
 
-    def _compared(self, expected: DataFrame, sink: Sink) -> DataFrame:
-        """Per distinct row, one line without batch for the ``n`` expected copies, of which ``missing`` are
-        not there, and one for each batch with ``n`` copies, of which ``kept`` are expected."""
-        names, batch = self.schema.names, F.col(BATCH_COLUMN)
-        held = sink.read(self.spark, T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
-        held = held.groupBy(*names, BATCH_COLUMN).agg(F.count(F.lit(1)).alias("n"))
-        lines = held.unionByName(expected.withColumn(BATCH_COLUMN, F.lit(None).cast("long")))
-        # A window has one line a batch, however often a row is repeated.
-        same = Window.partitionBy(*names)
-        earlier = same.orderBy(F.asc_nulls_first(BATCH_COLUMN)).rowsBetween(Window.unboundedPreceding, -1)
-        there = F.when(batch.isNotNull(), F.col("n"))
-        total = lambda values, window: F.coalesce(F.sum(values).over(window), F.lit(0))
-        left = F.greatest(total(F.when(batch.isNull(), F.col("n")), same) - total(there, earlier), F.lit(0))
-        lines = lines.withColumns({"kept": left, "total": total(there, same)})
-        return lines.select(*names, BATCH_COLUMN, "n", F.when(batch.isNotNull(), F.least("n", "kept")).alias("kept"),
-                            F.when(batch.isNull(), F.greatest(F.col("n") - F.col("total"), F.lit(0))).alias("missing"))
+    def _marks(self) -> list[Column]:
+        """Two hashes of 64 bits, by which rows are told apart: equal rows have equal ones, and nulls count as values."""
+        parts = [*map(F.col, self.schema.names), *[F.isnull(name) for name in self.schema.names]]
+        return [F.xxhash64(*parts).alias("mark"), F.xxhash64(*reversed(parts)).alias("second_mark")]
+
+    def _held(self, sink: Sink) -> DataFrame:
+        return sink.read(self.spark, T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+
+    def _compared(self, sinks: list[Sink], time: str) -> DataFrame:
+        """Where sinks, given by number, differ: one line for each distinct row that lacks ``missing`` copies, with
+        the ``row``, and one for each batch that holds ``n`` copies of a row, of which only ``kept`` are expected.
+
+        All sinks are compared in one shuffle, in which only expected rows have their values."""
+        row, mark, batch = F.struct(*self.schema.names), ["mark", "second_mark"], F.col(BATCH_COLUMN)
+        lines = self.rows.select(*self._marks(), utc_day(time).alias("day"), F.lit(-1).alias("sink"), F.lit(None).cast("long").alias(BATCH_COLUMN), row.alias("row"))
+        for number, sink in enumerate(sinks):
+            lines = lines.unionByName(self._held(sink).select(
+                *self._marks(), utc_day(time).alias("day"), F.lit(number).alias("sink"), BATCH_COLUMN, F.lit(None).cast(self.schema).alias("row")))
+        lines = lines.repartition(*mark).groupBy(*mark, "day", "sink", BATCH_COLUMN).agg(F.count(F.lit(1)).alias("n"), F.first("row").alias("row"))
+
+        # A window has one line a sink and batch, however often a row is repeated.
+        same = Window.partitionBy(*mark)
+        earlier = Window.partitionBy(*mark, "sink").orderBy(BATCH_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+        copies = lambda number: F.coalesce(F.sum(F.when(F.col("sink") == number, F.col("n"))).over(same), F.lit(0))
+        left = F.greatest(F.col("expected") - F.coalesce(F.sum("n").over(earlier), F.lit(0)), F.lit(0))
+        lines = lines.withColumns({"expected": copies(-1), "there": F.array(*map(copies, range(len(sinks))))}).withColumn("kept", F.least("n", left))
+        lacking = F.transform("there", lambda there, number: F.struct(number.alias("sink"), (F.col("n") - there).alias("missing")))
+        own = F.array(F.struct("sink", F.lit(0).cast("long").alias("missing")))
+        found = F.when(F.col("sink") < 0, F.filter(lacking, lambda x: x.missing > 0)).when(F.col("kept") < F.col("n"), own)
+        return lines.select(*mark, "day", BATCH_COLUMN, "n", "kept", "row", F.explode(found).alias("found")).select(
+            "found.*", *mark, "day", BATCH_COLUMN, F.when(F.col("found.missing") == 0, F.col("n")).alias("n"),
+            F.when(F.col("found.missing") == 0, F.col("kept")).alias("kept"), "row")
 
     def _mend(self, lines: DataFrame, sink: Sink) -> None:
         copies = lambda part, n: part.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).select(*self.schema.names)
-        for row in lines.where("kept < n").select(BATCH_COLUMN).distinct().collect():  # a few batches
-            own = lines.where((F.col(BATCH_COLUMN) == row[0]) & (F.col("kept") > 0))
-            replace_batch(copies(own, F.col("kept")), sink.path, self._format(sink), row[0], **sink.options)
+        batches = [r[0] for r in lines.where("missing = 0").select(BATCH_COLUMN).distinct().collect()]  # a few
+        held = self._held(sink)
+        oldest = held.agg(F.min(BATCH_COLUMN)).first()[0]
+        for batch in batches:
+            surplus = lines.where((F.col("missing") == 0) & (F.col(BATCH_COLUMN) == batch)).select("mark", "second_mark", "kept")
+            own = held.where(F.col(BATCH_COLUMN) == batch).select(*self.schema.names, *self._marks())
+            own = own.join(surplus, ["mark", "second_mark"], "left")
+            own = own.groupBy(*self.schema.names, "kept").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.coalesce("kept", "n")).where("n > 0")
+            rows = self._stored(copies(own, F.col("n")), f"batch-{sink.kind}-{batch}")
+            replace_batch(rows, sink.path, self._format(sink), batch, **sink.options)
         missing = lines.where("missing > 0")
         if not missing.isEmpty():
-            oldest = lines.agg(F.min(BATCH_COLUMN)).first()[0]
-            sink.write(copies(missing, F.col("missing")), min(oldest or 0, 0) - 1)
+            sink.write(copies(missing.select("row.*", "missing"), F.col("missing")), min(oldest or 0, 0) - 1)
 
     @staticmethod
     def _format(sink: Sink) -> str:
@@ -75,20 +98,18 @@ class SinkRepair:
         before, ``missing`` and ``surplus``, and those read back from the ``mended`` sink."""
         if any(self._format(sink) == "delta" for sink in sinks):
             raise ValueError("a Delta table commits each batch once and has no batches to replace")
-        expected = self._stored(self.rows.groupBy(*self.schema.names).agg(F.count(F.lit(1)).alias("n")), "expected")
+        count = lambda values: F.coalesce(F.sum(values), F.lit(0))
+        found = self._stored(self._compared(sinks, time), "differences")
         reports = []
-        for sink in sinks:
-            lines = self._stored(self._compared(expected, sink), f"compared-{sink.kind}")
+        for number, sink in enumerate(sinks):
+            per_day = lambda name: sink.read(self.spark, self.schema).groupBy(utc_day(time).alias("day")).agg(F.count(F.lit(1)).alias(name))
+            stored, lines = self._stored(per_day("stored"), f"stored-{sink.kind}"), found.where(F.col("sink") == number)
             self._mend(lines, sink)
-            count = lambda values: F.coalesce(F.sum(values), F.lit(0))
-            found = lines.groupBy(utc_day(time).alias("day")).agg(
-                count(F.when(F.col(BATCH_COLUMN).isNull(), F.col("n"))).alias("expected"),
-                count(F.when(F.col(BATCH_COLUMN).isNotNull(), F.col("n"))).alias("stored"),
-                count("missing").alias("missing"), count(F.col("n") - F.col("kept")).alias("surplus"))
-            mended = sink.read(self.spark, self.schema).groupBy(utc_day(time).alias("_day")).agg(F.count(F.lit(1)).alias("mended"))
-            report = found.where("expected > 0").join(mended, F.col("day").eqNullSafe(F.col("_day")), "left")
-            reports.append(report.select(F.lit(sink.kind).alias("sink"), "day", "expected", "stored", "missing", "surplus",
-                                         F.coalesce("mended", F.lit(0)).alias("mended")))
+            differences = lines.groupBy("day").agg(count("missing").alias("missing"), count(F.col("n") - F.col("kept")).alias("surplus"))
+            days = stored.unionByName(differences, True).unionByName(per_day("mended"), True)
+            days = days.groupBy("day").agg(*[count(name).alias(name) for name in ("stored", "missing", "surplus", "mended")])
+            expected = (F.col("stored") + F.col("missing") - F.col("surplus")).alias("expected")
+            reports.append(days.select(F.lit(sink.kind).alias("sink"), "day", expected, "stored", "missing", "surplus", "mended").where("expected > 0"))
         result = reports[0]
         for report in reports[1:]:
             result = result.unionByName(report)
