@@ -95,3 +95,15 @@ def test_documents_with_an_inferred_schema_are_opened_once(spark, scratch):
     assert [os.path.basename(r._file) for r in docs.unreadable.collect()] == ["cut.json"]
     read = docs.records.inputFiles()
     assert len(read) < 60 and not any(local_path(f"{scratch}/docs") in file for file in read)
+
+
+def test_documents_of_a_table_need_no_files_and_are_parsed_once(spark, scratch):
+    # Documents made up for the test, with a null record, an empty array, an empty text and none.
+    bodies = DOCS | {"d.json": "[null]", "e.json": "[]", "f.json": "", "g.json": None}
+    table = spark.createDataFrame([*bodies.items()], "path string, body string")
+    docs = read_json_documents(spark, table)
+    got = sorted(((tuple(r.array or []), r.int, r.string) for r in docs.records.collect()), key=repr)
+    assert got == [((), 6, None), ((), None, None), ((1, 2), 5, "s"), ((3,), None, "only")]
+    assert {"c.json", "g.json"} <= {r._file for r in docs.unreadable.collect()}
+    plan = docs.records._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" not in plan and plan.count("from_json") == 1

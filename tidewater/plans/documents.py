@@ -1,8 +1,9 @@
-"""Jobs over folders of whole JSON documents.
+"""Jobs over whole JSON documents.
 
-Each file is one document: a top-level array gives one record per element,
-an object one record, and an unreadable (for example truncated) document
-none; ``unreadable_documents`` lists these.
+They are the files of a folder, or the rows of a table with columns ``path``
+and ``body``. A top-level array gives one record per element, an object one
+record, and an unreadable (for example truncated) document none;
+``unreadable_documents`` lists these.
 """
 
 from __future__ import annotations
@@ -50,38 +51,38 @@ def as_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def inferred_records(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """Records of every readable document in ``folder``; see ``unreadable_documents`` for the others."""
-    return read_json_documents(spark, folder, schema).records
+def inferred_records(spark: SparkSession, source: str | DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Records of every readable document in ``source``; see ``unreadable_documents`` for the others."""
+    return read_json_documents(spark, source, schema).records
 
 
-def unreadable_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of ``folder`` that could not be read, with their file name."""
-    return read_json_documents(spark, folder).unreadable
+def unreadable_documents(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The documents of ``source`` that could not be read, with their file name."""
+    return read_json_documents(spark, source).unreadable
 
 
-def read_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
+def read_json_arrays(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Keyed records with an inferred nested schema: ``array``, ``dict``, ``int``, ``string``."""
-    return as_columns(inferred_records(spark, folder), KEYED)
+    return as_columns(inferred_records(spark, source), KEYED)
 
 
-def select_array_column(spark: SparkSession, folder: str) -> DataFrame:
+def select_array_column(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The ``array`` column of keyed records alone, as read."""
-    return project(read_json_arrays(spark, folder), "array")
+    return project(read_json_arrays(spark, source), "array")
 
 
-def unnest_keyed_arrays(spark: SparkSession, folder: str) -> DataFrame:
+def unnest_keyed_arrays(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """One row per element of each keyed record's ``array``, with its 1-based
     position and the record's other fields; null or empty arrays give none."""
-    records = read_json_arrays(spark, folder)
+    records = read_json_arrays(spark, source)
     exploded = records.select(F.posexplode("array").alias("_p", "element"),
                               F.col("dict.key").alias("dict_key"), "int", "string")
     return exploded.select((F.col("_p") + 1).cast("int").alias("pos"), "element", "dict_key", "int", "string")
 
 
-def flatten_color_codes(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_color_codes(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Color records with the nested code object flattened into columns."""
-    colors = inferred_records(spark, folder, COLOR)
+    colors = inferred_records(spark, source, COLOR)
     rgba = F.col("code.rgba")
     return colors.select(
         "color", "category", "type",
@@ -94,7 +95,7 @@ def flatten_color_codes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_books_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def read_books_catalog(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Catalog records with an inferred schema, one row per book; a field a
     record leaves out is null and near-identical records stay apart."""
-    return as_columns(inferred_records(spark, folder), BOOK)
+    return as_columns(inferred_records(spark, source), BOOK)
